@@ -46,6 +46,10 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._file_system.create((self / name)._hadoop_path).close()
 
+    def move_to(self, target: Folder) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -14,21 +14,21 @@ from daybook.records import DAY, ISSUE, LOADED_AT
 
 # "Latest" means loaded last: reloading an old day makes its rows win.
 LATEST_LOAD = (Greatest(LOADED_AT, null_highest=True), Greatest(DAY), Greatest("updated_at"))
+RANKING_COLUMNS = ("id", *(step.column for step in LATEST_LOAD))
 
 
-def identified_rows(history: DataFrame, *columns: str) -> DataFrame:
-    """The rows that have an id, with `columns` and the columns that rank them."""
-    names = list(dict.fromkeys(["id", *(step.column for step in LATEST_LOAD), *columns]))
-    require_columns(history, names)
-    return history.select(*names).where("id IS NOT NULL")
+def identified_rows(history: DataFrame, *columns: str | Column) -> DataFrame:
+    """The rows that have an id, with the `RANKING_COLUMNS` and further `columns`."""
+    require_columns(history, [column for column in columns if isinstance(column, str)])
+    return history.where("id IS NOT NULL").select(*RANKING_COLUMNS, *columns)
 
 
-def current_rows(history: DataFrame, *columns: str) -> DataFrame:
+def current_rows(history: DataFrame, *columns: str | Column) -> DataFrame:
     """The current row of each issue."""
     return latest_per_key(identified_rows(history, *columns), ["id"], LATEST_LOAD)
 
 
-def daily_rows(history: DataFrame, *columns: str) -> DataFrame:
+def daily_rows(history: DataFrame, *columns: str | Column) -> DataFrame:
     """The row that stands for each issue on each of its days."""
     return latest_per_key(identified_rows(history, *columns), ["id", DAY], LATEST_LOAD)
 

@@ -1,10 +1,11 @@
-"""A Spark session for the command line and for local work."""
+"""Helpers around the Spark session."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def build_session(
@@ -19,3 +20,8 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the planner knows to be empty, so reading it starts no task."""
+    return spark.createDataFrame([], schema).limit(0)

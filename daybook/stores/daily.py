@@ -14,6 +14,8 @@ from daybook.folders import Folder
 from daybook.functions.sql_text import name_sql
 from daybook.operators.forms import require_columns
 from daybook.records import DAY, Record
+from daybook.session import no_rows
+from daybook.stores.batch_log import BATCH
 
 _DAY_PREFIX = f"{DAY}="
 
@@ -26,6 +28,9 @@ class DailyFolder:
     path: str
     schema: StructType
 
+    def folder(self, day: date) -> str:
+        return f"{self.path}/{_DAY_PREFIX}{day.isoformat()}"
+
     def days(self) -> list[date]:
         """The days that have a folder, in ascending order."""
         names = Folder(self.spark, self.path).names()
@@ -39,8 +44,8 @@ class DailyFolder:
         """All rows, or those of `days`; the files of other days are not even listed."""
         present = self.days() if days is None else sorted(set(days).intersection(self.days()))
         if not present:
-            return self.spark.createDataFrame([], self.schema)
-        folders = [self.path] if days is None else [self._folder(day) for day in present]
+            return no_rows(self.spark, self.schema)
+        folders = [self.path] if days is None else [self.folder(day) for day in present]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*map(name_sql, self.schema.names))
 
@@ -55,13 +60,15 @@ class DailyFolder:
         write that fails changes nothing. There is no shuffle: a large day is written by as many
         tasks as hold its rows.
         """
-        (
-            self._conform(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(self.path)
-        )
+        self._overwrite(self._conform(rows), DAY)
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch to its days. Adding the same batch again leaves a single copy."""
+        self._overwrite(self._conform(rows).withColumn(BATCH, F.lit(batch_id)), DAY, BATCH)
+
+    def _overwrite(self, rows: DataFrame, *folders: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*folders).parquet(self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.schema.names)
@@ -69,9 +76,6 @@ class DailyFolder:
         day = f"coalesce({DAY}, raise_error('{DAY} must not be null')) AS {DAY}"
         return rows.to(self.schema).selectExpr(*columns, day)
 
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{_DAY_PREFIX}{day.isoformat()}"
-
 
 def landing_layer(
     spark: SparkSession, root: str, source: str, record: Record, lineage: str | None = None

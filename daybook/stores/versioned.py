@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.folders import Folder, OwnFolder
+from daybook.session import no_rows
 
 _PREFIX = "version-"
 
@@ -23,7 +24,7 @@ class VersionedTable:
         for name in reversed(self._versions()):
             if (self._root / name).is_committed():
                 return self._spark.read.schema(self._schema).parquet((self._root / name).path)
-        return self._spark.createDataFrame([], self._schema).limit(0)
+        return no_rows(self._spark, self._schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows`, which may be derived from the current version, as the next one.
