@@ -26,12 +26,12 @@ def daily_backlog(history: DataFrame, stale_after_days: int = 90) -> DataFrame:
     all_open = F.col("open_issues") + F.col("open_pull_requests")
     by_day = Window.partitionBy("repository_url").orderBy(DAY)
     return (
-        daily_rows(history, "repository_url", "state", "pull_request", "assignee")
+        daily_rows(history, "repository_url", "state", "assignee", is_pull_request())
         .where("repository_url IS NOT NULL")
         .groupBy("repository_url", DAY)
         .agg(
-            F.count_if(is_open() & ~is_pull_request()).alias("open_issues"),
-            F.count_if(is_open() & is_pull_request()).alias("open_pull_requests"),
+            F.count_if(is_open() & ~F.col("is_pull_request")).alias("open_issues"),
+            F.count_if(is_open() & F.col("is_pull_request")).alias("open_pull_requests"),
             F.count_if(is_open() & nested("assignee.id").isNull()).alias("unassigned"),
             F.count_if(is_open() & (F.col("updated_at") < stale_before)).alias("stale"),
         )
@@ -47,14 +47,14 @@ def rollup(history: DataFrame) -> DataFrame:
 
     # Summing per author first leaves few rows to copy into the three levels.
     per_author = (
-        current_rows(history, "repository_url", "state", "pull_request", "user", "comments")
+        current_rows(history, "repository_url", "state", "user", "comments", is_pull_request())
         .groupBy(
             url_part(1).alias("owner"), url_part(2).alias("repo"), nested("user.id").alias("author")
         )
         .agg(
             F.count("*").alias("items"),
             F.count_if(is_open()).alias("open_items"),
-            F.count("pull_request").alias("pull_requests"),
+            F.count_if("is_pull_request").alias("pull_requests"),
             F.sum(F.coalesce("comments", F.lit(0))).alias("comments"),
         )
     )
@@ -83,10 +83,10 @@ def most_wanted(history: DataFrame, per_repository: int = 10) -> DataFrame:
     best_first = Window.partitionBy("repository_url").orderBy(
         F.desc("score"), F.desc_nulls_last("comments_count"), "issue_id"
     )
-    columns = ("repository_url", "state", "pull_request", "title", "comments", "reactions")
+    columns = ("repository_url", "state", "title", "comments", "reactions")
     return (
-        current_rows(history, *columns)
-        .where(is_open() & ~is_pull_request() & F.isnotnull("repository_url"))
+        current_rows(history, *columns, is_pull_request())
+        .where(is_open() & ~F.col("is_pull_request") & F.isnotnull("repository_url"))
         .withColumn("votes", nested_keys("reactions", "thumbs_up", "thumbs_down"))
         .selectExpr(
             "repository_url",

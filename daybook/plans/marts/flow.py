@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.times import (
@@ -24,23 +24,25 @@ from daybook.plans.snapshots import (
     nested,
 )
 
+_LIFETIME = ("state", "created_at", "closed_at")
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 
 
 def weekly_flow(history: DataFrame) -> DataFrame:
     """Plain issues opened and closed per repository and week, with the running backlog."""
+
+    def movement(time: str, opens: bool) -> Column:
+        return F.struct(week_start(F.col(time)).alias("week_start"), F.lit(opens).alias("opens"))
+
     movements = F.array(
-        F.struct(week_start(F.col("created_at")).alias("week_start"), F.lit(True).alias("opens")),
-        F.when(
-            has_closing_time(),
-            F.struct(week_start(F.col("closed_at")).alias("week_start"), F.lit(False).alias("opens")),
-        ),
+        movement("created_at", opens=True),
+        F.when(has_closing_time(), movement("closed_at", opens=False)),
     )
     so_far = Window.partitionBy("repository_url").orderBy("week_start")
     return (
-        current_rows(history, "repository_url", "pull_request", "state", "created_at", "closed_at")
-        .where(~is_pull_request() & F.isnotnull("repository_url") & F.isnotnull("created_at"))
+        current_rows(history, "repository_url", *_LIFETIME, is_pull_request())
+        .where("NOT is_pull_request AND repository_url IS NOT NULL AND created_at IS NOT NULL")
         .select("repository_url", F.inline(movements))
         .where("week_start IS NOT NULL")
         .groupBy("repository_url", "week_start")
@@ -109,12 +111,7 @@ def pull_request_outcomes(history: DataFrame) -> DataFrame:
 def _durations(history: DataFrame, *columns: str) -> DataFrame:
     """The closed current rows with `is_pull_request` and the `micros` they took to close."""
     return (
-        current_rows(history, "pull_request", "state", "created_at", "closed_at", *columns)
+        current_rows(history, *columns, *_LIFETIME, is_pull_request())
         .where(has_closing_time())
-        .withColumns(
-            {
-                "is_pull_request": is_pull_request(),
-                "micros": micros_between(F.col("created_at"), F.col("closed_at")),
-            }
-        )
+        .withColumn("micros", micros_between(F.col("created_at"), F.col("closed_at")))
     )

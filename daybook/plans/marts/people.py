@@ -59,14 +59,14 @@ def accounts(history: DataFrame) -> DataFrame:
 def workload(history: DataFrame) -> DataFrame:
     """Each assignee's open work. A row with several assignees is shared evenly in `shared_load`."""
     listed = F.array_append(list_keys("assignees", "id")["id"], nested("assignee.id"))
-    columns = ("state", "pull_request", "repository_url", "created_at", "assignee", "assignees")
+    columns = ("state", "repository_url", "created_at", "assignee", "assignees")
     return (
-        current_rows(history, *columns)
+        current_rows(history, *columns, is_pull_request())
         .where(is_open())
         .select(
             "repository_url",
             "created_at",
-            is_pull_request().alias("is_pull_request"),
+            "is_pull_request",
             F.array_distinct(F.array_compact(listed)).alias("assignee_ids"),
         )
         .withColumn("sharers", F.size("assignee_ids"))

@@ -32,7 +32,7 @@ def fix_links(history: DataFrame) -> DataFrame:
             "number",
             "numbers",
             F.col("state").alias("issue_state"),
-            is_pull_request().alias("is_pull_request"),
+            is_pull_request(),
             nested("pull_request.merged_at").isNotNull().alias("merged"),
         )
     )

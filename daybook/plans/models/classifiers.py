@@ -1,21 +1,22 @@
 """Predict an issue's type, whether a pull request is merged and whether an item closes quickly.
 
-Tokens are hashed, so a model has a bounded size however many words, authors and repositories the
-history holds.
+All three are logistic regressions over hashed tokens, so a model has a bounded size however many
+words, authors and repositories the history holds. A lasso penalty picks the few tokens that matter.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.plans.models import features
+from daybook.functions.times import time_literal
+from daybook.plans.models.features import circumstances, token, words
 from daybook.plans.snapshots import (
     current_rows,
     has_closing_time,
@@ -28,60 +29,38 @@ from daybook.scratch import materialize
 
 _INPUTS = ("title", "body", "user", "author_association", "repository_url", "created_at")
 
-_MAX_TYPES = 10_000
-# The type model has one weight per type and hash slot, and is sent to every task.
-_MAX_TYPE_WEIGHTS = 1 << 23
-_TYPE_SMOOTHING = 0.5
-# The ridge penalty in units of training rows, so that it fades as the data grows.
-_PRIOR_STRENGTH = 5.0
+# A model has one weight per class and hash slot, and is sent to every task.
+_MAX_WEIGHTS = 1 << 22
+_MAX_CLASSES = 4_096
+_MIN_SLOTS = 1 << 12
+_SLOTS_PER_ROW = 8
+_ITERATIONS = 12
+
+_CHANCE_OF_TRUE = "coalesce(chances[true], 1 - chances[false]) AS probability"
 
 
 def suggest_types(history: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each plain issue's most likely type given its words, by multinomial naive Bayes."""
-    issues = materialize(
-        current_rows(history, "title", "body", "type", "created_at", "pull_request")
-        .where(~is_pull_request() & F.isnotnull("created_at"))
-        .withColumn("actual_type", nested("type.name"))
-        .select(
-            F.col("id").alias("issue_id"),
-            features.split_by_time(F.col("actual_type"), cutoff).alias("split"),
-            "actual_type",
-            F.array_distinct(features.words()).alias("words"),
-        )
-    )
-    is_training = F.col("split") == features.TRAIN
-    counts = dict(issues.where(is_training).groupBy("actual_type").count().take(_MAX_TYPES + 1))
-    if len(counts) > _MAX_TYPES:
-        raise ValueError(f"cannot learn more than {_MAX_TYPES} issue types")
-
-    types = sorted(counts)
-    if len(types) > 1:
-        width = min(features.hash_width(sum(counts.values())), _MAX_TYPE_WEIGHTS // len(types))
-        hashed = HashingTF(numFeatures=width, inputCol="words", outputCol="features")
-        label = F.array_position(F.lit(types), F.col("actual_type")) - 1
-        training = hashed.transform(issues.where(is_training).withColumn("label", label))
-        model = NaiveBayes(smoothing=_TYPE_SMOOTHING).fit(training)
-        issues = model.transform(hashed.transform(issues))
-        predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    else:
-        predicted = F.lit(types[0] if types else None).cast("string")
-        confidence = F.lit(1.0 if types else None).cast("double")
-    return issues.select(
+    """Each plain issue's most likely type, judged by its words alone."""
+    issues = current_rows(history, "title", "body", "type", "created_at", is_pull_request())
+    scored = _classify(issues.where("NOT is_pull_request"), nested("type.name"), words(), cutoff)
+    best = F.array_max(F.arrays_zip(F.map_values("chances"), F.map_keys("chances")))
+    return scored.select(
         "issue_id",
         "split",
-        "actual_type",
-        predicted.alias("predicted_type"),
-        confidence.alias("confidence"),
+        F.col("actual").alias("actual_type"),
+        best["1"].alias("predicted_type"),
+        best["0"].alias("confidence"),
     )
 
 
 def merge_chances(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Each pull request's chance of being merged, learned from closed ones."""
-    pull_requests = current_rows(history, *_INPUTS, "state", "pull_request").where(is_pull_request())
+    items = current_rows(history, *_INPUTS, "state", "pull_request")
     merged = F.when(is_closed(), nested("pull_request.merged_at").isNotNull())
-    chances = _chances(pull_requests, merged, features.circumstances(), cutoff)
-    return chances.withColumnRenamed("outcome", "merged")
+    tokens = F.concat(words(), circumstances())
+    return _classify(items.where(is_pull_request()), merged, tokens, cutoff).selectExpr(
+        "issue_id", "split", "actual AS merged", _CHANCE_OF_TRUE
+    )
 
 
 def quick_close_chances(history: DataFrame, cutoff: datetime, hours: int = 168) -> DataFrame:
@@ -89,51 +68,51 @@ def quick_close_chances(history: DataFrame, cutoff: datetime, hours: int = 168)
 
     An item whose deadline lies after its snapshot has no known outcome and is not learned from.
     """
-    items = current_rows(history, *_INPUTS, "state", "closed_at", "pull_request")
+    items = current_rows(history, *_INPUTS, "state", "closed_at", is_pull_request())
     deadline = F.col("created_at") + F.make_dt_interval(hours=F.lit(hours))
     closed_quickly = F.when(
         deadline <= F.col(DAY).cast("timestamp_ntz"),
         has_closing_time() & (F.col("closed_at") <= deadline),
     )
-    facts = F.array_append(features.circumstances(), features.token("pull", is_pull_request()))
-    return _chances(items, closed_quickly, facts, cutoff).withColumnRenamed("outcome", "closed_quickly")
+    tokens = F.concat(words(), circumstances(), F.array(token("pull", F.col("is_pull_request"))))
+    return _classify(items, closed_quickly, tokens, cutoff).selectExpr(
+        "issue_id", "split", "actual AS closed_quickly", _CHANCE_OF_TRUE
+    )
 
 
-def _chances(items: DataFrame, outcome: Column, facts: Column, cutoff: datetime) -> DataFrame:
-    """`(issue_id, split, outcome, probability)` by logistic regression on facts and words."""
+def _classify(items: DataFrame, actual: Column, tokens: Column, cutoff: datetime) -> DataFrame:
+    """`(issue_id, split, actual, chances)`, where `chances` maps each training class to its chance.
+
+    Rows with a known class are for training if they were created before `cutoff`, else for testing.
+    """
+    split = (
+        F.when(F.isnull("actual"), "unlabelled")
+        .when(F.col("created_at") < time_literal(cutoff), "train")
+        .otherwise("test")
+    )
     examples = materialize(
         items.where("created_at IS NOT NULL")
-        .withColumn("outcome", outcome)
-        .select(
-            F.col("id").alias("issue_id"),
-            features.split_by_time(F.col("outcome"), cutoff).alias("split"),
-            "outcome",
-            facts.alias("facts"),
-            F.array_distinct(features.words()).alias("words"),
-        )
+        .withColumns({"actual": actual, "tokens": tokens})
+        .select(F.col("id").alias("issue_id"), split.alias("split"), "actual", "tokens")
     )
-    training = examples.where(F.col("split") == features.TRAIN)
-    rows, positives = training.selectExpr("count(*)", "count_if(outcome)").first()
-    if 0 < positives < rows:
-        vectors = _vectorizer(features.hash_width(rows))
-        regression = LogisticRegression(
-            regParam=_PRIOR_STRENGTH / rows, standardization=False, maxIter=50, tol=1e-4
-        )
-        labelled = training.withColumn("label", F.col("outcome").cast("double"))
-        examples = regression.fit(vectors.transform(labelled)).transform(vectors.transform(examples))
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit(positives / rows if rows else None).cast("double")
-    return examples.select("issue_id", "split", "outcome", probability.alias("probability"))
-
-
-def _vectorizer(width: int) -> PipelineModel:
-    """Scales the words to unit length, so that a long text cannot outweigh the facts."""
-    return PipelineModel(
-        [
-            HashingTF(numFeatures=width, inputCol="facts", outputCol="hashed_facts"),
-            HashingTF(numFeatures=width, inputCol="words", outputCol="hashed_words"),
-            Normalizer(inputCol="hashed_words", outputCol="scaled_words"),
-            VectorAssembler(inputCols=["hashed_facts", "scaled_words"], outputCol="features"),
-        ]
+    training = examples.where("split = 'train'")
+    sizes = dict(training.groupBy("actual").count().take(_MAX_CLASSES + 1))
+    if len(sizes) > _MAX_CLASSES:
+        raise ValueError(f"cannot tell more than {_MAX_CLASSES} classes apart")
+
+    classes = F.lit(sorted(sizes)).cast(f"array<{dict(examples.dtypes)['actual']}>")
+    if len(sizes) < 2:
+        certain = F.array_repeat(F.lit(1.0), len(sizes))
+        return examples.withColumn("chances", F.map_from_arrays(classes, certain))
+
+    rows = sum(sizes.values())
+    slots = min(max(_SLOTS_PER_ROW * rows, _MIN_SLOTS), _MAX_WEIGHTS // len(sizes))
+    hashing = HashingTF(numFeatures=slots, binary=True, inputCol="tokens", outputCol="features")
+    # This penalty keeps a token only if its effect stands out from the sampling noise.
+    regression = LogisticRegression(
+        regParam=1 / math.sqrt(rows), elasticNetParam=1.0, maxIter=_ITERATIONS
     )
+    labelled = training.withColumn("label", F.array_position(classes, F.col("actual")) - 1)
+    scored = regression.fit(hashing.transform(labelled)).transform(hashing.transform(examples))
+    chances = F.map_from_arrays(classes, vector_to_array(F.col("probability")))
+    return scored.withColumn("chances", chances)

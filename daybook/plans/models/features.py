@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.times import time_literal
 from daybook.plans.snapshots import nested
 
-TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
-
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
-
 
 def words() -> Column:
-    """The lower-cased words of the whole title and body, in order."""
+    """The distinct lower-cased words of the whole title and body."""
     text = F.lower(F.concat_ws(" ", "title", "body"))
-    return F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}\p{N}]*"), 0)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}\p{N}]*"), 0))
 
 
 def circumstances() -> Column:
@@ -40,16 +33,5 @@ def token(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}="), value.cast("string"))
 
 
-def split_by_time(label: Column, cutoff: datetime) -> Column:
-    """Labelled rows created before `cutoff` are for training and later ones for testing."""
-    is_earlier = F.col("created_at") < time_literal(cutoff)
-    return F.when(label.isNull(), UNLABELLED).when(is_earlier, TRAIN).otherwise(TEST)
-
-
-def hash_width(training_rows: int) -> int:
-    """How many slots to hash tokens into: a few per training row, within fixed bounds."""
-    return 1 << min(max((4 * training_rows).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-
-
 def _size_class(column: str) -> Column:
     return F.floor(F.log2(F.coalesce(F.length(column), F.lit(0)) + 1))

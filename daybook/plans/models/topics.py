@@ -22,7 +22,7 @@ def discover_topics(history: DataFrame, topics: int = 20, seed: int = 1) -> Data
     """Each current issue's `topic`, and that topic's most telling `topic_words`."""
     issues = materialize(
         current_rows(history, "title", "body").select(
-            F.col("id").alias("issue_id"), F.array_distinct(features.words()).alias("words")
+            F.col("id").alias("issue_id"), features.words().alias("words")
         )
     )
     total = issues.count()

@@ -68,7 +68,8 @@ def label_names(*, fold_case: bool) -> Column:
 
 
 def is_pull_request() -> Column:
-    return F.isnotnull("pull_request")
+    """Pass this to `current_rows` to shuffle the flag instead of the JSON behind it."""
+    return F.isnotnull("pull_request").alias("is_pull_request")
 
 
 def is_open() -> Column:

@@ -34,7 +34,7 @@ class CurrentIssues:
             rows["id"].alias("issue_id"),
             "title",
             "state",
-            is_pull_request().alias("is_pull_request"),
+            is_pull_request(),
             rows["comments"].alias("comments_count"),
             nested("user.login").alias("author_login"),
             "updated_at",
