@@ -22,6 +22,13 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def is_committed(self) -> bool:
         """Whether a Spark write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()

@@ -61,11 +61,12 @@ def _text_sql(value: str) -> str:
 
 def _long_sql(value: str) -> str:
     # Whole decimals print without a fraction. Numbers written with an exponent arrive as doubles.
+    digits = rf"regexp_extract({_text_sql(value)}, r'^-?[0-9]+\z', 0)"
     double = f"try_cast({value} AS double)"
     return (
-        f"CASE WHEN {_text_sql(value)} RLIKE r'^-?[0-9]+\\z' THEN try_cast({value} AS bigint)"
-        f" WHEN schema_of_variant({value}) = 'DOUBLE' AND {double} = rint({double})"
-        f" AND {double} < pow(2, 63) THEN try_cast({double} AS bigint) END"
+        f"coalesce(try_cast({digits} AS bigint), if(schema_of_variant({value}) = 'DOUBLE'"
+        f" AND {double} = rint({double}) AND {double} < pow(2, 63),"
+        f" try_cast({double} AS bigint), NULL))"
     )
 
 

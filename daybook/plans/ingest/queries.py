@@ -81,8 +81,8 @@ def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing layer after fetching and landing every day's batch."""
     runs = RUNS.read(spark, data_dir)
     landing = Layers.temporary(spark, ISSUES).landing
-    batches = extract.extract(runs, RESPONSES.read(spark, data_dir), ISSUE).daily_batches()
-    land_days(batches, landing, expected=days_of(runs, "started_at"))
+    fetched = extract.extract(runs, RESPONSES.read(spark, data_dir), ISSUE)
+    fetched.land(landing, days_of(runs, "started_at"))
     return landing.read().selectExpr(
         DAY,
         "id",

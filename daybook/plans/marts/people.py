@@ -21,7 +21,7 @@ def accounts(history: DataFrame) -> DataFrame:
     """One row per account seen anywhere in the history, under its most recent login."""
 
     def seen_as(role: str, account: Column) -> Column:
-        return account.withField("role", F.lit(role))
+        return F.struct(F.lit(role).alias("role"), account.alias("account"))
 
     keys = ("id", "login")
     sightings = F.concat(
@@ -33,21 +33,24 @@ def accounts(history: DataFrame) -> DataFrame:
         ),
         F.transform(list_keys("assignees", *keys), lambda account: seen_as("assignee", account)),
     )
-    # Snapshots repeat each sighting daily. Merging those first leaves little to count distinctly.
-    merged = (
-        history.select(F.col("id").alias("issue_id"), DAY, F.inline(sightings))
-        .where("id IS NOT NULL")
-        .groupBy(F.col("id").alias("user_id"), "login", "role", "issue_id")
+    # One row per distinct login of an account, and one per distinct issue in each of its roles.
+    facts = (
+        history.select("id", DAY, F.inline(sightings))
+        .selectExpr("account.id AS user_id", "account.login", "role", "id", DAY)
+        .where("user_id IS NOT NULL")
+        .groupingSets(
+            [["user_id", "login"], ["user_id", "role", "id"]], "user_id", "login", "role", "id"
+        )
         .agg(F.min(DAY).alias("first_seen"), F.max(DAY).alias("last_seen"))
     )
     newest_login = F.max(F.when(F.isnotnull("login"), F.struct("last_seen", "login")))["login"]
 
     def issues_as(role: str) -> Column:
-        return F.count_distinct(F.when(F.col("role") == role, F.col("issue_id")))
+        return F.count(F.when(F.col("role") == role, F.col("id")))
 
-    return merged.groupBy("user_id").agg(
+    return facts.groupBy("user_id").agg(
         newest_login.alias("login"),
-        F.count_distinct("login").alias("logins"),
+        F.count("login").alias("logins"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         issues_as("author").alias("authored"),

@@ -30,10 +30,9 @@ from daybook.scratch import materialize
 _INPUTS = ("title", "body", "user", "author_association", "repository_url", "created_at")
 
 # A model has one weight per class and hash slot, and is sent to every task.
-_MAX_WEIGHTS = 1 << 22
-_MAX_CLASSES = 4_096
-_MIN_SLOTS = 1 << 12
-_SLOTS_PER_ROW = 8
+_MAX_WEIGHTS = 1 << 20
+_MAX_CLASSES = 1_024
+_MIN_SLOTS = 1 << 14
 _ITERATIONS = 12
 
 _CHANCE_OF_TRUE = "coalesce(chances[true], 1 - chances[false]) AS probability"
@@ -106,7 +105,7 @@ def _classify(items: DataFrame, actual: Column, tokens: Column, cutoff: datetime
         return examples.withColumn("chances", F.map_from_arrays(classes, certain))
 
     rows = sum(sizes.values())
-    slots = min(max(_SLOTS_PER_ROW * rows, _MIN_SLOTS), _MAX_WEIGHTS // len(sizes))
+    slots = min(max(rows, _MIN_SLOTS), _MAX_WEIGHTS // len(sizes))
     hashing = HashingTF(numFeatures=slots, binary=True, inputCol="tokens", outputCol="features")
     # This penalty keeps a token only if its effect stands out from the sampling noise.
     regression = LogisticRegression(

@@ -30,7 +30,7 @@ Transport = Callable[[str, Mapping[str, str], float], Reply]
 
 def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float) -> Reply:
     """Never raises for network trouble: that fails one run, not the task that fetches many."""
-    opener = build_opener(_SameOriginRedirects)
+    opener = build_opener(SameOriginRedirects)
     try:
         try:
             response = opener.open(Request(url, headers=dict(headers)), timeout=timeout_seconds)
@@ -55,7 +55,7 @@ def same_origin(one: str, other: str) -> bool:
     return urlsplit(one)[:2] == urlsplit(other)[:2]
 
 
-class _SameOriginRedirects(HTTPRedirectHandler):
+class SameOriginRedirects(HTTPRedirectHandler):
     """Follows the redirect of a renamed repository, but takes the token to no other host."""
 
     def redirect_request(self, req, fp, code, msg, headers, newurl):

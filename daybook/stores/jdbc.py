@@ -20,6 +20,9 @@ from daybook.scratch import scratch_folder
 
 URL_SETTING = "spark.daybook.jdbc.url"
 
+# A database that does not outlive the process need not wait for the disk on each commit.
+_THROWAWAY = {"derby.system.durability": "test", "derby.storage.logBufferSize": "1048576"}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -107,9 +110,17 @@ class Database:
                 f"executors in other processes cannot reach an embedded database; set {URL_SETTING}"
             )
         folder = urlparse(scratch_folder(spark, "database")).path
-        settings = spark._jvm.System.getProperties()
-        settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/data;create=true")
+        database = cls(spark, f"jdbc:derby:{folder}/data;create=true")
+        system = spark._jvm.System.getProperties()
+        system.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        # Derby reads these when a database starts, so they are withdrawn before any other does.
+        added = [key for key, value in _THROWAWAY.items() if system.putIfAbsent(key, value) is None]
+        try:
+            database._connect().close()
+        finally:
+            for key in added:
+                system.remove(key)
+        return database
 
     @property
     def dialect(self) -> Dialect:

@@ -12,7 +12,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from daybook.folders import Folder
 from daybook.scratch import scratch_folder
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STATE = {
+    _PROVIDER: f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition for both sides of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a local disk the default manager starts a process for every rename.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def start(spark: SparkSession, job: DataStreamWriter, progress_path: str) -> StreamingQuery:
@@ -21,11 +34,11 @@ def start(spark: SparkSession, job: DataStreamWriter, progress_path: str) -> Str
     State without a watermark only grows, so it is kept in RocksDB rather than on the heap, in one
     partition per core. Settings that the session makes itself take precedence.
     """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(_PROVIDER, None) is None:
+        defaults |= _ROCKSDB_STATE
+    if Folder(spark, progress_path).is_local():
+        defaults |= _LOCAL_CHECKPOINTS
     with _unless_set(spark, defaults):
         return job.option("checkpointLocation", progress_path).start()
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from daybook.plans.feeds import ISSUES, Layers
 from daybook.session import build_session
+from tests.support.dirty_tables import write_dirty_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +32,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Change session settings that are otherwise unset, for one test."""
+    changed = []
+
+    def change(values: Mapping[str, str]) -> None:
+        for key, value in values.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -37,3 +55,16 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def data_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The sample tables with odd rows added."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_dirty_tables(Path(sample_dir), folder)
+    return str(folder)
+
+
+@pytest.fixture
+def layers(spark: SparkSession, tmp_path: Path) -> Layers:
+    return Layers.under(spark, ISSUES, str(tmp_path), f"test_{uuid.uuid4().hex}")
