@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys beyond the most frequent 200 hold less than half a percent of the rows each.
-_HOT_KEYS = 200
-_SKETCH_SIZE = 4_096
+from daybook.operators.sketches import heavy_values
+
+# Keys below this share are left to adaptive execution, which keeps the list of hot keys short.
+_MIN_HOT_SHARE = 0.002
 # A key with fewer rows than this is not worth splitting.
 _MIN_ROWS_PER_PART = 1_000
 
@@ -60,12 +61,12 @@ def lookup_join(
 
 def _hot_key_parts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many parts to split each hot key, by its hash."""
-    total, frequent = (
-        rows.select(key_hash.alias("key"))
-        .selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS}, {_SKETCH_SIZE})")
-        .first()
-    )
     # Parts are hashed to tasks, so several parts per core are needed to fill the cores evenly.
     slots = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    fair_share = max(total / slots, _MIN_ROWS_PER_PART)
-    return {key: math.ceil(count / fair_share) for key, count in frequent if count > fair_share}
+    frequent = heavy_values(rows, {"key": key_hash}, max(1 / slots, _MIN_HOT_SHARE))
+    parts = {}
+    for key in frequent.collect():
+        fair_share = max(key.total_rows / slots, _MIN_ROWS_PER_PART)
+        if key.rows_estimate > fair_share:
+            parts[key.value] = math.ceil(key.rows_estimate / fair_share)
+    return parts

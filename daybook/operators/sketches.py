@@ -65,9 +65,12 @@ def running_distinct_counts(sketches: DataFrame, by: str) -> DataFrame:
 
 
 def heavy_values(rows: DataFrame, dimensions: Mapping[str, Column], min_share: float) -> DataFrame:
-    """The values with an estimated share of at least `min_share` of a dimension's non-null rows."""
+    """The values estimated to hold at least `min_share` of their dimension's non-null rows.
+
+    All dimensions must be of one type. Each yields at most `1 / min_share` rows.
+    """
     pairs = [
-        F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("value"))
+        F.struct(F.lit(name).alias("dimension"), value.alias("value"))
         for name, value in dimensions.items()
     ]
     candidates = 2 * math.ceil(1 / min_share)

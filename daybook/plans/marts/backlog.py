@@ -58,21 +58,22 @@ def rollup(history: DataFrame) -> DataFrame:
             F.sum(F.coalesce("comments", F.lit(0))).alias("comments"),
         )
     )
-    level = (
-        F.when(F.grouping("owner") == 1, "all")
-        .when(F.grouping("repo") == 1, "owner")
-        .otherwise("repository")
-    )
-    measures = ("items", "open_items", "pull_requests")
-    return (
-        per_author.rollup("owner", "repo")
-        .agg(
-            level.alias("level"),
-            *(F.sum(measure).alias(measure) for measure in (*measures, "comments")),
-            F.count_distinct("author").alias("authors"),
-        )
-        .select("level", "owner", "repo", *measures, "authors", "comments")
+
+    def total(measure: str) -> Column:
+        return F.coalesce(F.sum(measure), F.lit(0)).alias(measure)
+
+    measures = [
+        *map(total, ("items", "open_items", "pull_requests")),
+        F.count_distinct("author").alias("authors"),
+        total("comments"),
+    ]
+    level = F.when(F.grouping("repo") == 1, "owner").otherwise("repository")
+    grouped = per_author.groupingSets([["owner", "repo"], ["owner"]], "owner", "repo")
+    # Unlike a rollup's grand total, this row is there also when the table is empty.
+    overall = per_author.agg(
+        F.lit("all").alias("level"), F.lit(None).alias("owner"), F.lit(None).alias("repo"), *measures
     )
+    return overall.unionByName(grouped.agg(level.alias("level"), *measures))
 
 
 def most_wanted(history: DataFrame, per_repository: int = 10) -> DataFrame:

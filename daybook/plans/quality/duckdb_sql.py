@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from daybook.plans.duckdb_sql import LAST_DAY, elements_at, latest, long_at, text_at, utc_time
+from daybook.plans.duckdb_sql import (
+    CURRENT_ROWS,
+    DAILY_ROWS,
+    LAST_DAY,
+    elements_at,
+    latest,
+    long_at,
+    text_at,
+    utc_time,
+)
 from daybook.records import DAY, ISSUE
 
 CHECK_REPORT = f"""
@@ -124,3 +133,25 @@ WITH {_KEY_VALUES}
 SELECT if(measure = 'authors', 'author', 'repository') AS dimension, value, count(*) AS key_rows,
        (sum(count(*)) OVER (PARTITION BY measure))::BIGINT AS total_rows
 FROM key_values WHERE measure <> 'issues' AND value IS NOT NULL GROUP BY measure, value"""
+
+NUMBER_GAPS = f"""
+WITH {CURRENT_ROWS}
+SELECT repository_url,
+       lag(number, 1, 0) OVER (PARTITION BY repository_url ORDER BY number) + 1 AS first_missing,
+       number - 1 AS last_missing, number - first_missing AS missing
+FROM current_rows WHERE repository_url IS NOT NULL AND number >= 1 QUALIFY missing > 0"""
+
+REPOSITORY_MOVES = f"""
+WITH {DAILY_ROWS},
+placed AS (FROM daily_rows WHERE repository_url IS NOT NULL)
+SELECT earlier.repository_url AS old_url, later.repository_url AS new_url,
+       min(later.ingestion_date) AS first_seen, count(*) AS moves
+FROM placed later ASOF JOIN placed earlier
+     ON later.id = earlier.id AND later.ingestion_date > earlier.ingestion_date
+WHERE old_url <> new_url GROUP BY ALL"""
+
+UNREADABLE_LANDED_TIMES = " UNION ALL ".join(
+    f"""SELECT ingestion_date, id, url, '{column}' AS column_name, {column} AS value
+        FROM landed_issues WHERE {column} IS NOT NULL AND {utc_time(column)} IS NULL"""
+    for column in ("created_at", "updated_at", "closed_at")
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import checks, sketches
 from daybook.plans.feeds import ISSUES
-from daybook.plans.quality import audits
+from daybook.plans.quality import audits, completeness
 from daybook.plans.snapshots import nested
 from daybook.records import DAY, ISSUE, STATES
 from daybook.scratch import materialize
@@ -64,6 +64,21 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(landed, HISTORY.read(spark, data_dir), days_of(landed))
 
 
+def issue_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of issue numbers that are missing from each repository."""
+    return completeness.number_gaps(HISTORY.read(spark, data_dir))
+
+
+def repository_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed repositories and transferred issues, found by issues that changed their URL."""
+    return completeness.repository_moves(HISTORY.read(spark, data_dir))
+
+
+def unreadable_landed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed timestamps that keep their day from loading."""
+    return completeness.unreadable_times(LANDED.read(spark, data_dir), ISSUE, ["id", "url"])
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of every column, to spot fields that go null, constant or oversized."""
     return sketches.profile_columns(HISTORY.read(spark, data_dir), by=DAY)
@@ -84,5 +99,5 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories and authors that dominate the history."""
-    dimensions = {"repository": F.col("repository_url"), "author": nested("user.id")}
+    dimensions = {"repository": F.col("repository_url"), "author": nested("user.id").cast("string")}
     return sketches.heavy_values(HISTORY.read(spark, data_dir), dimensions, HEAVY_KEY_SHARE)
