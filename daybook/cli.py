@@ -52,7 +52,8 @@ def _load_database(args: argparse.Namespace, layers: Layers) -> list[DayLoad]:
     spark = layers.warehouse.spark
     database = Database(spark, spark.conf.get(URL_SETTING))
     table = DatabaseTable(database, ISSUES.table, ISSUES.record, split_column=ISSUES.model.key)
-    return load_days(layers.landing.read(args.days), args.days, table, ISSUES.record, args.loaded_at)
+    landed = layers.landing.read(args.days)
+    return load_days(landed, args.days, table, ISSUES.record, args.loaded_at)
 
 
 def _expire(args: argparse.Namespace, layers: Layers) -> list[DayLoad]:

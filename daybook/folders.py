@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Clusters can turn Spark's own marker of a finished write off, so it cannot be relied on.
+_COMMITTED = "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,8 @@ class Folder:
         return self._file_system.getUri().getScheme() == "file"
 
     def is_committed(self) -> bool:
-        """Whether a Spark write into this folder ran to its end."""
-        return (self / "_SUCCESS").exists()
+        """Whether `OwnFolder.commit` ran to its end here."""
+        return (self / _COMMITTED).exists()
 
     def names(self) -> list[str]:
         """The sorted names of the direct children; none if the folder is missing."""
@@ -69,6 +72,15 @@ class Folder:
 class OwnFolder(Folder):
     """A folder made by `Folder.make_child` in this run. No other folder can be removed."""
 
+    def commit(self, rows: DataFrame) -> None:
+        """Fill the folder with `rows` as Parquet and mark it complete, or else remove it."""
+        try:
+            rows.write.mode("append").parquet(self.path)
+        except Exception:
+            self.remove()
+            raise
+        self.mark(_COMMITTED)
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

@@ -107,7 +107,7 @@ def null_cells(rows: DataFrame, columns: Sequence[str], context: Sequence[str])
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """The keys without a null that occur more than once, with `row_count` and aggregate `details`."""
+    """The null-free keys that occur more than once, with `row_count` and aggregate `details`."""
     return (
         rows.where(" AND ".join(f"{name_sql(key)} IS NOT NULL" for key in keys))
         .groupBy(*keys)

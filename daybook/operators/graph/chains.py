@@ -6,6 +6,7 @@ from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.operators.graph.chunks import EDGES_PER_CHUNK, map_edge_chunks, renumber
 from daybook.operators.partitioning import lookup_join
@@ -20,15 +21,16 @@ def chain_roots(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFram
     """
     schema = "src bigint, dst bigint, root bigint, depth bigint, done boolean"
     jumped = map_edge_chunks(edges, _jump_within_chunk, schema, chunk_size)
-    state = materialize(jumped.selectExpr("src", "dst", "if(done, NULL, root) AS root", "depth", "done"))
+    state = materialize(jumped.withColumn("root", F.when(~F.col("done"), F.col("root"))))
     finished = []
     while True:
         known = reduce(DataFrame.union, finished, state).selectExpr(
             "src AS root", "root AS beyond", "depth AS further", "done AS ends_there"
         )
         finished.append(state.where("done"))
+        looked_up = lookup_join(state.where("NOT done"), known, ["root"], "left", split_by="src")
         state = materialize(
-            lookup_join(state.where("NOT done"), known, ["root"], "left", split_by="src").selectExpr(
+            looked_up.selectExpr(
                 "src",
                 "dst",
                 "if(further IS NULL, root, beyond) AS root",
@@ -48,7 +50,7 @@ def chain_roots(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFram
 
 
 def _jump_within_chunk(src: np.ndarray, dst: np.ndarray) -> dict[str, np.ndarray]:
-    """Point each node at its furthest ancestor in the chunk. `done` marks those caught in a cycle."""
+    """Point each node at its furthest ancestor in the chunk. Those in a cycle are `done`."""
     nodes, child, parent = renumber(src, dst)
     ancestor, depth = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
     ancestor[child], depth[child] = parent, 1

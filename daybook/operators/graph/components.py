@@ -21,21 +21,23 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     parts = materialize(
         map_edge_chunks(edges, _label_within_chunk, "node bigint, part bigint", chunk_size)
     )
-    homes = parts.groupBy("node").agg(F.min("part").alias("component"), F.count("*").alias("chunks"))
-    shared = homes.where("chunks > 1")
-    labels = homes.drop("chunks")
+    homes = parts.groupBy("node").agg(
+        F.min("part").alias("component"), F.count("*").alias("chunks")
+    )
+    labels, shared = homes.drop("chunks"), homes.where("chunks > 1")
     if shared.isEmpty():
         return labels
 
-    links = lookup_join(parts, shared, ["node"], split_by="part")
-    links = materialize(_undirected(links, "part", "component"))
+    overlaps = lookup_join(parts, shared, ["node"], split_by="part")
+    links = materialize(_undirected(overlaps, "part", "component"))
     while not links.isEmpty():
-        # Every node joins its least neighbour, which at least halves the graph every two passes.
-        hooks = links.groupBy("src").agg(F.min("dst").alias("dst")).withColumn("block", F.col("dst"))
-        roots = chain_roots(hooks, chunk_size).select("src", "root")
+        # Every part joins its least neighbour, which at least halves their number in two passes.
+        hooks = links.groupBy("src").agg(F.min("dst").alias("dst"))
+        roots = chain_roots(hooks.selectExpr("*", "dst AS block"), chunk_size).select("src", "root")
         labels = _rename(materialize(labels), "component", roots, split_by="node")
-        links = _rename(materialize(_rename(links, "src", roots, "dst").distinct()), "dst", roots, "src")
-        links = materialize(_undirected(links, "src", "dst"))
+        half_renamed = materialize(_rename(links, "src", roots, split_by="dst").distinct())
+        renamed = _rename(half_renamed, "dst", roots, split_by="src")
+        links = materialize(_undirected(renamed, "src", "dst"))
     return labels
 
 

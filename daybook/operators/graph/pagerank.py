@@ -78,7 +78,8 @@ def _inflows(edges: DataFrame, iterations: int, damping: float, chunk_size: int)
 
     def of_small_groups(small: DataFrame) -> DataFrame:
         by_bucket = small.withColumn("group", F.pmod(F.xxhash64("group"), buckets)).groupBy("group")
-        return materialize(by_bucket.applyInArrow(in_one_task, "node long, step int, inflow double"))
+        schema = "node bigint, step int, inflow double"
+        return materialize(by_bucket.applyInArrow(in_one_task, schema))
 
     if largest <= chunk_size:
         return of_small_groups(edges)

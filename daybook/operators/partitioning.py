@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` to few `lookup` rows per key, splitting the hot keys over many tasks.
 
-    One pass over the key columns finds the keys that hold more than a task's fair share. The rows
-    of each are salted in proportion to that share, and only their lookup rows are replicated.
-    `rows` is read twice, so it should be a stored table. Null keys match each other.
+    A lookup under the session's broadcast limit needs no shuffle at all. Otherwise one pass over
+    the key columns finds the keys that hold more than a task's fair share. The rows of each are
+    salted in proportion to that share, and only their lookup rows are replicated. `rows` is then
+    read twice, so it should be a stored table. Null keys match each other.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
@@ -46,7 +48,7 @@ def lookup_join(
     """
     key_hash = F.xxhash64(*on)
     keys = list(on)
-    parts_by_hash = _hot_key_parts(rows, key_hash)
+    parts_by_hash = {} if _will_be_broadcast(lookup) else _hot_key_parts(rows, key_hash)
     if parts_by_hash:
         entries = ", ".join(f"{key}L, {parts}" for key, parts in parts_by_hash.items())
         parts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
@@ -59,6 +61,25 @@ def lookup_join(
     return joined.drop("_salt", *renamed.values())
 
 
+def row_identity(rows: DataFrame) -> Column:
+    """A `split_by` value for rows without a key.
+
+    For a file scan it is the stored position, which tells even exact copies of a row apart.
+    """
+    try:
+        position = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.struct(*rows.columns)
+    return F.struct(position["file_path"], position["row_index"])
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` pass the planner's own size check."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
 def _hot_key_parts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many parts to split each hot key, by its hash."""
     # Parts are hashed to tasks, so several parts per core are needed to fill the cores evenly.

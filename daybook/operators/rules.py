@@ -23,7 +23,9 @@ from daybook.records import Kind, Record
 _FIELD_MAP_TYPE = "map<string, struct<kind: string, required: boolean, allowed: array<string>>>"
 
 # What a typed JSON read leaves in a text field when the value was not a string.
-_NOT_SURELY_A_STRING = r'(?s)^(?:\{.*\}|\[.*\]|true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z'
+_NOT_SURELY_A_STRING = (
+    r'(?s)^(?:\{.*\}|\[.*\]|true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z'
+)
 
 
 def violations_sql(document: str, record: Record) -> str:

@@ -20,7 +20,7 @@ _MERGE_GROUPS = 64
 
 
 def profile_columns(rows: DataFrame, by: str) -> DataFrame:
-    """Per value of `by` and other column: rows, nulls, longest text and estimated distinct values."""
+    """Per value of `by` and other column: rows, nulls, longest text and distinct values."""
     profiles = []
     for field in rows.drop(by).schema:
         column = name_sql(field.name)

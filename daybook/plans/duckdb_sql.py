@@ -10,7 +10,7 @@ from daybook.records import ISSUE, Kind
 
 LATEST_FIRST = "_loaded_at DESC NULLS FIRST, ingestion_date DESC, updated_at DESC NULLS LAST"
 LOAD_TIME = "TIMESTAMP '2026-03-16 00:00:00'"
-THROTTLED = "coalesce(status_code = 429 OR (status_code = 403 AND ratelimit_remaining = '0'), false)"
+THROTTLED = "((status_code = 429 OR (status_code = 403 AND ratelimit_remaining = '0')) IS TRUE)"
 
 
 def value_at(json: str, path: str) -> str:

@@ -54,7 +54,7 @@ class Layers:
 
     @classmethod
     def under(cls, spark: SparkSession, feed: Feed, root: str, database: str) -> Layers:
-        """The usual layout: files below `root`, the table and the view in the catalog `database`."""
+        """The usual layout: files below `root`, table and view in the catalog's `database`."""
         return cls(
             feed=feed,
             landing=landing_layer(spark, f"{root}/landing", feed.source, feed.record),

@@ -96,8 +96,9 @@ def vanished(history: DataFrame) -> DataFrame:
     last_rows = latest_per_key(
         identified_rows(history, "repository_url", "state"), ["id"], [Greatest(DAY), *LATEST_LOAD]
     )
+    is_behind = F.isnotnull("repository_url") & (F.col(DAY) < last_day(history))
     candidates = materialize(
-        last_rows.where(F.isnotnull("repository_url") & (F.col(DAY) < last_day(history))).selectExpr(
+        last_rows.where(is_behind).selectExpr(
             "id AS issue_id", "repository_url", "state AS last_state", f"{DAY} AS last_seen"
         )
     )

@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from daybook.operators.latest import latest_per_key
-from daybook.operators.partitioning import lookup_join
+from daybook.operators.partitioning import lookup_join, row_identity
 from daybook.operators.staging import StagingModel
 from daybook.records import DAY
 from daybook.scratch import materialize
-from daybook.stores.daily import days_of, stored_position
+from daybook.stores.daily import days_of
 from daybook.stores.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def expire_snapshots(warehouse: Warehouse, model: StagingModel, keep_days: int)
     if thinned:
         old_rows = warehouse.read(thinned)
         warehouse.rewrite_days(
-            lookup_join(old_rows, kept_places, place, "left_semi", split_by=stored_position())
+            lookup_join(old_rows, kept_places, place, "left_semi", split_by=row_identity(old_rows))
         )
     emptied = [day for day in expired if day not in thinned]
     warehouse.delete_days(emptied)

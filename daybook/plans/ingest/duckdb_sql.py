@@ -133,7 +133,8 @@ RUN_OUTCOMES = f"""
 WITH RECURSIVE {_RECORDS},
 ends AS (
     SELECT run_id,
-           coalesce(arg_min(trouble, page), if(bool_or(capped), 'truncated', 'complete')) AS outcome,
+           coalesce(arg_min(trouble, page), if(bool_or(capped), 'truncated', 'complete'))
+               AS outcome,
            coalesce(min(page - 1) FILTER (trouble IS NOT NULL), max(page)) AS pages
     FROM checked_walk GROUP BY run_id
 )

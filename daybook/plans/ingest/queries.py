@@ -165,7 +165,8 @@ def repository_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading by repository and day does to each such slice of the warehouse."""
     history = HISTORY.read(spark, data_dir)
     warehouse = Layers.temporary(spark, ISSUES, history).warehouse
-    slices = load_slices(LANDED.read(spark, data_dir), "repository_url", warehouse, ISSUE, LOAD_TIME)
+    landed = LANDED.read(spark, data_dir)
+    slices = load_slices(landed, "repository_url", warehouse, ISSUE, LOAD_TIME)
 
     keys = [DAY, "repository_url"]
     before = history.selectExpr(*keys, "true AS before")
@@ -197,10 +198,9 @@ def load_database(
     table = _history_in_database(spark, data_dir, database)
     landed = LANDED.read(spark, data_dir)
     loads = [load_day(landed, day, table, ISSUE, LOAD_TIME) for day in days_of(landed)]
-
-    failed = [load.day for load in loads if load.outcome is Outcome.ROLLED_BACK]
-    outcome = F.when(F.col(DAY).isin(failed), Outcome.ROLLED_BACK.value)
-    outcomes = landed.select(DAY, outcome.otherwise(Outcome.LOADED.value).alias("outcome"))
+    outcomes = spark.createDataFrame(
+        [(load.day, load.outcome.value) for load in loads], f"{DAY} date, outcome string"
+    )
     return (
         table.read()
         .withColumn("stored", F.lit(True))

@@ -70,8 +70,8 @@ def rollup(history: DataFrame) -> DataFrame:
     level = F.when(F.grouping("repo") == 1, "owner").otherwise("repository")
     grouped = per_author.groupingSets([["owner", "repo"], ["owner"]], "owner", "repo")
     # Unlike a rollup's grand total, this row is there also when the table is empty.
-    overall = per_author.agg(
-        F.lit("all").alias("level"), F.lit(None).alias("owner"), F.lit(None).alias("repo"), *measures
+    overall = per_author.agg(*measures).selectExpr(
+        "'all' AS level", "NULL AS owner", "NULL AS repo", "*"
     )
     return overall.unionByName(grouped.agg(level.alias("level"), *measures))
 

@@ -100,7 +100,7 @@ counted AS (
            count(*) FILTER (state = 'open' AND pull_request IS NULL) AS open_issues,
            count(pull_request) FILTER (state = 'open') AS open_pull_requests,
            count(*) FILTER (state = 'open' AND {long_at("assignee", "id")} IS NULL) AS unassigned,
-           count(*) FILTER (state = 'open' AND updated_at < ingestion_date - INTERVAL 90 DAY) AS stale
+           count(*) FILTER (state = 'open' AND updated_at < ingestion_date - 90) AS stale
     FROM daily_rows WHERE repository_url IS NOT NULL GROUP BY ALL
 )
 SELECT *, open_issues + open_pull_requests - lag(open_issues + open_pull_requests)
@@ -156,9 +156,11 @@ plain AS (
     WHERE pull_request IS NULL AND repository_url IS NOT NULL AND created_at IS NOT NULL
 ),
 moves AS (
-    SELECT repository_url, date_trunc('week', created_at)::DATE AS week_start, 1 AS change FROM plain
+    SELECT repository_url, date_trunc('week', created_at)::DATE AS week_start, 1 AS change
+    FROM plain
     UNION ALL
-    SELECT repository_url, date_trunc('week', closed_at)::DATE, -1 FROM plain WHERE {_CLOSED_IN_ORDER}
+    SELECT repository_url, date_trunc('week', closed_at)::DATE, -1
+    FROM plain WHERE {_CLOSED_IN_ORDER}
 )
 SELECT repository_url, week_start, count(*) FILTER (change = 1) AS opened,
        count(*) FILTER (change = -1) AS closed,
@@ -167,7 +169,9 @@ FROM moves GROUP BY repository_url, week_start"""
 
 HOURS_TO_CLOSE = f"""
 WITH {CURRENT_ROWS},
-durations AS (SELECT *, {_MICROS_TO_CLOSE} / 3.6e9 AS hours FROM current_rows WHERE {_CLOSED_IN_ORDER})
+durations AS (
+    SELECT *, {_MICROS_TO_CLOSE} / 3.6e9 AS hours FROM current_rows WHERE {_CLOSED_IN_ORDER}
+)
 SELECT repository_url, pull_request IS NOT NULL AS is_pull_request, count(*) AS closed,
        avg(hours) AS mean_hours, quantile_cont(hours, 0.5) AS median_hours,
        quantile_cont(hours, 0.9) AS p90_hours, max(hours) AS max_hours

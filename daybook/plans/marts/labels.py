@@ -45,7 +45,7 @@ def used_together(history: DataFrame) -> DataFrame:
     ).where("size(names) > 0")
     pairs = materialize(
         label_sets.selectExpr("*", "posexplode(names) AS (position, label_a)")
-        .selectExpr("label_a", "explode(slice(names, position + 2, size(names))) AS label_b", "count")
+        .selectExpr("*", "explode(slice(names, position + 2, size(names))) AS label_b")
         .groupBy("label_a", "label_b")
         .agg(F.sum("count").alias("together"))
     )

@@ -95,7 +95,7 @@ def _resolve(
     source_columns: Sequence[str] = (),
     target_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Distinct links `(src, dst, repository_url, block)` to the least id with a mentioned number."""
+    """Distinct links `(src, dst, repository_url, block)` to the least id with each number."""
     keys = ["repository_url", "number"]
     mentions = sources.where("repository_url IS NOT NULL").selectExpr(
         "id AS src",

@@ -24,7 +24,7 @@ _MIN_TRAINING_ROWS = 50
 
 
 def forecast_inflow(history: DataFrame, first_monday: date, weeks: int = 4) -> DataFrame:
-    """`forecast` and `actual` for `weeks` weeks from `first_monday`, learned from earlier rows only."""
+    """`forecast` and `actual` for the weeks from `first_monday`, learned from earlier rows."""
     if first_monday.weekday() != 0:
         raise ValueError(f"{first_monday} is not a Monday")
     week = F.datediff(week_start(F.col("created_at")), F.lit(first_monday)) / 7

@@ -42,10 +42,12 @@ def discover_topics(history: DataFrame, topics: int = 20, seed: int = 1) -> Data
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     model = KMeans(k=topics, seed=seed, predictionCol="topic").fit(vectors)
-    names = [
-        " ".join(vocabulary[slot] for slot in np.argsort(-centre)[:_WORDS_PER_TOPIC] if centre[slot])
-        for centre in model.clusterCenters()
-    ]
+
+    def name(centre: np.ndarray) -> str:
+        strongest = np.argsort(-centre)[:_WORDS_PER_TOPIC]
+        return " ".join(vocabulary[slot] for slot in strongest if centre[slot] > 0)
+
+    names = [name(centre) for centre in model.clusterCenters()]
     return model.transform(vectors).select(
         "issue_id", "topic", F.get(F.lit(names), "topic").alias("topic_words")
     )

@@ -64,11 +64,10 @@ def freshness(history: DataFrame) -> DataFrame:
 
 def contradictions(history: DataFrame) -> DataFrame:
     """Per day and rule, the rows and issues whose fields are valid one by one but disagree."""
-    rows = history.withColumn("reactions", nested_keys("reactions", "total_count", *_REACTION_COUNTS))
+    reactions = nested_keys("reactions", "total_count", *_REACTION_COUNTS)
+    rows = history.withColumns({"reactions": reactions, "assignee_id": nested("assignee.id")})
     faults = _faults()
-    flagged = rows.withColumn("assignee_id", nested("assignee.id")).select(
-        DAY, "id", *(fault.alias(rule) for rule, fault in faults.items())
-    )
+    flagged = rows.select(DAY, "id", *(fault.alias(rule) for rule, fault in faults.items()))
     # Clean rows give up their id, so that they collapse to one row per day before the shuffle.
     faulty_id = F.when(F.expr(" OR ".join(faults)), F.col("id"))
     per_issue = flagged.groupBy(DAY, faulty_id.alias("id")).agg(

@@ -1,4 +1,4 @@
-"""Signs that a snapshot is incomplete, or only looks so, and the rows that keep a day from loading."""
+"""Signs that snapshots are incomplete, or only look so, and the rows that block a day's load."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def number_gaps(history: DataFrame) -> DataFrame:
         .distinct()
     )
     in_block = Window.partitionBy("repository_url", "block").orderBy("number")
-    inside = numbers.select("repository_url", "number", F.lag("number").over(in_block).alias("before"))
+    inside = numbers.withColumn("before", F.lag("number").over(in_block)).drop("block")
     by_block = Window.partitionBy("repository_url").orderBy("block")
     between = (
         numbers.groupBy("repository_url", "block")

@@ -107,7 +107,8 @@ FROM landed FULL JOIN stored USING (ingestion_date, id)"""
 EXACT_COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT ingestion_date, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count("{column}") AS null_count,
-               max(length("{column}"::VARCHAR)) FILTER (typeof("{column}") = 'VARCHAR') AS max_length,
+               max(length("{column}"::VARCHAR)) FILTER (typeof("{column}") = 'VARCHAR')
+                   AS max_length,
                count(DISTINCT "{column}") AS distinct_values
         FROM issue_history GROUP BY ingestion_date"""
     for column in ISSUE.warehouse_schema.names

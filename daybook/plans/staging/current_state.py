@@ -1,4 +1,4 @@
-"""A stored table with the current row of each issue, kept up to date without reading the history."""
+"""A stored table with the current row of each issue, updated without rereading the history."""
 
 from __future__ import annotations
 

@@ -34,7 +34,9 @@ LATEST_EVENTS = "SELECT * " + latest(
 
 MERGED_ISSUES = f"""
 WITH {DAILY_ROWS},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {LATEST_FIRST}) AS place FROM daily_rows),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {LATEST_FIRST}) AS place FROM daily_rows
+),
 written AS (FROM ranked QUALIFY place = min(place) OVER (PARTITION BY id ORDER BY ingestion_date))
 SELECT id AS issue_id, title, state, comments AS comments_count,
        {text_at('"user"', "login")} AS author_login, updated_at, ingestion_date, _loaded_at,

@@ -22,7 +22,8 @@ SELECT response_id, (n - 1)::INT AS position, 'record' AS status,
 FROM pages, unnest(elements) WITH ORDINALITY AS numbered(doc, n)
 UNION ALL
 SELECT response_id, NULL,
-       CASE WHEN kind = 'ARRAY' THEN 'empty' WHEN kind IS NULL THEN 'malformed' ELSE 'not_array' END,
+       CASE WHEN kind = 'ARRAY' THEN 'empty' WHEN kind IS NULL THEN 'malformed'
+            ELSE 'not_array' END,
        NULL, NULL
 FROM pages WHERE len(elements) = 0"""
 
@@ -70,7 +71,9 @@ FROM checked GROUP BY batch_id"""
 
 PAYLOAD_DESTINATIONS = f"""
 WITH {CHECKED_PAYLOADS},
-listed AS (SELECT doc_id, list_sort(list(path || ':' || rule)) AS broken FROM violations GROUP BY ALL)
+listed AS (
+    SELECT doc_id, list_sort(list(path || ':' || rule)) AS broken FROM violations GROUP BY ALL
+)
 SELECT payload_id, fetched_at::DATE AS ingestion_date,
        if(valid, 'landed', 'quarantined') AS destination, {long_at("doc", "id")} AS issue_id,
        coalesce(broken, []) AS violations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from daybook.records import Kind, Record
 def violations_of(payloads: DataFrame, record: Record, rule: str) -> DataFrame:
     """One row `(payload_id, path, expected, found, value)` per place that breaks `rule`."""
     return (
-        validate_records(payloads, "payload", record)
+        validate_records(payloads, "payload", _enums_of(record) if rule == "enum" else record)
         .selectExpr("payload_id", "inline(violations)")
         .where(F.col("rule") == rule)
         .drop("rule")
@@ -81,6 +82,15 @@ def split_pages(pages: DataFrame, id_key: str) -> DataFrame:
     )
 
 
+def _enums_of(record: Record) -> Record:
+    """The part of a schema that can break the enum rule, so that the parser skips the rest."""
+    fields = [
+        replace(field, required=False, record=field.record and _enums_of(field.record))
+        for field in record.fields
+    ]
+    return Record.of(*(f for f in fields if f.allowed or (f.record and f.record.fields)))
+
+
 def _timestamp_paths(record: Record) -> Iterator[tuple[str, ...]]:
     for field in record.fields:
         if field.kind is Kind.TIMESTAMP:

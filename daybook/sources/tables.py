@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`, with their declared schemas."""
+"""The declared schemas of the input tables, each stored in a data folder as `<name>.parquet`."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ class VersionedTable:
         versions = self._versions()
         number = int(versions[-1].removeprefix(_PREFIX)) + 1 if versions else 1
         folder = self._root.make_child(f"{_PREFIX}{number:010d}")
-        rows.write.mode("append").parquet(folder.path)
+        folder.commit(rows)
         self._written.append(folder)
         while len(self._written) > 2:
             self._written.pop(0).remove()

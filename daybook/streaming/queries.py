@@ -28,7 +28,14 @@ def stream_pages_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda responses: fetches.land_pages(responses, ISSUE, landing, f"{root}/quarantine"),
     )
     return landing.read().select(
-        "response_id", "position", DAY, "id", "state", "comments", "reactions.thumbs_up", "updated_at"
+        "response_id",
+        "position",
+        DAY,
+        "id",
+        "state",
+        "comments",
+        "reactions.thumbs_up",
+        "updated_at",
     )
 
 

@@ -22,7 +22,7 @@ _ODD_VALUES = {
     "assignees": [*_NO_OBJECT, f'[null, 3, {", ".join(_ACCOUNTS)}, {{"id": 1.5}}, {{"id": 41}}]'],
     "labels": [
         *_NO_OBJECT,
-        json.dumps([7, {"id": "1", "name": "BUG", "default": "true"}, None, {"id": 1, "name": "x"}]),
+        '[7, {"id": "1", "name": "BUG", "default": "true"}, null, {"id": 1, "name": "x"}]',
         json.dumps([{"id": True, "name": "É"}, {"id": 2, "name": "é", "default": 1}, {"name": ""}]),
     ],
     "milestone": [
@@ -72,7 +72,7 @@ def _dirty_events(rows: list[dict], chance: random.Random) -> list[dict]:
         "user_id": [None],
         "event_type": [None, "View", ""],
         "value": [None, -1e308],
-        "props": [None, "", "[]", '{"k": "7"}', '{"k": 7.0}', '{"k": 7.5}', '{"K": 7}', '{"k": 7}}'],
+        "props": [None, "", "[]", '{"k":"7"}', '{"k":7.0}', '{"k":7.5}', '{"K":7}', '{"k":7}}'],
     }
     for row in rows:
         for column, values in odd.items():

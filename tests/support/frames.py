@@ -106,5 +106,5 @@ def responses(spark: SparkSession, *rows: dict) -> DataFrame:
 
 def failing_at(rows: DataFrame, issue_id: int) -> DataFrame:
     """The same rows, but a task raises on reaching `issue_id`, after writing the lesser ids."""
-    title = F.when(F.col("id") == issue_id, F.raise_error("made-up failure")).otherwise(F.col("title"))
+    title = F.expr(f"if(id = {issue_id}, raise_error('made-up failure'), title)")
     return rows.repartition(1).sortWithinPartitions(DAY, "id").withColumn("title", title)

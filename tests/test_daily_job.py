@@ -59,9 +59,12 @@ def test_a_stopped_job_is_simply_run_again(spark, layers, fetches, monkeypatch,
     layers.warehouse.replace_days(history(spark, snapshot(8, 1), snapshot(None, 2)))
     # Left from an earlier run. Day 2 has an empty batch, so this must not be loaded.
     layers.landing.replace_days(landed(spark, landed_row(9, 2)))
-    replace_days = Warehouse.replace_days
+
+    def stop_part_way(warehouse, rows, replace_days=Warehouse.replace_days):
+        replace_days(warehouse, failing_at(rows, 4))
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-        patch.setattr(Warehouse, "replace_days", lambda w, rows: replace_days(w, failing_at(rows, 4)))
+        patch.setattr(Warehouse, "replace_days", stop_part_way)
         ingest_days(*fetches, [day(1), day(2)], at(9), layers)
     assert as_tuples(layers.warehouse.read(), "id") == [(None,), (8,)]
 

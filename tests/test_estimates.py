@@ -57,7 +57,7 @@ def test_heavy_keys(spark, data_dir):
 
 def test_heavy_keys_among_more_values_than_the_sketch_holds(spark):
     value = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 = 1 THEN -2 ELSE id END")
-    found = as_tuples(heavy_values(spark.range(600_000), {"key": value}, min_share=0.0045))
+    found = as_tuples(heavy_values(spark.range(600_000), {"key": value.cast("string")}, 0.0045))
     assert [row[1] for row in found] == ["-1", "-2"]
     assert abs(found[0][2] - 200_000) <= 600 and abs(found[1][2] - 4_000) <= 600
 

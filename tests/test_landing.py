@@ -74,10 +74,9 @@ def test_one_bad_payload_rejects_its_batch_only(spark, caplog):
 def test_quarantine_keeps_bad_payloads_unchanged_and_once(spark, layers):
     bad = json.dumps(issue(2, labels=[None]), indent=1)
     rows = payloads(spark, {"payload": json.dumps(issue(1))}, {"payload": bad})
+    dated = rows.withColumn(DAY, F.lit(day(1)))
     for _ in range(2):
-        result = land_or_quarantine(
-            rows.withColumn(DAY, F.lit(day(1))), "payload", ISSUE, layers.landing, layers.quarantine_path
-        )
+        result = land_or_quarantine(dated, "payload", ISSUE, layers.landing, layers.quarantine_path)
     assert as_tuples(layers.landing.read(), "id") == [(1,)]
     assert as_tuples(result.quarantine.read(), "payload", "violations") == [
         (bad, ["labels[0]:required"])
@@ -99,7 +98,7 @@ def test_migration_unifies_types_that_differ_by_day(spark, layers, tmp_path):
 
     migrate_landing([str(tmp_path / "old")], layers.landing, ISSUE)
     expected = landed(spark, bare, rich | {name: json.dumps(v) for name, v in untyped.items()})
-    assert_same_rows(as_dicts(layers.landing.read()), as_dicts(expected), json_columns=list(untyped))
+    assert_same_rows(as_dicts(layers.landing.read()), as_dicts(expected), list(untyped))
 
 
 def test_migration_refuses_to_lose_a_value(layers, tmp_path):

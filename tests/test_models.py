@@ -100,7 +100,8 @@ def test_classifiers_with_one_class_or_none(spark):
     undecided = snapshot(2, pull_request={})
     chances = classifiers.merge_chances(history(spark, rejected, undecided), TRAINING_CUTOFF)
     assert as_tuples(chances) == [(1, "train", False, 0.0), (2, "unlabelled", None, 0.0)]
-    types = classifiers.suggest_types(history(spark, snapshot(3, type={"name": "Bug"})), TRAINING_CUTOFF)
+    only_later = history(spark, snapshot(3, type={"name": "Bug"}))
+    types = classifiers.suggest_types(only_later, TRAINING_CUTOFF)
     assert as_tuples(types) == [(3, "test", "Bug", None, None)]
 
 
@@ -122,7 +123,8 @@ def test_quick_closing_is_known_only_once_the_week_is_over(spark):
 
 
 def test_fewer_known_labels_than_suggestions(spark):
-    labelled = snapshot(1, labels=[{"name": "Bug"}, {"name": "bug"}, {"name": "ui"}], created_at=EARLIER)
+    labels = [{"name": "Bug"}, {"name": "bug"}, {"name": "ui"}]
+    labelled = snapshot(1, labels=labels, created_at=EARLIER)
     rows = history(spark, labelled, snapshot(2, repository_url=None, labels=[{"name": "new"}]))
     assert as_tuples(suggest_labels(rows, TRAINING_CUTOFF)) == [(2, 1, "bug"), (2, 2, "ui")]
 

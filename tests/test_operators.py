@@ -43,7 +43,8 @@ def test_latest_per_key_breaks_ties_the_same_in_any_order(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_null_safe_join(spark, how):
+def test_salted_lookup_join_equals_a_null_safe_join(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(30_000).selectExpr(
         "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 50 END AS key"
     )
@@ -76,9 +77,10 @@ def test_follow_links(spark, max_links_in_a_row):
         for step in range(1, max_steps + 1):
             expected += [(group, step, node)] if node else []
             node = links.get((group, node))
+    link_rows = [(*place, successor) for place, successor in links.items()]
     steps = follow_links(
         frame(spark, "group long, start string, max_steps int", starts),
-        frame(spark, "group long, node string, successor string", [(*k, v) for k, v in links.items()]),
+        frame(spark, "group long, node string, successor string", link_rows),
         max_links_in_a_row,
     )
     assert as_tuples(steps, "group", "step", "node") == expected

@@ -60,7 +60,8 @@ def test_top_issues_are_limited_before_both_shuffles(spark, sample_dir, plan_of)
 
 
 def test_the_null_check_is_pushed_into_the_scan(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters: .*IsNull\(title\)", plan_of(check_not_null(spark, sample_dir)))
+    plan = plan_of(check_not_null(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*IsNull\(title\)", plan)
 
 
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():

@@ -89,7 +89,7 @@ def test_merges_count_writes_and_survive_a_failure(spark, tmp_path):
 @pytest.fixture
 def aged(spark, layers):
     """Day 1 holds no current row. Day 2 holds two tied ones, one without an id and an old one."""
-    rows = [snapshot(1, 1), *(snapshot(i, 2) for i in (1, 2, 2, None)), snapshot(1, 4), snapshot(1, 6)]
+    rows = [*(snapshot(1, n) for n in (1, 2, 4, 6)), *(snapshot(i, 2) for i in (2, 2, None))]
     layers.warehouse.replace_days(history(spark, *rows))
     layers.publish()
     return layers

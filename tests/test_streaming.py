@@ -14,7 +14,17 @@ from daybook.stores.daily import landing_layer
 from daybook.streaming import duckdb_sql, fetches, issues, queries
 from daybook.streaming.runner import start
 from tests.support.compare import as_tuples, run_sql
-from tests.support.frames import at, day, history, payloads, response, responses, run, runs, snapshot
+from tests.support.frames import (
+    at,
+    day,
+    history,
+    payloads,
+    response,
+    responses,
+    run,
+    runs,
+    snapshot,
+)
 from tests.support.records import issue
 
 
@@ -51,7 +61,8 @@ def test_a_batch_of_pages_that_runs_twice_lands_once(spark, inboxes, tmp_path):
     job = fetches.land_pages(inboxes.stream(RESPONSES), ISSUE, landing, quarantine)
     inboxes.deliver(job, api_responses=responses(spark, response(ids=[1], response_id=7)))
     bad_body = json.dumps([issue(3), {}])
-    inboxes.deliver(job, api_responses=responses(spark, response(ids=[2, 2]), response(body=bad_body)))
+    mixed = responses(spark, response(ids=[2, 2]), response(body=bad_body))
+    inboxes.deliver(job, api_responses=mixed)
     inboxes.lose_commit(1)
     inboxes.deliver(job)
     assert as_tuples(landing.read(), DAY, "id", "position") == [
@@ -85,7 +96,8 @@ def test_a_version_in_another_spelling_is_not_passed_on_again(spark, inboxes, tm
     first = issue(12, updated_at="2026-03-01T00:00:00Z")
     again = first | {"id": "12", "updated_at": "2026-03-01T02:00:00.0+02:00"}
     older = issue(12, updated_at="2020-03-01T00:00:00Z")
-    inboxes.deliver(job, issue_payloads=payloads(spark, {"payload_id": 9, "payload": json.dumps(first)}))
+    earlier = {"payload_id": 9, "payload": json.dumps(first)}
+    inboxes.deliver(job, issue_payloads=payloads(spark, earlier))
     later = [{"payload": json.dumps(document)} for document in (again, older, {"id": 13})]
     inboxes.deliver(job, issue_payloads=payloads(spark, *later))
     assert as_tuples(spark.read.parquet(output), "issue_id", "payload_id") == [(12, 1), (12, 9)]

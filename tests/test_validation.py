@@ -13,6 +13,7 @@ from daybook.operators.forms import row_json, wire_json
 from daybook.operators.validation import validate_pages, validate_records, violation_labels
 from daybook.plans.validation import reports
 from daybook.records import EVENT, ISSUE, Field, Kind, Record
+from daybook.sources.tables import EVENTS
 from tests.support import plain_validation
 from tests.support.compare import as_tuples
 from tests.support.frames import at, frame, payloads
@@ -24,7 +25,8 @@ null | true | false | "true" | "false" | "True" | 0 | 1 | -0 | -0.0 | 12.0 | 100
 1E-2 | 1e19 | 9223372036854775807 | 9223372036854775808 | -9223372036854775808
 9007199254740993.0 | "12" | "-12" | "007" | "+12" | " 12" | "12\n" | "12.0" | "1e2" | "\u0661\u0662"
 "9223372036854775808" | "" | "-" | "x" | "open" | "OPEN" | " open" | "closed" | "[]" | "{}" | "null"
-"[wip] title [x]" | "caf\u00e9 \ud83d\ude00 \"q\" \\ \u0000" | [] | [null] | [1] | ["x"] | [{}] | [[]]
+"[wip] title [x]" | "café 😀 \"q\" \\ \u0000"
+[] | [null] | [1] | ["x"] | [{}] | [[]]
 {} | {"id": 1} | "2026-02-30T00:00:00Z" | "2024-02-29T23:59:59" | "2026-03-08T02:30:00Z"
 "2026-03-08T02:30:00.5-05:00" | "2026-01-01T00:00:00.000000+00:30" | "2026-01-01T00:00:00-00:30"
 "2026-01-01T00:00:00.1234567Z" | "2026-01-01T24:00:00Z" | "2026-01-01T00:00:60Z" | "2026-01-01"
@@ -152,7 +154,7 @@ def test_a_page_is_valid_only_if_all_its_records_are(spark):
 def test_table_rows_validate_through_their_json(spark):
     events = frame(
         spark,
-        "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string",
+        EVENTS.schema,
         [
             (1, at(8, 2, 30), 5, "view", 0.1 + 0.2, '{"k": "4", "other": 1}'),
             (2, at(8), 5, "click", float("inf"), '{"k": 4.0}'),
