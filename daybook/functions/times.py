@@ -42,10 +42,11 @@ def iso_text_sql(time: str) -> str:
 
 def normal_text_sql(valid_text: str) -> str:
     """Valid ISO-8601 text in the form of `iso_text_sql`. Most text has that form already."""
-    return (
-        f"if(length({valid_text}) > 20 OR NOT endswith({valid_text}, 'Z'),"
-        f" {iso_text_sql(utc_time_sql(valid_text))}, {valid_text})"
+    is_normal = (
+        f"endswith({valid_text}, 'Z') AND (length({valid_text}) = 20"
+        f" OR (length({valid_text}) = 27 AND NOT endswith({valid_text}, '.000000Z')))"
     )
+    return f"if(NOT ({is_normal}), {iso_text_sql(utc_time_sql(valid_text))}, {valid_text})"
 
 
 def time_literal(time: datetime) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.json_values import parse_sql
 from daybook.functions.sql_text import name_sql, struct_sql
-from daybook.functions.times import iso_text_sql, normal_text_sql, time_literal, utc_time_sql
+from daybook.functions.times import normal_text_sql, time_literal, utc_time_sql
 from daybook.records import DAY, LOADED_AT, Field, Kind, Record
 
 
@@ -42,24 +42,6 @@ def wire_json(landed_struct: str, record: Record) -> Column:
     return F.expr(json_text_sql(_wire_sql(name_sql(landed_struct), record)))
 
 
-def row_json(record: Record) -> Column:
-    """Wire JSON for a table row that has one column per field, nested values as wire JSON text.
-
-    Text that is not JSON is passed on as a string, which validation then reports as mistyped.
-    """
-
-    def convert(field: Field) -> str:
-        column = name_sql(field.name)
-        if field.kind is Kind.TIMESTAMP:
-            return iso_text_sql(column)
-        if field.kind in (Kind.OBJECT, Kind.ARRAY):
-            return f"coalesce({parse_sql(column)}, cast({column} AS variant))"
-        return column
-
-    fields = {field.wire_name: convert(field) for field in record.fields}
-    return F.expr(json_text_sql(struct_sql(fields)))
-
-
 def to_warehouse_form(landed: DataFrame, record: Record, loaded_at: datetime) -> DataFrame:
     """Type the top-level timestamps, encode nested values as JSON and stamp the load time.
 

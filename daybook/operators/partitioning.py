@@ -17,11 +17,11 @@ _MIN_HOT_SHARE = 0.002
 _MIN_ROWS_PER_PART = 1_000
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str | Column) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 
     JSON compresses so well that a small file can hold minutes of parsing. A large scan has enough
-    splits and is returned as it is, without a shuffle.
+    splits and is returned as it is, without a shuffle. `key` must differ from row to row.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

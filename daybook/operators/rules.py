@@ -1,4 +1,4 @@
-"""The validation rules of a record schema, generated as Spark SQL expressions.
+"""The validation rules of a record schema, generated as Spark SQL expressions over a variant.
 
 There are three rules, applied at every depth:
 
@@ -12,45 +12,39 @@ Nothing is reported inside a missing, null or wrongly typed value, and unknown k
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from daybook.functions.json_values import fits_sql, key_path, kind_sql
-from daybook.functions.sql_text import name_sql, string_sql, struct_sql
-from daybook.functions.times import utc_time_sql
+from daybook.functions.sql_text import string_sql, struct_sql
 from daybook.records import Kind, Record
 
 _FIELD_MAP_TYPE = "map<string, struct<kind: string, required: boolean, allowed: array<string>>>"
+_NO_TEXT = "cast(NULL AS string)"
 
-# What a typed JSON read leaves in a text field when the value was not a string.
-_NOT_SURELY_A_STRING = (
-    r'(?s)^(?:\{.*\}|\[.*\]|true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z'
-)
 
-
-def violations_sql(document: str, record: Record) -> str:
+def violations_sql(document: str, record: Record, sound_parts: str) -> str:
     """Every rule that a variant breaks, as `array<struct<path, rule, expected, found, value>>`.
 
     `found` is the value's JSON kind, `absent`, or `malformed` for a document that did not parse.
-    `value` is set for the `enum` rule only.
+    `value` is set for the `enum` rule only. The `sound_parts` of the record are not looked into.
     """
     not_an_object = _violation(
         "'$'", "'type'", "'object'", f"coalesce({kind_sql(document)}, 'malformed')"
     )
-    bad_element = _violation(
+    stray_element = _violation(
         "rtrim('.', _object.prefix)",
-        "if(is_variant_null(_object.element), 'required', 'type')",
+        "if(is_variant_null(_object.stray), 'required', 'type')",
         "'object'",
-        kind_sql("_object.element"),
+        kind_sql("_object.stray"),
     )
     in_each_object = (
         f"CASE WHEN _object.members IS NOT NULL THEN {_field_violations()}"
-        f" WHEN _object.element IS NOT NULL THEN array({bad_element}) ELSE array() END"
+        f" WHEN _object.stray IS NOT NULL THEN array({stray_element}) ELSE array() END"
     )
+    objects = _objects(document, record, sound_parts)
     return (
         f"if({fits_sql(document, Kind.OBJECT)},"
-        f" flatten(transform({_objects(document, record)}, _object -> {in_each_object})),"
-        f" array({not_an_object}))"
+        f" flatten(transform({objects}, _object -> {in_each_object})), array({not_an_object}))"
     )
 
 
@@ -69,100 +63,44 @@ def unknown_keys_sql(document: str, record: Record) -> str:
     )
 
 
-def plainly_valid_sql(wire_struct: str, record: Record) -> str:
-    """Whether a struct from a typed JSON read is certain to be a valid record.
-
-    A typed read refuses mistyped numbers, booleans and containers, so only nulls, timestamps,
-    enums and text are left to check. False or null means "unsure", not "invalid".
-    """
-    structs_by_record = defaultdict(list)
-    for nested, structs in _typed_places(wire_struct, record):
-        structs_by_record[nested].append(structs)
-    checks = [
-        f"forall(concat({', '.join(structs)}), _part -> _part IS NULL OR {_plain_fields(nested)})"
-        for nested, structs in structs_by_record.items()
-    ]
-    return f"({wire_struct} IS NOT NULL AND {' AND '.join(checks)})"
-
-
-def _typed_places(value: str, record: Record, many: bool = False) -> Iterator[tuple[Record, str]]:
-    """Each record nested in `value`, itself included, with an array of its occurrences."""
-    yield record, value if many else f"array({value})"
-    for field in record.fields:
-        if field.record is not None:
-            inner, is_list = f"{value}.{name_sql(field.wire_name)}", field.kind is Kind.ARRAY
-            if is_list:
-                inner = f"flatten(array_compact({inner}))" if many else f"nvl({inner}, array())"
-            yield from _typed_places(inner, field.record, many or is_list)
-
-
-def _plain_fields(record: Record) -> str:
-    """The checks of `plainly_valid_sql` on the direct fields of the struct `_part`."""
-    checks, texts, times = [], [], []
-    for field in record.fields:
-        value = f"_part.{name_sql(field.wire_name)}"
-        if field.required:
-            checks.append(f"{value} IS NOT NULL")
-        if field.untyped:
-            absent = "false" if field.required else f"{value} IS NULL OR is_variant_null({value})"
-            checks.append(f"({absent} OR {fits_sql(value, field.kind)})")
-        elif field.kind is Kind.ARRAY:
-            checks.append(f"exists({value}, _item -> _item IS NULL) IS NOT TRUE")
-        elif field.allowed:
-            choices = [f"{value} = {string_sql(choice)}" for choice in field.allowed]
-            checks.append(f"({value} IS NULL OR {' OR '.join(choices)})")
-        elif field.kind is Kind.TEXT:
-            texts.append(value)
-        elif field.kind is Kind.TIMESTAMP:
-            times.append(value)
-    for values, doubt in (
-        (texts, f"_text RLIKE {string_sql(_NOT_SURELY_A_STRING)}"),
-        (times, f"{utc_time_sql('_text')} IS NULL"),
-    ):
-        if values:
-            checks.append(
-                f"NOT exists(array({', '.join(values)}), _text -> _text IS NOT NULL AND {doubt})"
-            )
-    return " AND ".join(checks) or "true"
-
-
-def _objects(document: str, record: Record) -> str:
+def _objects(document: str, record: Record, skipped_parts: str | None = None) -> str:
     """Every place of a variant where the schema expects an object.
 
     Each entry has the place's path `prefix`, the expected `fields`, the `members` found (null if
-    there is no object) and, inside a list, the `element` itself. The rules are then written once
-    for all entries, which keeps the plan small however many fields the schema has.
+    there is no object) and, for a list element that is no object, that `stray` value. The rules are
+    then written once for all entries, which keeps the plan small however large the schema is.
     """
-    return f"concat({', '.join(_object_lists(document, (), record, "''", depth=0))})"
-
-
-def _object_lists(
-    root: str, keys: tuple[str, ...], record: Record, root_prefix: str, depth: int
-) -> list[str]:
-    path = "".join(f"{key}." for key in keys)
-    entry = {
-        "prefix": f"concat({root_prefix}, {string_sql(path)})",
-        "fields": _field_map(record),
-        "members": f"try_variant_get({root}, {key_path(*keys)}, 'map<string, variant>')",
-        "element": root if depth > 0 and not keys else "cast(NULL AS variant)",
-    }
-    lists = [f"array({struct_sql(entry)})"]
-    for field in record.fields:
-        if field.record is None:
-            continue
-        inner = (*keys, field.wire_name)
-        if field.kind is Kind.OBJECT:
-            lists += _object_lists(root, inner, field.record, root_prefix, depth)
-            continue
-        element, index = f"_element{depth}", f"_index{depth}"
-        prefix = f"concat({root_prefix}, {string_sql(path + field.wire_name)}, '[', {index}, '].')"
-        inside = ", ".join(_object_lists(element, (), field.record, prefix, depth + 1))
-        elements = f"try_variant_get({root}, {key_path(*inner)}, 'array<variant>')"
-        lists.append(
-            f"flatten(transform(coalesce({elements}, array()),"
-            f" ({element}, {index}) -> concat({inside})))"
-        )
-    return lists
+    parts = record.parts
+
+    def places(root: str, at: str, keys: Sequence[str], part: Record, depth: int) -> Iterator[str]:
+        """Arrays of entries for the object under `keys` of `root`, whose own prefix is `at`."""
+        path = "".join(f"{key}." for key in keys)
+        members = f"try_variant_get({root}, {key_path(*keys)}, 'map<string, variant>')"
+        is_skipped = f"{skipped_parts}[{parts.index(part)}]" if skipped_parts else "false"
+        is_stray = f"NOT {fits_sql(root, Kind.OBJECT)}" if depth > 0 and not keys else "false"
+        entry = {
+            "prefix": f"concat({at}, {string_sql(path)})",
+            "fields": _field_map(part),
+            "members": f"if({is_skipped}, NULL, {members})",
+            "stray": f"if({is_stray}, {root}, NULL)",
+        }
+        yield f"array({struct_sql(entry)})"
+        for field in part.fields:
+            inner = (*keys, field.wire_name)
+            if field.record is not None and field.kind is Kind.OBJECT:
+                yield from places(root, at, inner, field.record, depth)
+            elif field.record is not None:
+                element, index = f"_element{depth}", f"_index{depth}"
+                prefix = f"concat({at}, {string_sql(path + field.wire_name)}, '[', {index}, '].')"
+                inside = ", ".join(places(element, prefix, (), field.record, depth + 1))
+                elements = f"try_variant_get({root}, {key_path(*inner)}, 'array<variant>')"
+                yield (
+                    f"flatten(transform(coalesce({elements}, array()),"
+                    f" ({element}, {index}) -> concat({inside})))"
+                )
+
+    entries = places(document, string_sql(""), (), record, depth=0)
+    return f"concat({', '.join(entries)})"
 
 
 def _field_map(record: Record) -> str:
@@ -181,7 +119,7 @@ def _field_violations() -> str:
     """The violations among the members of `_object`."""
     fits = " ".join(f"WHEN '{kind}' THEN {fits_sql('_value', kind)}" for kind in Kind)
 
-    def broken(rule: str, value: str = "cast(NULL AS string)") -> str:
+    def broken(rule: str, value: str = _NO_TEXT) -> str:
         found = f"coalesce({kind_sql('_value')}, 'absent')"
         return _violation("concat(_object.prefix, _key)", f"'{rule}'", "_field.kind", found, value)
 
@@ -196,9 +134,7 @@ def _field_violations() -> str:
     return f"array_compact(map_values({verdicts}))"
 
 
-def _violation(
-    path: str, rule: str, expected: str, found: str, value: str = "cast(NULL AS string)"
-) -> str:
+def _violation(path: str, rule: str, expected: str, found: str, value: str = _NO_TEXT) -> str:
     return struct_sql(
         {"path": path, "rule": rule, "expected": expected, "found": found, "value": value}
     )

@@ -1,7 +1,8 @@
 """Validate JSON text against a record schema, without a shuffle and without Python per row.
 
 Nearly all records are clean, so each is first read straight into its typed struct. Only those that
-this cheap read cannot vouch for are parsed again as variants and checked rule by rule.
+this cheap read cannot vouch for are parsed again as variants, and only their doubtful parts are
+then checked rule by rule.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from pyspark.sql import types as T
 
 from daybook.functions.json_values import ANY_ARRAY, parse_sql
 from daybook.functions.sql_text import let_sql, name_sql, string_sql, struct_sql
-from daybook.operators.forms import landed_sql
-from daybook.operators.rules import plainly_valid_sql, violations_sql
-from daybook.records import Record
+from daybook.functions.times import iso_text_sql
+from daybook.operators.forms import json_text_sql, landed_sql, require_columns
+from daybook.operators.rules import violations_sql
+from daybook.operators.screening import sound_parts_sql
+from daybook.records import Kind, Record
 
 
 def validate_records(rows: DataFrame, column: str, record: Record) -> DataFrame:
@@ -24,19 +27,25 @@ def validate_records(rows: DataFrame, column: str, record: Record) -> DataFrame:
     null unless it is valid.
     """
     text = name_sql(column)
-    verdicts = _verdicts_sql(
-        f"array({parse_sql(text, record.wire_type)})", f"array({parse_sql(text)})", record
-    )
-    # A generator runs once per row, whereas a projection is copied into every later filter.
-    return (
-        rows.selectExpr("*", f"inline({verdicts}) AS (_wire, violations)")
-        .selectExpr(
-            "*",
-            "size(violations) = 0 AS valid",
-            f"if(size(violations) = 0, {landed_sql('_wire', record)}, NULL) AS record",
-        )
-        .drop("_wire")
-    )
+    return _with_verdict(rows, parse_sql(text, record.wire_type), parse_sql(text), record)
+
+
+def validate_columns(rows: DataFrame, record: Record) -> DataFrame:
+    """Like `validate_records`, for a table with one typed column per field.
+
+    Nested fields are columns of wire JSON text. Text that is not JSON is reported as mistyped.
+    """
+    require_columns(rows, record.names)
+    typed, untyped, all_read = {}, {}, ["true"]
+    for field in record.fields:
+        column, key = name_sql(field.name), field.wire_name
+        typed[key] = untyped[key] = iso_text_sql(column) if field.kind is Kind.TIMESTAMP else column
+        if field.kind in (Kind.OBJECT, Kind.ARRAY):
+            typed[key] = parse_sql(column, field.nested_type(wire=True))
+            untyped[key] = f"coalesce({parse_sql(column)}, cast({column} AS variant))"
+            all_read.append(f"({column} IS NULL OR _row.{name_sql(key)} IS NOT NULL)")
+    struct = let_sql("_row", struct_sql(typed), f"if({' AND '.join(all_read)}, _row, NULL)")
+    return _with_verdict(rows, struct, parse_sql(json_text_sql(struct_sql(untyped))), record)
 
 
 def validate_pages(pages: DataFrame, column: str, record: Record) -> DataFrame:
@@ -69,13 +78,27 @@ def violation_labels(column: str = "violations") -> Column:
     return F.sort_array(F.transform(column, lambda v: F.concat_ws(":", v["path"], v["rule"])))
 
 
+def _with_verdict(rows: DataFrame, typed: str, variant: str, record: Record) -> DataFrame:
+    verdicts = _verdicts_sql(f"array({typed})", f"array({variant})", record)
+    # A generator runs once per row, whereas a projection is copied into every later filter.
+    return (
+        rows.selectExpr("*", f"inline({verdicts}) AS (_wire, violations)")
+        .selectExpr(
+            "*",
+            "size(violations) = 0 AS valid",
+            f"if(size(violations) = 0, {landed_sql('_wire', record)}, NULL) AS record",
+        )
+        .drop("_wire")
+    )
+
+
 def _verdicts_sql(typed_items: str, variant_items: str, record: Record) -> str:
     """One `struct<wire, violations>` per item, given both readings of the same JSON array."""
     accepted = "named_struct('wire', {}, 'violations', array())"
     coerced = f"try_variant_get(_document, '$', {string_sql(record.wire_type.json())})"
     checked = let_sql(
         "_broken",
-        violations_sql("_document", record),
+        violations_sql("_document", record, sound_parts="_sound[_at]"),
         struct_sql(
             {
                 "wire": f"if(size(_broken) = 0, coalesce(_typed[_at], {coerced}), NULL)",
@@ -84,10 +107,10 @@ def _verdicts_sql(typed_items: str, variant_items: str, record: Record) -> str:
         ),
     )
     verdicts = (
-        "if(forall(_plain, _sure -> _sure),"
+        "if(forall(_sound, _parts -> array_min(_parts)),"
         f" transform(_typed, _struct -> {accepted.format('_struct')}),"
         f" transform({variant_items}, (_document, _at) ->"
-        f" if(_plain[_at], {accepted.format('_typed[_at]')}, {checked})))"
+        f" if(array_min(_sound[_at]), {accepted.format('_typed[_at]')}, {checked})))"
     )
-    plain = f"transform(_typed, _struct -> {plainly_valid_sql('_struct', record)})"
-    return let_sql("_typed", typed_items, let_sql("_plain", plain, verdicts))
+    sound = f"transform(_typed, _struct -> {sound_parts_sql('_struct', record)})"
+    return let_sql("_typed", typed_items, let_sql("_sound", sound, verdicts))

@@ -10,7 +10,7 @@ from daybook.functions.times import utc_time_sql
 from daybook.plans.snapshots import current_rows, daily_rows
 from daybook.records import DAY, Kind, Record
 
-_NUMBERS_PER_BLOCK = 100_000
+_NUMBERS_PER_BLOCK = 1_000
 
 
 def number_gaps(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from daybook.functions.json_columns import json_keys
 from daybook.functions.json_values import parse_sql
 from daybook.operators.forms import wire_json
-from daybook.operators.partitioning import spread
+from daybook.operators.partitioning import row_identity, spread
 from daybook.operators.validation import validate_records
 from daybook.plans.feeds import ISSUES
 from daybook.plans.ingest.land import gate_batches, land_days, land_or_quarantine
@@ -76,7 +76,8 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "landing")
     landing = landing_layer(spark, root, ISSUES.source, ISSUE, lineage="payload_id bigint")
     payloads = _payloads(spark, data_dir).withColumn(DAY, F.col("fetched_at").cast("date"))
-    result = land_or_quarantine(payloads, "payload", ISSUE, landing, f"{root}/quarantine")
+    checked = validate_records(payloads, "payload", ISSUE)
+    result = land_or_quarantine(checked, landing, f"{root}/quarantine")
     landed = landing.read().selectExpr(
         "payload_id",
         DAY,
@@ -96,7 +97,8 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed issues as wire JSON, with the verdict and some values of reading that JSON again."""
-    landed = spread(LANDED.read(spark, data_dir), "id")
+    scan = LANDED.read(spark, data_dir)
+    landed = spread(scan, row_identity(scan))
     wire = landed.select(DAY, F.struct(*ISSUE.names).alias("landed")).select(
         DAY, wire_json("landed", ISSUE).alias("json")
     )

@@ -114,6 +114,12 @@ class Record:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def parts(self) -> list[Record]:
+        """This record and the distinct records nested in it at any depth."""
+        nested = [part for field in self.fields if field.record for part in field.record.parts]
+        return list(dict.fromkeys([self, *nested]))
+
     @property
     def wire_type(self) -> T.StructType:
         return T.StructType(

@@ -68,11 +68,11 @@ def track_transitions(history: DataFrame, seen: BatchLog, changes: BatchLog) ->
 def count_transitions(observations: DataFrame) -> DataFrame:
     """Summarise each issue's distinct observations, with `open` before `closed` at equal times.
 
-    They are joined up hour by hour first, so that a very busy issue is not sorted in one task.
+    They are joined up day by day first, so that a very busy issue is not sorted in one task.
     """
     singles = observations.selectExpr(
         "issue_id",
-        "struct(cast(updated_at AS date), hour(updated_at)) AS hour",
+        "cast(updated_at AS date) AS day",
         "struct(updated_at, closed) AS first",
         "struct(updated_at, closed) AS last",
         "1L AS observations",
@@ -80,7 +80,7 @@ def count_transitions(observations: DataFrame) -> DataFrame:
         "0L AS reopenings",
         "cast(NULL AS timestamp_ntz) AS last_change_at",
     )
-    return _join_stretches(_join_stretches(singles, "issue_id", "hour"), "issue_id").selectExpr(
+    return _join_stretches(_join_stretches(singles, "issue_id", "day"), "issue_id").selectExpr(
         "issue_id",
         "observations",
         "closings",

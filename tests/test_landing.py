@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators.validation import validate_records
 from daybook.plans.ingest.land import gate_batches, land_days, land_or_quarantine
 from daybook.plans.ingest.migrate import migrate_landing
 from daybook.records import DAY, ISSUE
@@ -74,9 +75,9 @@ def test_one_bad_payload_rejects_its_batch_only(spark, caplog):
 def test_quarantine_keeps_bad_payloads_unchanged_and_once(spark, layers):
     bad = json.dumps(issue(2, labels=[None]), indent=1)
     rows = payloads(spark, {"payload": json.dumps(issue(1))}, {"payload": bad})
-    dated = rows.withColumn(DAY, F.lit(day(1)))
+    checked = validate_records(rows.withColumn(DAY, F.lit(day(1))), "payload", ISSUE)
     for _ in range(2):
-        result = land_or_quarantine(dated, "payload", ISSUE, layers.landing, layers.quarantine_path)
+        result = land_or_quarantine(checked, layers.landing, layers.quarantine_path)
     assert as_tuples(layers.landing.read(), "id") == [(1,)]
     assert as_tuples(result.quarantine.read(), "payload", "violations") == [
         (bad, ["labels[0]:required"])

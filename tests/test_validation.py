@@ -9,8 +9,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators.forms import row_json, wire_json
-from daybook.operators.validation import validate_pages, validate_records, violation_labels
+from daybook.operators.forms import wire_json
+from daybook.operators.validation import (
+    validate_columns,
+    validate_pages,
+    validate_records,
+    violation_labels,
+)
 from daybook.plans.validation import reports
 from daybook.records import EVENT, ISSUE, Field, Kind, Record
 from daybook.sources.tables import EVENTS
@@ -151,7 +156,7 @@ def test_a_page_is_valid_only_if_all_its_records_are(spark):
     ]
 
 
-def test_table_rows_validate_through_their_json(spark):
+def test_typed_columns_follow_the_same_rules(spark):
     events = frame(
         spark,
         EVENTS.schema,
@@ -162,7 +167,7 @@ def test_table_rows_validate_through_their_json(spark):
             (4, at(8), 5, "view", 1e-300, '{"k": 1.5}'),
         ],
     )
-    checked = validate_records(events.withColumn("json", row_json(EVENT)), "json", EVENT)
+    checked = validate_columns(events, EVENT)
     shown = checked.select("event_id", "record.ts", "record.value", violation_labels())
     assert as_tuples(shown) == [
         (1, "2026-03-08T02:30:00Z", 0.1 + 0.2, []),
