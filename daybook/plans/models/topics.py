@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +42,9 @@ def discover_topics(history: DataFrame, topics: int = 20, seed: int = 1) -> Data
         return issues.selectExpr("issue_id", "0 AS topic", "'' AS topic_words")
 
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(issues)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    rarity = Vectors.dense([math.log((total + 1) / row["count"]) for row in frequent])
+    scaling = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights")
+    weighted = scaling.transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     model = KMeans(k=topics, seed=seed, predictionCol="topic").fit(vectors)
 

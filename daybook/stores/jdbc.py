@@ -88,7 +88,7 @@ class Database:
 
     Attributes:
         properties: connection properties such as `user` and `password`.
-        connections: how many tasks may share the work on one table or day.
+        connections: how many tasks may read or write at the same time.
     """
 
     spark: SparkSession

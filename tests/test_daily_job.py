@@ -14,6 +14,8 @@ from daybook.plans.ingest.load import DayLoad, Outcome
 from daybook.plans.validation.queries import json_roundtrip
 from daybook.records import DAY, ISSUE
 from daybook.sources.protocol import DEFAULT_BASE_URL
+from daybook.stores.database import DatabaseTable
+from daybook.stores.jdbc import URL_SETTING, Database
 from daybook.stores.warehouse import Warehouse
 from tests.support import plain_validation
 from tests.support.compare import as_dicts, as_tuples, assert_same_rows, run_sql
@@ -94,6 +96,20 @@ def test_command_line(spark, fetches, tmp_path):
     assert main(["load", *place, "--days", "2026-03-03"]) == 1
 
 
+def test_command_line_from_named_repositories_into_a_database(spark, settings, tmp_path):
+    recording = str(tmp_path / "responses")
+    responses(spark, response(1, [1, 2])).write.parquet(recording)
+    common = ["--root", str(tmp_path), "--database", "by_name", "--days", "2026-03-08"]
+    source = ["--repositories", "acme/widgets", "--responses", recording]
+    assert main(["ingest", *common, *source, "--base-url", DEFAULT_BASE_URL]) == 0
+
+    database = Database.embedded(spark)
+    settings({URL_SETTING: database.url})
+    assert main(["load-database", *common]) == 0
+    stored = DatabaseTable(database, ISSUES.table, ISSUE, split_column="id").read()
+    assert as_tuples(stored, "id", DAY) == [(1, day(8)), (2, day(8))]
+
+
 def test_extracted_records_are_the_sent_ones_in_normal_form(spark, data_dir):
     expected = run_sql(duckdb_sql.EXTRACTED_RECORDS_AS_SENT, data_dir)
     for row in expected:

@@ -98,7 +98,9 @@ def aged(spark, layers):
 KEPT = [(day(2), None), (day(2), 2), (day(2), 2), (day(4), 1), (day(6), 1)]
 
 
-def test_retention_keeps_what_staging_shows(aged):
+@pytest.mark.parametrize("overwrite_mode", ["static", "dynamic"])
+def test_retention_keeps_what_staging_shows(aged, settings, overwrite_mode):
+    settings({"spark.sql.sources.partitionOverwriteMode": overwrite_mode})
     staged, recent = as_tuples(aged.staged()), aged.warehouse.read([day(4)]).inputFiles()
     for _ in range(2):
         expire_snapshots(aged.warehouse, ISSUES.model, keep_days=3)
