@@ -18,17 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.graph.chunks import EDGES_PER_CHUNK, apply_kernel, renumber
+from daybook.operators.graph.chunks import apply_kernel, renumber
 from daybook.operators.partitioning import lookup_join
 from daybook.scratch import materialize
 
+# A task holds the inflows of all iterations, so it takes fewer edges than other chunks do.
+_EDGES_PER_TASK = 500_000
+
 
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     iterations: int = 20,
     damping: float = 0.85,
-    chunk_size: int = EDGES_PER_CHUNK,
+    chunk_size: int = _EDGES_PER_TASK,
 ) -> DataFrame:
     """`(node, in_links, out_links, score)` after exactly `iterations`. The scores add up to 1.
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.sql_text import string_sql, table_sql
+from daybook.functions.sql_text import table_sql
 from daybook.operators.checks import AcceptedValues, Check, NotNull, Unique, run_checks
 from daybook.operators.latest import Greatest
 from daybook.operators.staging import Copy, IsPresent, JsonKey, StagingModel
 from daybook.plans.snapshots import LATEST_LOAD
 from daybook.records import DAY, EVENT, ISSUE, LOADED_AT, STATES, Record
-from daybook.scratch import scratch_folder
+from daybook.scratch import scratch_database, scratch_folder
 from daybook.stores.daily import DailyFolder, landing_layer
 from daybook.stores.warehouse import Warehouse
 
@@ -72,10 +71,7 @@ class Layers:
     @classmethod
     def temporary(cls, spark: SparkSession, feed: Feed, history: DataFrame | None = None) -> Layers:
         """New layers that last until the application ends, with a copy of `history` if given."""
-        root = scratch_folder(spark, "layers")
-        database = f"daybook_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE DATABASE {database} LOCATION {string_sql(f'{root}/warehouse')}")
-        layers = cls.under(spark, feed, root, database)
+        layers = cls.under(spark, feed, scratch_folder(spark, "layers"), scratch_database(spark))
         if history is not None:
             layers.warehouse.replace_days(history)
         return layers

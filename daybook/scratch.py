@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.folders import Folder
+from daybook.functions.sql_text import string_sql
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,6 +22,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """Make a new catalog database for tables in scratch folders.
+
+    A persistent catalog forgets it at exit, provided that the session is still running then.
+    """
+    name = f"daybook_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {string_sql(scratch_folder(spark, 'catalog'))}")
+
+    def drop() -> None:
+        if SparkSession.getActiveSession() is not None:
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(drop)
+    return name
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a Parquet scan.
 
