@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,44 +27,49 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser(datetime.now(UTC)).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
-    spark = build_session()
-    loads = args.run(args, Layers.under(spark, ISSUES, args.root, args.database))
-    return int(any(load.outcome is Outcome.ROLLED_BACK for load in loads))
+    return args.run(build_session(), args)
 
 
-def _ingest(args: argparse.Namespace, layers: Layers) -> list[DayLoad]:
-    spark = layers.warehouse.spark
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     runs = _runs(spark, args)
-    if args.responses:
-        responses = spark.read.schema(RESPONSES.schema).parquet(args.responses)
-    else:
-        service = RestService(
-            args.base_url, connections=args.connections, requests_per_hour=args.requests_per_hour
-        )
-        responses = record_responses(runs_of_days(runs, args.days), service)
-    return ingest_days(runs, responses, args.days, args.loaded_at, layers, args.base_url).loads
+    responses = _responses(spark, runs, args)
+    layers = _layers(spark, args)
+    report = ingest_days(runs, responses, args.days, args.loaded_at, layers, args.base_url)
+    return _status(report.loads)
 
 
-def _load(args: argparse.Namespace, layers: Layers) -> list[DayLoad]:
-    return load_and_stage(args.days, args.loaded_at, layers).loads
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _status(load_and_stage(args.days, args.loaded_at, _layers(spark, args)).loads)
 
 
-def _load_database(args: argparse.Namespace, layers: Layers) -> list[DayLoad]:
-    spark = layers.warehouse.spark
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> int:
     database = Database(spark, spark.conf.get(URL_SETTING))
     table = DatabaseTable(database, ISSUES.table, ISSUES.record, split_column=ISSUES.model.key)
-    landed = layers.landing.read(args.days)
-    return load_days(landed, args.days, table, ISSUES.record, args.loaded_at)
+    landed = _layers(spark, args).landing.read(args.days)
+    return _status(load_days(landed, args.days, table, ISSUES.record, args.loaded_at))
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> int:
+    expire_snapshots(_layers(spark, args).warehouse, ISSUES.model, args.keep_days)
+    return 0
 
 
-def _expire(args: argparse.Namespace, layers: Layers) -> list[DayLoad]:
-    expire_snapshots(layers.warehouse, ISSUES.model, args.keep_days)
-    return []
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
+    migrate_landing(args.old_paths, _layers(spark, args).landing, ISSUES.record)
+    return 0
 
 
-def _migrate(args: argparse.Namespace, layers: Layers) -> list[DayLoad]:
-    migrate_landing(args.old_paths, layers.landing, ISSUES.record)
-    return []
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> int:
+    args.query(spark, args.data_dir).write.parquet(args.output)
+    return 0
+
+
+def _status(loads: Sequence[DayLoad]) -> int:
+    return int(any(load.outcome is Outcome.ROLLED_BACK for load in loads))
+
+
+def _layers(spark: SparkSession, args: argparse.Namespace) -> Layers:
+    return Layers.under(spark, ISSUES, args.root, args.database)
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,6 +84,19 @@ def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(rows, RUNS.schema)
 
 
+def _responses(spark: SparkSession, runs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """The given recording, or else a new one from the live service."""
+    if args.responses:
+        return spark.read.schema(RESPONSES.schema).parquet(args.responses)
+    service = RestService(
+        args.base_url, connections=args.connections, requests_per_hour=args.requests_per_hour
+    )
+    responses = record_responses(runs_of_days(runs, args.days), service)
+    if args.keep_responses:
+        responses.write.parquet(args.keep_responses)
+    return responses
+
+
 def _repository(text: str) -> tuple[str, str]:
     owner, _, repo = text.partition("/")
     if not owner or not repo:
@@ -85,6 +104,15 @@ def _repository(text: str) -> tuple[str, str]:
     return owner, repo
 
 
+def _query(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    area, _, name = text.partition(".")
+    package = "daybook.streaming" if area == "streaming" else f"daybook.plans.{area}"
+    try:
+        return getattr(importlib.import_module(f"{package}.queries"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {text!r}: {error}") from error
+
+
 def _parser(now: datetime) -> argparse.ArgumentParser:
     place = argparse.ArgumentParser(add_help=False)
     place.add_argument("--root", required=True, help="folder that holds all layers")
@@ -101,8 +129,10 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     wanted = ingest.add_mutually_exclusive_group(required=True)
     wanted.add_argument("--runs", help="Parquet table of fetch requests")
     wanted.add_argument("--repositories", nargs="+", type=_repository, metavar="OWNER/REPO")
+    recording = ingest.add_mutually_exclusive_group()
+    recording.add_argument("--responses", help="recording to read in place of the service")
+    recording.add_argument("--keep-responses", help="new folder for this fetch's recording")
     ingest.add_argument("--base-url", required=True, help="root URL of the REST service")
-    ingest.add_argument("--responses", help="recorded responses to read in place of the service")
     ingest.add_argument("--connections", type=int, default=RestService.connections)
     ingest.add_argument("--requests-per-hour", type=float, default=RestService.requests_per_hour)
     ingest.set_defaults(run=_ingest)
@@ -121,4 +151,10 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     migrate = commands.add_parser("migrate", parents=[place], help="take over old landing folders")
     migrate.add_argument("old_paths", nargs="+", metavar="OLD_PATH")
     migrate.set_defaults(run=_migrate)
+
+    query = commands.add_parser("query", help="store the result of a ready-made query")
+    query.add_argument("query", type=_query, help="area and name, such as marts.weekly_flow")
+    query.add_argument("--data-dir", required=True, help="folder that holds the input tables")
+    query.add_argument("--output", required=True, help="new folder for the result, as Parquet")
+    query.set_defaults(run=_run_query)
     return parser

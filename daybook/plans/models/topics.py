@@ -1,4 +1,4 @@
-"""Find recurring themes by clustering the issues' TF-IDF vectors."""
+"""Find recurring themes by clustering the issues' TF-IDF vectors by their angle."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.plans.models import features
+from daybook.plans.models.features import words
 from daybook.plans.snapshots import current_rows
 from daybook.scratch import materialize
 
@@ -19,40 +19,47 @@ _VOCABULARY_SIZE = 50_000
 # Words in fewer issues cannot recur, and words in a greater share of them say nothing.
 _MIN_ISSUES, _MAX_SHARE = 2, 0.2
 _WORDS_PER_TOPIC = 8
+# Every issue gets a trace of the empty word, so that one without known words still has an angle.
+_EMPTY_WORD_WEIGHT = 0.01
 
 
 def discover_topics(history: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
     """Each current issue's `topic`, and that topic's most telling `topic_words`."""
-    issues = materialize(
-        current_rows(history, "title", "body").select(
-            F.col("id").alias("issue_id"), features.words().alias("words")
-        )
-    )
-    total = issues.count()
-    frequent = (
-        issues.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(_MIN_ISSUES, max(_MIN_ISSUES, _MAX_SHARE * total)))
-        .orderBy(F.desc("count"), "word")
-        .take(_VOCABULARY_SIZE)
-    )
-    vocabulary = [row.word for row in frequent]
-    if not vocabulary:
+    current = current_rows(history, "title", "body")
+    issues = materialize(current.select(F.col("id").alias("issue_id"), words().alias("words")))
+    weights = _word_weights(issues) | {"": _EMPTY_WORD_WEIGHT}
+    vocabulary = list(weights)
+    if vocabulary == [""]:
         return issues.selectExpr("issue_id", "0 AS topic", "'' AS topic_words")
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(issues)
-    rarity = Vectors.dense([math.log((total + 1) / row["count"]) for row in frequent])
-    scaling = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights")
-    weighted = scaling.transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=topics, seed=seed, predictionCol="topic").fit(vectors)
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+    scaling = ElementwiseProduct(
+        scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features"
+    )
+    padded = issues.withColumn("words", F.array_append("words", ""))
+    vectors = scaling.transform(counting.transform(padded))
+    clustering = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
+    model = clustering.fit(vectors)
 
     def name(centre: np.ndarray) -> str:
-        strongest = np.argsort(-centre)[:_WORDS_PER_TOPIC]
+        strongest = np.argsort(-centre[:-1])[:_WORDS_PER_TOPIC]
         return " ".join(vocabulary[slot] for slot in strongest if centre[slot] > 0)
 
     names = [name(centre) for centre in model.clusterCenters()]
     return model.transform(vectors).select(
         "issue_id", "topic", F.get(F.lit(names), "topic").alias("topic_words")
     )
+
+
+def _word_weights(issues: DataFrame) -> dict[str, float]:
+    """The inverse document frequency of the commonest words that can tell themes apart."""
+    total = issues.count()
+    frequent = (
+        issues.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(_MIN_ISSUES, max(_MIN_ISSUES, _MAX_SHARE * total)))
+        .orderBy(F.desc("count"), "word")
+        .take(_VOCABULARY_SIZE)
+    )
+    return {word: math.log((total + 1) / count) for word, count in frequent}

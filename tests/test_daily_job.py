@@ -110,6 +110,15 @@ def test_command_line_from_named_repositories_into_a_database(spark, settings, t
     assert as_tuples(stored, "id", DAY) == [(1, day(8)), (2, day(8))]
 
 
+def test_command_line_stores_a_query(spark, tmp_path):
+    history(spark, snapshot(1), snapshot(1)).write.parquet(str(tmp_path / "issue_history.parquet"))
+    places = ["--data-dir", str(tmp_path), "--output", str(tmp_path / "result")]
+    assert main(["query", "quality.check_unique", *places]) == 0
+    assert as_tuples(spark.read.parquet(places[-1]), "id", "row_count") == [(1, 2)]
+    with pytest.raises(SystemExit):
+        main(["query", "quality.unheard_of", *places])
+
+
 def test_extracted_records_are_the_sent_ones_in_normal_form(spark, data_dir):
     expected = run_sql(duckdb_sql.EXTRACTED_RECORDS_AS_SENT, data_dir)
     for row in expected:
