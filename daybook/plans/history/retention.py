@@ -11,13 +11,14 @@ from daybook.operators.latest import latest_per_key
 from daybook.operators.partitioning import lookup_join, row_identity
 from daybook.operators.staging import StagingModel
 from daybook.records import DAY
-from daybook.scratch import materialize
+from daybook.scratch import materialize, scratch_scope
 from daybook.stores.daily import days_of
 from daybook.stores.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def expire_snapshots(warehouse: Warehouse, model: StagingModel, keep_days: int) -> None:
     """Keep the last `keep_days` calendar days whole, and of older days only the current rows.
 

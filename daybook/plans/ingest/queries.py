@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,34 +194,34 @@ def load_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Each day of the database table after loading every landed day in its own transaction."""
-    table = _history_in_database(spark, data_dir, database)
     landed = LANDED.read(spark, data_dir)
-    loads = [load_day(landed, day, table, ISSUE, LOAD_TIME) for day in days_of(landed)]
-    outcomes = spark.createDataFrame(
-        [(load.day, load.outcome.value) for load in loads], f"{DAY} date, outcome string"
-    )
-    return (
-        table.read()
-        .withColumn("stored", F.lit(True))
-        .unionByName(outcomes, allowMissingColumns=True)
-        .groupBy(DAY)
-        .agg(
-            F.coalesce(F.max("outcome"), F.lit(Outcome.UNTOUCHED.value)).alias("outcome"),
-            F.count("stored").alias("row_count"),
-            F.count_distinct("id").alias("issues"),
-            F.count("pull_request").alias("pull_requests"),
-            F.max("updated_at").alias("last_updated_at"),
-            F.max(LOADED_AT).alias("loaded_at"),
+    with _database_table(spark, database).temporary_copy(HISTORY.read(spark, data_dir)) as table:
+        loads = [load_day(landed, day, table, ISSUE, LOAD_TIME) for day in days_of(landed)]
+        outcomes = spark.createDataFrame(
+            [(load.day, load.outcome.value) for load in loads], f"{DAY} date, outcome string"
+        )
+        return materialize(
+            table.read()
+            .withColumn("stored", F.lit(True))
+            .unionByName(outcomes, allowMissingColumns=True)
+            .groupBy(DAY)
+            .agg(
+                F.coalesce(F.max("outcome"), F.lit(Outcome.UNTOUCHED.value)).alias("outcome"),
+                F.count("stored").alias("row_count"),
+                F.count_distinct("id").alias("issues"),
+                F.count("pull_request").alias("pull_requests"),
+                F.max("updated_at").alias("last_updated_at"),
+                F.max(LOADED_AT).alias("loaded_at"),
+            )
         )
-    )
 
 
 def database_staging(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """The current state of every issue, staged from what a database table gives back."""
-    table = _history_in_database(spark, data_dir, database)
-    return ISSUES.model.only(*ISSUE_SUMMARY, "issue_body").stage(table.read())
+    with _database_table(spark, database).temporary_copy(HISTORY.read(spark, data_dir)) as table:
+        return materialize(ISSUES.model.only(*ISSUE_SUMMARY, "issue_body").stage(table.read()))
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,11 +240,6 @@ def events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.staged()
 
 
-def _history_in_database(
-    spark: SparkSession, data_dir: str, database: Database | None
-) -> DatabaseTable:
-    """A copy of the history under a new name, so that no existing table is touched."""
-    name = f"{ISSUES.table}_{uuid.uuid4().hex}"
-    table = DatabaseTable(database or Database.from_session(spark), name, ISSUE, split_column="id")
-    table.create_from(HISTORY.read(spark, data_dir))
-    return table
+def _database_table(spark: SparkSession, database: Database | None) -> DatabaseTable:
+    database = database or Database.from_session(spark)
+    return DatabaseTable(database, ISSUES.table, ISSUE, split_column=ISSUES.model.key)

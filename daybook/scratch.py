@@ -5,23 +5,48 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.folders import Folder
+from daybook.folders import Folder, OwnFolder
 from daybook.functions.sql_text import string_sql
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the cluster's checkpoint folder. It lasts until the application ends."""
+    """Make a new folder in the cluster's checkpoint folder.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     shared = Folder(spark, _shared_folder(spark))
     folder = shared.make_child(f"daybook-{purpose}-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside, for a job whose results are all stored elsewhere."""
+    folders: list[OwnFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_database(spark: SparkSession) -> str:
     """Make a new catalog database for tables in scratch folders.
 

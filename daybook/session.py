@@ -7,6 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A job is made of many small queries, and these two cut the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -16,10 +23,10 @@ def build_session(
     The library itself works in any session: no job depends on the session's time zone or on its
     partition overwrite mode.
     """
-    builder = SparkSession.builder.appName("daybook").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("daybook")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

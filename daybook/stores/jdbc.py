@@ -31,7 +31,6 @@ class Dialect:
     connector_class: str
     text_type: str
     json_type: str
-    rename_table: str
     properties: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -40,13 +39,11 @@ _DIALECTS = {
         connector_class="org.apache.derby.iapi.jdbc.AutoloadedDriver",
         text_type="CLOB",
         json_type="CLOB",
-        rename_table="RENAME TABLE {old} TO {new}",
     ),
     "postgresql": Dialect(
         connector_class="org.postgresql.Driver",
         text_type="TEXT",
         json_type="JSONB",
-        rename_table="ALTER TABLE {old} RENAME TO {new}",
         # Lets the server take a string parameter for a JSONB column.
         properties={"stringtype": "unspecified", "reWriteBatchedInserts": "true"},
     ),

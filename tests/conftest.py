@@ -25,6 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Lets streams and later tests reuse the code that earlier ones compiled.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -78,7 +78,7 @@ def test_columns_are_matched_by_name(spark, target):
 
 
 def test_a_refused_insert_rolls_back_the_delete(spark, table):
-    table.create_from(history(spark, snapshot(1)))
+    table.replace_days(history(spark, snapshot(1)))
     with table.database.transaction() as transaction:
         transaction.run('ALTER TABLE "issue_history" ADD CHECK ("id" < 100)')
     with pytest.raises(Py4JJavaError, match="check constraint"):
@@ -103,12 +103,21 @@ def test_parallel_readers_get_every_row_once_and_exactly(spark, table):
     bodies = ["", None, "trailing  ", "\x00\t\r\n'\"", "é😀" * 40_000]
     ids = [None, -(2**63), -7, 0, *range(1, 17)]
     rows = history(spark, *(snapshot(i, 1 + n % 2, body=bodies[n % 5]) for n, i in enumerate(ids)))
-    table.create_from(rows)
+    table.replace_days(rows)
     stored = table.read(min_rows_per_reader=3)
     assert stored.rdd.getNumPartitions() == 8
     assert as_tuples(stored) == as_tuples(rows)
 
 
+def test_a_temporary_copy_leaves_the_database_as_it_was(spark, table):
+    table.replace_days(history(spark, snapshot(1)))
+    with table.temporary_copy(history(spark, snapshot(2))) as copy:
+        assert as_tuples(copy.read(), "id") == [(2,)]
+    assert as_tuples(table.read(), "id") == [(1,)]
+    with table.database.transaction() as transaction:
+        assert not transaction.has_table(copy.name)
+
+
 def test_a_slice_load_keeps_the_other_repositories(spark, layers):
     old = [snapshot(n, repository_url=url) for n, url in enumerate(["a", "a", "b", "c", None])]
     layers.warehouse.replace_days(history(spark, *old, snapshot(9, 2, repository_url="a")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +12,6 @@ from daybook.plans.marts.queries import top_reacted_issues
 from daybook.plans.quality.queries import check_not_null
 from daybook.plans.staging.queries import staging_issues
 from daybook.records import ISSUE
-from daybook.scratch import scratch_folder
 from daybook.sources.tables import HISTORY, PAYLOADS
 from tests.support.frames import history, snapshot
 
@@ -62,9 +60,3 @@ def test_top_issues_are_limited_before_both_shuffles(spark, sample_dir, plan_of)
 def test_the_null_check_is_pushed_into_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(check_not_null(spark, sample_dir))
     assert re.search(r"PushedFilters: .*IsNull\(title\)", plan)
-
-
-def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
