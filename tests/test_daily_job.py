@@ -7,13 +7,14 @@ import json
 import pytest
 
 from daybook.cli import main
-from daybook.plans.feeds import ISSUES, Layers
+from daybook.plans.feeds import ISSUES, PRODUCT_EVENTS, Layers
 from daybook.plans.ingest import duckdb_sql, queries
-from daybook.plans.ingest.daily import check_reports, ingest_days
+from daybook.plans.ingest.daily import check_reports, ingest_days, ingest_rows
 from daybook.plans.ingest.load import DayLoad, Outcome
 from daybook.plans.validation.queries import json_roundtrip
 from daybook.records import DAY, ISSUE
 from daybook.sources.protocol import DEFAULT_BASE_URL
+from daybook.sources.tables import EVENTS
 from daybook.stores.database import DatabaseTable
 from daybook.stores.jdbc import URL_SETTING, Database
 from daybook.stores.warehouse import Warehouse
@@ -23,6 +24,7 @@ from tests.support.frames import (
     at,
     day,
     failing_at,
+    frame,
     history,
     landed,
     landed_row,
@@ -80,6 +82,19 @@ def test_a_stopped_job_is_simply_run_again(spark, layers, fetches, monkeypatch,
     assert as_tuples(failed, "layer", "column_name") == [("raw", "id"), ("staging", "issue_id")]
 
 
+def test_events_without_a_time_stay_in_quarantine_after_the_next_day(spark, tmp_path):
+    layers = Layers.under(spark, PRODUCT_EVENTS, str(tmp_path), "events")
+    for number, times in ((1, [at(1), None]), (2, [at(2)])):
+        rows = [(number, time, 5, "unheard of", None, '{"k": 1}') for time in times]
+        ingest_rows(frame(spark, EVENTS.schema, rows), "ts", at(number + 1), layers)
+    assert as_tuples(spark.read.parquet(layers.quarantine_path), DAY, "violations") == [
+        (day(1), ["event_type:enum"]),
+        (day(1), ["event_type:enum", "ts:required"]),
+        (day(2), ["event_type:enum"]),
+    ]
+    assert layers.staged().count() == 0
+
+
 def test_command_line(spark, fetches, tmp_path):
     for name, rows in zip(("runs", "responses"), fetches):
         rows.write.parquet(str(tmp_path / name))
