@@ -6,6 +6,7 @@ carry only statements.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from daybook.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.daybook.jdbc.url"
 
 # A database that does not outlive the process need not wait for the disk on each commit.
@@ -106,6 +109,8 @@ class Database:
             raise RuntimeError(
                 f"executors in other processes cannot reach an embedded database; set {URL_SETTING}"
             )
+        if not spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset():
+            log.warning("Derby confuses the hour that this JVM's zone repeats; run the JVM in UTC")
         folder = urlparse(scratch_folder(spark, "database")).path
         database = cls(spark, f"jdbc:derby:{folder}/data;create=true")
         system = spark._jvm.System.getProperties()
