@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +112,26 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
 def run_positions(*keys: np.ndarray) -> np.ndarray:
     """The position of each row within its run of equal `keys`."""
     return positions_within(np.diff(run_starts(*keys), append=len(keys[0])))
+
+
+def pack_by_bucket(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket, with its share of each column as bytes.
+
+    A shuffle of such rows costs far less than one of a row for each small record.
+    """
+    order = np.argsort(buckets, kind="stable")
+    starts = run_starts(buckets[order])
+    offsets = np.append(starts, len(order))
+    packed = {name: binary_array(values[order], offsets) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
+
+
+def packed_schema(fields: Iterable[str]) -> str:
+    return ", ".join(["bucket bigint", *(f"{name} binary" for name in fields)])
+
+
+def unpack(rows: pa.RecordBatch | pa.Table, fields: Mapping[str, type]) -> dict[str, np.ndarray]:
+    return {
+        name: np.frombuffer(b"".join(rows[name].to_pylist()), dtype)
+        for name, dtype in fields.items()
+    }

@@ -84,3 +84,21 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(levels, array, double)
 
     return let(values, scan)
+
+
+def merged_spans(spans: Column) -> Column:
+    """Join those of the `(start, end)` spans, sorted by start, that overlap or touch."""
+
+    def merge(each: Column, reached: Column) -> Column:
+        def gap_before(i: Column) -> Column:
+            return F.coalesce(F.get(each, i)["start"] > F.get(reached, i - 1), F.lit(True))
+
+        return F.zip_with(
+            F.filter(each["start"], lambda _, i: gap_before(i)),
+            F.filter(reached, lambda _, i: gap_before(i + 1)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    return let(
+        spans, lambda each: let(running(each["end"], F.greatest), lambda ends: merge(each, ends))
+    )

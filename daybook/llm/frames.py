@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.scratch import scratch_folder, scratch_scope
+
 BROADCAST_BYTES = 32 << 20
 # What a row of a few numbers takes in a broadcast hash table.
 _ROW_BYTES = 64
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps run when it is called, and leave only its result on disk.
+
+    Each step stores its rows, so its shuffle files go as soon as it ends. The stored steps go once
+    the result is written.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        spark = rows.sparkSession
+        path, before = scratch_folder(spark, "rows"), spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            with scratch_scope():
+                result = operator(rows, *args, **options)
+                result.write.mode("append").parquet(path)
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
 
 
 def document_key() -> Column:

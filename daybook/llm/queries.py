@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import toxicity
+from daybook.llm.capture_index import merge_capture_index
 from daybook.llm.decontamination import mark_contamination
 from daybook.llm.expressions import word_count
+from daybook.llm.jaccard import near_duplicate_groups
 from daybook.llm.licenses import find_licenses
+from daybook.llm.neighbour_graph import build_graph
+from daybook.llm.neighbour_search import search_graph
 from daybook.llm.piece_model import PieceModel
 from daybook.llm.pieces import encode_and_verify
 from daybook.llm.quality import score_quality, train_quality_model
+from daybook.llm.repeats import remove_repeats
 from daybook.llm.secrets import FORMATS, find_secrets
-from daybook.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from daybook.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from daybook.llm.warc import archive_files, read_archives, write_archives
+from daybook.scratch import scratch_folder
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +72,33 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write every page to WARC archives, read them back, and return their merged index.
+
+    Without `archive_dir` the archives go to a scratch folder that lasts as long as the application.
+    """
+    archive_dir = archive_dir or scratch_folder(spark, "archives")
+    write_archives(PAGES.read(spark, data_dir), archive_dir)
+    captures = read_archives(archive_files(spark, archive_dir), payloads=False)
+    return merge_capture_index(captures).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "shard",
+        "position",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    embeddings = EMBEDDINGS.read(spark, data_dir)
+    queries = embeddings.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return search_graph(queries, build_graph(embeddings), k=20)
+
+
 def toxicity_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     """The lexicon learned from three quarters of the labels."""
     labels = _labels(spark, data_dir, "toxic", _toxicity_held_out())
@@ -93,6 +127,23 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that also occur earlier."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, at five words and a similarity of 0.75."""
+    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir))
+
+
 def _listed(texts: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(texts)), ",")
 

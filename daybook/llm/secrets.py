@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.expressions import let, running
+from daybook.llm.expressions import let, merged_spans, running
 from daybook.llm.frames import with_text
 
 
@@ -96,7 +96,7 @@ def redact_secrets(
     def redacted(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, F.array_join(_outside(F.col("text"), spans), placeholder))
 
-    return with_text(docs, let(secret_spans(F.col("text"), rules), redacted))
+    return with_text(docs, let(merged_spans(secret_spans(F.col("text"), rules)), redacted))
 
 
 def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
@@ -201,15 +201,13 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _outside(text: Column, spans: Column) -> Column:
-    """The pieces of `text` before, between and after `spans`, which are sorted by their start."""
-    reached = F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
-    stops = F.concat(spans["start"], F.array(F.length(text)))
-    gaps = F.zip_with(reached, stops, lambda a, b: F.struct(a.alias("at"), (b - a).alias("length")))
-    gaps = F.filter(gaps, lambda gap, i: (gap["length"] > 0) | (i == 0) | (i == F.size(spans)))
+    """The pieces of `text` before, between and after the sorted, separate `spans`."""
+    starts = F.array_prepend(spans["end"], 0)
+    ends = F.array_append(spans["start"], F.length(text))
     # Slicing characters is linear, whereas `substring` walks the text anew for every piece.
     return let(
         F.split(text, ""),
-        lambda chars: F.transform(
-            gaps, lambda gap: F.array_join(F.slice(chars, gap["at"] + 1, gap["length"]), "")
+        lambda chars: F.zip_with(
+            starts, ends, lambda start, end: F.array_join(F.slice(chars, start + 1, end - start), "")
         ),
     )

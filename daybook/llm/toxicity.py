@@ -51,8 +51,8 @@ _HOMOGLYPHS = {
     **str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορτυχ", "ABEZHIKMNOPTYXaikvoptux"),
 }
 # The soft hyphen and the characters without width.
-_INVISIBLE = "­​‌‍⁠﻿"
-_DISGUISES = _HOMOGLYPHS | dict.fromkeys(map(ord, _INVISIBLE))
+_INVISIBLE = (0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)
+_DISGUISES = _HOMOGLYPHS | dict.fromkeys(_INVISIBLE)
 _DISGUISE = re.compile(f"[{''.join(map(chr, _DISGUISES))}]+")
 
 # Digits and signs, and the letters that they stand in for.
