@@ -53,11 +53,11 @@ def merge_capture_index(
     In the order of `(shard, position)` the captures are sorted by URL key, then time with nulls
     first, then file and offset. So each URL's history is one stretch of the index.
     """
-    seconds = F.unix_seconds("captured_at") + _SECONDS_BEFORE_EPOCH
+    seconds = F.nvl(F.unix_seconds("captured_at") + _SECONDS_BEFORE_EPOCH, F.lit(0))
     entries = materialize(
         captures.drop("payload", "shard", "position").withColumn("url_key", url_key(F.col("url")))
     )
-    line = F.format_string("%s %014d %s %019d", "url_key", F.nvl(seconds, F.lit(0)), "file", "offset")
+    line = F.format_string("%s %014d %s %019d", "url_key", seconds, "file", "offset")
     keyed = entries.select(line.cast("binary").alias("key"), F.struct("*").alias("entry"))
     splitters = _splitters(keyed, shard_rows)
 

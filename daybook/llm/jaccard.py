@@ -99,8 +99,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     join = _Join(docs, similarity)
     placed = join.postings.join(_open_tokens(join.postings, F.lit(0)), "key")
-    links = join.verify(join.open_pairs(placed)).union(join.copies.withColumn("jaccard", F.lit(1.0)))
-    return links.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst", "jaccard").distinct()
+    copies = join.copies.withColumn("jaccard", F.lit(1.0))
+    links = join.verify(join.open_pairs(placed)).union(copies)
+    ends = {"src": F.greatest("src", "dst"), "dst": F.least("src", "dst")}
+    return links.withColumns(ends).distinct()
 
 
 class _Join:
@@ -118,7 +120,9 @@ class _Join:
             prefix_profiles(self._docs, self._n, self._threshold, similarity.orders)
         )
         linkable = self.profiles.where("doc_id IS NOT NULL AND size > 0")
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n"))
+        firsts = linkable.groupBy("digest").agg(
+            F.min("doc_id").alias("dst"), F.count("*").alias("n")
+        )
         ids = linkable.select("doc_id", "digest")
         copies = lookup_join(ids, materialize(firsts.where("n > 1")), ["digest"], split_by="doc_id")
         copies = materialize(copies.where("doc_id <> dst"))

@@ -118,7 +118,7 @@ def _seed_edges(nodes: DataFrame, n_nodes: int, degree: int, blocks: int) -> Dat
 
 def _circles(lists: DataFrame, degree: int) -> DataFrame:
     """`(node, circle)`. The reverse edges of a hub are ranked within each task before they meet."""
-    edges = lists.select(F.col("node").alias("member"), F.inline(F.arrays_zip("neighbours", "scores")))
+    edges = lists.selectExpr("node AS member", "inline(arrays_zip(neighbours, scores))")
     nearest_first = Window.partitionBy("neighbours").orderBy(F.desc("scores"), "member")
     reverse = (
         edges.withColumn("rank", F.row_number().over(nearest_first))
@@ -127,7 +127,8 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
         .agg(F.collect_list("member").alias("reverse"))
     )
     members = F.concat(F.array("node"), "neighbours", F.coalesce("reverse", F.array()))
-    return lists.join(reverse, "node", "left").select("node", F.array_distinct(members).alias("circle"))
+    circle = F.array_distinct(members).alias("circle")
+    return lists.join(reverse, "node", "left").select("node", circle)
 
 
 def _local_join(nodes: DataFrame, lists: DataFrame, degree: int, blocks: int) -> DataFrame:
@@ -154,9 +155,9 @@ def _local_join(nodes: DataFrame, lists: DataFrame, degree: int, blocks: int) ->
 
         return _addressed(_best_edges(meetings(), degree), blocks)
 
-    requests = _circles(lists, degree).select(block_of("node", blocks), F.col("circle").alias("wanted"))
+    requests = _circles(lists, degree).select(block_of("node", blocks), "circle")
     members = nodes.join(lists.select("node", "floor"), "node", "left")
-    return with_nodes(requests, members, propose, packed_schema(_EDGE))
+    return with_nodes(requests.toDF("block", "wanted"), members, propose, packed_schema(_EDGE))
 
 
 def _keep_best(proposals: DataFrame, degree: int) -> DataFrame:
@@ -187,9 +188,10 @@ def _best_edges(parts: Iterator[Edges], degree: int) -> Edges:
     """Each node's best distinct edges, sorted; they are thinned out whenever many have come."""
 
     def thin(pending: list[Edges]) -> Edges:
-        node, neighbour, score = (np.concatenate([part[name] for part in pending]) for name in _EDGE)
+        node, neighbour, score = (np.concatenate([p[name] for p in pending]) for name in _EDGE)
         table = pa.table({"node": node, "score": -score, "neighbour": neighbour})
-        order = pc.sort_indices(table, [(name, "ascending") for name in table.column_names]).to_numpy()
+        keys = [(name, "ascending") for name in table.column_names]
+        order = pc.sort_indices(table, keys).to_numpy()
         order = order[run_starts(node[order], neighbour[order])]
         order = order[run_positions(node[order]) < degree]
         return _edges(node[order], neighbour[order], score[order])

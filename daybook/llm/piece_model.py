@@ -53,9 +53,10 @@ class PieceModel:
         processor = SentencePieceProcessor(model_proto=serialized)
         fields = list(_fields(serialized))
         model_type = dict(_fields(dict(fields).get(_TRAINER, b""))).get(_TYPE, _UNIGRAM)
-        kinds = [dict(_fields(value)).get(_TYPE, _NORMAL) for key, value in fields if key == _PIECES]
+        entries = [dict(_fields(value)) for key, value in fields if key == _PIECES]
+        kinds = [entry.get(_TYPE, _NORMAL) for entry in entries]
         if model_type not in (_UNIGRAM, _BPE) or _USER_DEFINED in kinds:
-            raise ValueError("only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("expected a unigram or BPE model without user-defined pieces")
 
         pieces, byte_ids, surfaces = {}, {}, []
         for piece_id, kind in enumerate(kinds):

@@ -81,7 +81,9 @@ def _decode(model: PieceModel, lists: pa.Array) -> pa.Array:
     known = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
     joined = pc.binary_join(list_array(pa.array(model.surfaces).take(known), offsets), b"")
-    texts = [text.decode(errors="replace").removeprefix(model.prefix) for text in joined.to_pylist()]
+    texts = [
+        text.decode(errors="replace").removeprefix(model.prefix) for text in joined.to_pylist()
+    ]
     return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
 

@@ -157,7 +157,8 @@ def _toxicity_held_out() -> Column:
 
 
 def _labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
-    return LABELS.read(spark, data_dir).where(~held_out).select("doc_id", F.col(name).alias("label"))
+    labels = LABELS.read(spark, data_dir).where(~held_out)
+    return labels.select("doc_id", F.col(name).alias("label"))
 
 
 def _predictions(docs: DataFrame, score: Column, held_out: Column, threshold: float) -> DataFrame:

@@ -49,7 +49,8 @@ def repeated_keys(
         return pa.table(records).filter(counts[groups] > 1)
 
     schema = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in fields.items())
-    return source.mapInArrow(deal, packed_schema(fields)).groupBy("bucket").applyInArrow(sift, schema)
+    dealt = source.mapInArrow(deal, packed_schema(fields))
+    return dealt.groupBy("bucket").applyInArrow(sift, schema)
 
 
 def _gathered(parts: Iterator[Records]) -> Iterator[Records]:

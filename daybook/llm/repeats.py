@@ -51,8 +51,8 @@ def remove_repeats(
     """
 
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = []
-        for text, removed in zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), spans.to_pylist()):
+        encoded, kept = texts.cast(pa.binary()).fill_null(b""), []
+        for text, removed in zip(encoded.to_pylist(), spans.to_pylist()):
             bounds = [0, *(at for span in removed or () for at in span.values()), None]
             kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
         return pa.array(kept, pa.binary())
@@ -98,7 +98,8 @@ def repeat_groups(
     pieces = materialize(index.scan(index.variants, list_pieces, schema).distinct())
     found = lookup_join(index.segments, pieces, ["text"], split_by=F.struct(*_PLACE))
     places = found.withColumn("start", F.col("start") + F.col("offset"))
-    return _join_pieces(materialize(places.select("piece", "length", *_PLACE).distinct()), min_length)
+    places = materialize(places.select("piece", "length", *_PLACE).distinct())
+    return _join_pieces(places, min_length)
 
 
 @dataclass(frozen=True)
@@ -185,7 +186,8 @@ def _marked_texts(docs: DataFrame, window: int, gram: int) -> DataFrame:
         for chunk in text_chunks(batches):
             for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
                 keys, _ = cut_segments(text, window, gram)
-                yield {"key": keys, "doc_id": np.full(len(keys), doc_id), "number": np.arange(len(keys))}
+                numbers = np.arange(len(keys))
+                yield {"key": keys, "doc_id": np.full_like(keys, doc_id), "number": numbers}
 
     texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window)).select(
         F.col("doc_id").cast("long").alias("doc_id"),

@@ -139,7 +139,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         total = before["total"] + growth[counts[enters] - (enters == leaves).cast("int")] - lost
         return state(
             F.transform(
-                counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
+                counts,
+                lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"),
             ),
             total,
             F.when(step["full"], F.least(before["least"], total)),
@@ -163,7 +164,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 def _format_matches(text: Column, rule: Format) -> Column:
     def is_long_enough(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["text"], rule.pattern, rule.group)) >= rule.min_length
+        value = F.regexp_extract(match["text"], rule.pattern, rule.group)
+        return F.length(value) >= rule.min_length
 
     kept = F.filter(_matches(text, rule.pattern), is_long_enough)
     return F.transform(kept, lambda match: match.withField("entropy", F.lit(None).cast("double")))
@@ -208,6 +210,6 @@ def _outside(text: Column, spans: Column) -> Column:
     return let(
         F.split(text, ""),
         lambda chars: F.zip_with(
-            starts, ends, lambda start, end: F.array_join(F.slice(chars, start + 1, end - start), "")
+            starts, ends, lambda at, end: F.array_join(F.slice(chars, at + 1, end - at), "")
         ),
     )

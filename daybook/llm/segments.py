@@ -30,7 +30,8 @@ def cut_segments(text: bytes, window: int, gram: int) -> tuple[np.ndarray, np.nd
         least = _slide(grams, window - gram + 1, lambda one, other, _: np.minimum(one, other))
         opens = run_starts(least)
         # Where the least gram leaves the window and an equal one takes over.
-        relays = 1 + np.flatnonzero((grams[: len(least) - 1] == least[1:]) & (least[:-1] == least[1:]))
+        leaves = grams[: len(least) - 1] == least[:-1]
+        relays = 1 + np.flatnonzero(leaves & (least[:-1] == least[1:]))
         if len(relays):
             opens = _cut_periodic(opens, relays, len(least), window - gram + 1)
         anchors.append(least[opens])

@@ -69,7 +69,9 @@ def prefix_profiles(docs: DataFrame, n: int, threshold: Fraction, orders: int) -
 
     def profile(texts: pa.Array) -> pa.Array:
         sets = hashed_shingles(texts, n)
-        others = [[prefix(s, i).astype(np.uint32).tobytes() for i in range(1, orders)] for s in sets]
+        others = [
+            [prefix(s, i).astype(np.uint32).tobytes() for i in range(1, orders)] for s in sets
+        ]
         columns = {
             "size": pa.array(map(len, sets), pa.int32()),
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets)),

@@ -124,8 +124,8 @@ class Lexicon:
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        entries = [(term, term) for term in self.weights] + [(each, None) for each in self.exceptions]
-        for phrase, term in entries:
+        entries = {term: term for term in self.weights} | dict.fromkeys(self.exceptions)
+        for phrase, term in entries.items():
             if words := fold(phrase):
                 key = f" {' '.join(words)} "
                 automaton.add_word(key, (len(key), term))
@@ -218,10 +218,11 @@ def _telling_words(sample: DataFrame, toxic_share: float) -> DataFrame:
         return F.when(observed > 0, observed * F.log(observed / (seen * share))).otherwise(0)
 
     smoothed = (toxic + 2 * toxic_share) / (seen + 2)
+    significance = surprise(toxic, toxic_share) + surprise(seen - toxic, 1 - toxic_share)
     words = counts.select(
         "word",
         ((smoothed - toxic_share) / (1 - toxic_share)).alias("weight"),
-        (surprise(toxic, toxic_share) + surprise(seen - toxic, 1 - toxic_share)).alias("significance"),
+        significance.alias("significance"),
     )
     by_chance = math.log(counts.count() + 1)
     return words.where((F.col("weight") >= 0.5) & (F.col("significance") > by_chance))

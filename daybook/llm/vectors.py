@@ -52,6 +52,6 @@ def with_nodes(
     def run(block: pa.Table, fetched: pa.Table) -> pa.Table:
         return kernel(block, fetched.sort_by("node"))
 
-    needs = requests.select(F.col("block").alias("to"), F.explode("wanted").alias("node")).distinct()
+    needs = requests.selectExpr("block AS to", "explode(wanted) AS node").distinct()
     fetched = needs.join(nodes, "node").groupBy("to")
     return requests.groupBy("block").cogroup(fetched).applyInArrow(run, schema)

@@ -18,6 +18,7 @@ from daybook.llm.toxicity import Lexicon, drop_toxic, fold, learn_lexicon, score
 from tests.llm.support import frame, plan_of, with_clashes
 from tests.support.compare import as_tuples
 
+LABEL_SCHEMA = "doc_id bigint, label int"
 ODD_DOCS = [(1, None), (2, ""), (3, " \n"), (None, "word"), (4, "x" * 200_000), (4, "😀 " * 50_000)]
 # The insults and their disguises in this file are made up for the tests.
 LEXICON = Lexicon({"idiot": 1.0, "loser": 1.0, "trash": 0.5, "shut up": 0.25, "scum": 1.0})
@@ -41,7 +42,9 @@ def test_toxicity_finds_held_out_toxic_documents(spark, large_sample_dir):
 
 
 @pytest.mark.parametrize("query, folds, fold", [(quality_scores, 3, 1), (toxicity_scores, 4, 2)])
-def test_held_out_labels_and_sources_change_no_score(spark, sample_dir, tmp_path, query, folds, fold):
+def test_held_out_labels_and_sources_change_no_score(
+    spark, sample_dir, tmp_path, query, folds, fold
+):
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
     flipped = {c: F.when(held_out, 1 - F.col(c)).otherwise(F.col(c)) for c in ("quality", "toxic")}
     LABELS.read(spark, sample_dir).withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -74,9 +77,10 @@ def test_a_word_interacts_with_metadata(spark):
 def test_odd_rows_get_a_score_with_or_without_labels(spark, documents):
     docs = with_clashes(documents(ODD_DOCS), "quality", "toxicity", "label", "tags")
     docs = docs.withColumn("size", F.length("text"))
-    labels = frame(spark, [(1, 0), (2, 1), (3, None), (4, 1), (None, 0)], "doc_id bigint, label int")
+    labels = frame(spark, [(1, 0), (2, 1), (3, None), (4, 1), (None, 0)], LABEL_SCHEMA)
     for known in (labels, labels.limit(0)):
-        model, lexicon = train_quality_model(docs, known, ["size"], epochs=1), learn_lexicon(docs, known)
+        model = train_quality_model(docs, known, ["size"], epochs=1)
+        lexicon = learn_lexicon(docs, known)
         scored = score_toxicity(score_quality(docs, model), lexicon)
         scores = as_tuples(scored, "doc_id", "quality", "toxicity.score")
         assert len(scores) == len(ODD_DOCS) and all(0 <= s <= 1 for row in scores for s in row[1:])
@@ -87,7 +91,7 @@ def test_odd_rows_get_a_score_with_or_without_labels(spark, documents):
 
 def test_the_sample_is_bounded_and_leaves_out_doubtful_labels(spark, documents):
     docs = documents([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")])
-    labels = frame(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, 7), (4, 0), (5, 0)], "doc_id long, label int")
+    labels = frame(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, 7), (4, 0), (5, 0)], LABEL_SCHEMA)
     assert as_tuples(labelled_sample(docs, labels, 2)) == [(1, "b", 1), (4, "e", 0)]
     assert labelled_sample(docs, labels, 1).count() == 1
 

@@ -8,13 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm import expressions
-from daybook.llm.decontamination import cut_contaminated_spans, drop_contaminated, mark_contamination
+from daybook.llm.decontamination import (
+    cut_contaminated_spans,
+    drop_contaminated,
+    mark_contamination,
+)
 from daybook.llm.queries import benchmark_contamination
 from daybook.llm.tables import BENCHMARK
 from tests.llm.support import frame, plain_words, sha256, with_clashes
 from tests.support.compare import as_tuples
 
-ITEMS = [(10, "One two three four"), (9, "two THREE four"), (3, "École"), (4, "?!"), (5, None), (None, "no id")]
+ITEMS = [
+    (10, "One two three four"),
+    (9, "two THREE four"),
+    (3, "École"),
+    (4, "?!"),
+    (5, None),
+    (None, "no id"),
+]
 DOCS = [
     (1, "zero ONE, two-three; four five"),
     (2, "one two x three four école"),
@@ -59,7 +70,9 @@ def test_hand_worked_hits(documents, benchmark, monkeypatch, settings, variant):
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
         options["hash_set_bytes"] = 0
     if variant == "colliding":
-        monkeypatch.setattr(expressions, "_word_hashes", lambda w: F.array_repeat(F.lit(0), F.size(w)))
+        monkeypatch.setattr(
+            expressions, "_word_hashes", lambda w: F.array_repeat(F.lit(0), F.size(w))
+        )
     docs = with_clashes(documents(DOCS), "doc", "hit_words", "n_hit", "_document")
     marked = mark_contamination(docs, benchmark, window=3, **options)
     assert as_tuples(marked, "doc_id", "n_hit", "hit_spans", "item_ids", "doc") == [

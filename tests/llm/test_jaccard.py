@@ -10,7 +10,12 @@ from itertools import combinations
 import pytest
 
 from daybook.llm import jaccard
-from daybook.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from daybook.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from daybook.llm.queries import jaccard_components
 from tests.llm.support import prose, with_clashes
 from tests.support.compare import as_tuples
@@ -18,7 +23,9 @@ from tests.support.compare import as_tuples
 
 def shingles(text: str | None, n: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
-    return frozenset(" ".join(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words))))
+    return frozenset(
+        " ".join(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words)))
+    )
 
 
 def all_links(texts: dict[int, str], n: int, threshold: float) -> list[tuple]:
@@ -81,7 +88,8 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(documents, monkeypat
     monkeypatch.setattr(jaccard._Join, "verify", counting)
     words = prose(random.Random(1), 150).split()
     texts = [" ".join([*words[: i % 150], f"edit{i}", *words[i % 150 :]]) for i in range(2_000)]
-    assert as_tuples(near_duplicate_groups(documents(texts)).select("component_id").distinct()) == [(0,)]
+    groups = near_duplicate_groups(documents(texts))
+    assert as_tuples(groups.select("component_id").distinct()) == [(0,)]
     assert sum(compared) < 10 * len(texts)
 
 

@@ -15,7 +15,8 @@ def test_names_equal_brute_force(spark, documents, sample_texts, tmp_path):
     rng = random.Random(1)
     parts = ["CC", "by", "-", "MIT", "Apache", "license", "GNU general", "public", "é", "\n"]
     texts = [" ".join(rng.choices(parts, k=30)) for _ in range(300)] + list(sample_texts.values())
-    texts += [None, "", "cc by " * 5_000, "gnu general public x general public license", "mit licenseé"]
+    texts += [None, "", "cc by " * 5_000]
+    texts += ["gnu general public x general public license", "mit licenseé"]
     documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = license_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
     for row, words in zip(rows, map(plain_words, texts), strict=True):

@@ -36,7 +36,8 @@ def test_recall_on_the_sample(spark, large_sample_dir):
 
 def test_recall_with_clusters_uneven_norms_and_a_third_of_copies(spark):
     rng = np.random.default_rng(1)
-    vectors = rng.normal(size=(30, 16))[rng.integers(30, size=4_500)] + rng.normal(0, 0.1, (4_500, 16))
+    centres = rng.normal(size=(30, 16))
+    vectors = centres[rng.integers(30, size=4_500)] + rng.normal(0, 0.1, (4_500, 16))
     vectors = (vectors * rng.uniform(0.5, 2, (4_500, 1))).astype(np.float32).astype(np.float64)
     vectors[::3] = vectors[np.argmax(np.linalg.norm(vectors, axis=1))]
     rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS.schema)
@@ -48,7 +49,7 @@ def test_recall_with_clusters_uneven_norms_and_a_third_of_copies(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [1.0, 0.0]), (4, [1.0, -1.0])]
     rows = frame(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], EMBEDDINGS.schema)
     rows = with_clashes(rows, "node", "vector", "score", "rank")

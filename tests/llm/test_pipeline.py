@@ -17,7 +17,8 @@ def test_each_stage_acts_on_its_own_case_and_on_nothing_else(spark, sample_dir,
     rng = random.Random(1)
     clean, leak = prose(rng, 200), BENCHMARK.read(spark, sample_dir).first().text
     # The insults and the password are made up for the test.
-    texts = [clean, clean, clean + " more", "idiot moron stupid loser scum", prose(rng, 50) + " " + leak]
+    texts = [clean, clean, clean + " more", "idiot moron stupid loser scum"]
+    texts += [f"{prose(rng, 50)} {leak}"]
     texts += ["password: hunter22 ok", None, "", (None, "no id"), (9, "twice"), (9, "twice")]
     docs = with_clashes(documents(texts), "score", "doc", "size", "token_ids")
     docs = docs.withColumn("n_chars", F.length("text"))

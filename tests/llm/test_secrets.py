@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 from daybook.llm.queries import secret_findings
 from daybook.llm.secrets import SecretRules, find_secrets, peak_entropy, redact_secrets
 from tests.llm.support import plan_of, sha256, with_clashes
-from tests.support.compare import as_tuples
 
 # Every credential in this file is made up for the tests.
 RANDOM = "q7Zp2LxV9mKd4TfB8wRy1NcH6sJg"
 HEX = "9f86d081884c7d659a2feaa0c55ad015"
 ACCESS = "AKIA" + "Z7Q2" * 4
-FRAGMENTS = [*"  \n=:\"'é😀", "ToKeN", "api_key", "passwd", "abc", "AKIA", "ſecret", RANDOM, HEX, ACCESS]
+FRAGMENTS = [*"  \n=:\"'é😀", "ToKeN", "api_key", "passwd", "abc", "AKIA", "ſecret"]
+FRAGMENTS += [RANDOM, HEX, ACCESS]
 
 
 def plain_spans(text: str) -> list[str]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assign = (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    )
+    kinds = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
@@ -36,14 +42,16 @@ def plain_spans(text: str) -> list[str]:
 
 def test_known_formats_equal_plain_matching(spark, documents, sample_texts, tmp_path):
     rng = random.Random(1)
-    texts = ["".join(rng.choices(FRAGMENTS, k=40)) for _ in range(300)] + list(sample_texts.values())
+    texts = ["".join(rng.choices(FRAGMENTS, k=40)) for _ in range(300)]
+    texts += sample_texts.values()
     texts += [None, "", "token=token = abcdefgh", f"é{HEX} " * 3_000]
     documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
     findings = secret_findings(spark, str(tmp_path))
     for row, text in zip(findings.orderBy("doc_id").collect(), texts, strict=True):
         spans = plain_spans(text or "")
         counts = Counter(span.split(":")[0] for span in spans)
-        assert row[1:5] == (counts["assign"], counts["access"], counts["hex"], sha256(",".join(spans)))
+        assert row[1:4] == (counts["assign"], counts["access"], counts["hex"])
+        assert row.base_sha256 == sha256(",".join(spans))
         assert [s for s in row.spans.split(",") if s and not s.startswith("entropy")] == spans
     assert not re.search("Exchange|Python|Arrow", plan_of(findings))
 
@@ -70,7 +78,11 @@ def test_random_strings_are_found_unless_allowed(documents):
     ]
     docs = documents([f"é {RANDOM}.", "X" * 200 + RANDOM + "X" * 200, HEX.upper(), *harmless])
     found = [[span[:3] for span in row.secrets] for row in find_secrets(docs).collect()]
-    assert found[:3] == [[("entropy_base64", 2, 30)], [("entropy_base64", 0, 428)], [("entropy_hex", 0, 32)]]
+    assert found[:3] == [
+        [("entropy_base64", 2, 30)],
+        [("entropy_base64", 0, 428)],
+        [("entropy_hex", 0, 32)],
+    ]
     assert not any(found[3:])
     unsuppressed = find_secrets(documents(harmless), SecretRules(allow_list=()))
     assert unsuppressed.where(F.size("secrets") > 0).count() >= 3

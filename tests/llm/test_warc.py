@@ -13,7 +13,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from daybook.llm.capture_index import capture_histories, loser_tree_merge, merge_capture_index, url_key
+from daybook.llm.capture_index import (
+    capture_histories,
+    loser_tree_merge,
+    merge_capture_index,
+    url_key,
+)
 from daybook.llm.queries import archived_pages
 from daybook.llm.tables import PAGES
 from daybook.llm.warc import archive_files, read_archives, write_archives
@@ -55,7 +60,9 @@ def test_sample_pages_round_trip_over_many_files(spark, sample_dir, tmp_path):
     (folder / "stray.warc.gz").write_bytes(files[0].read_bytes())
 
     captures = read_archives(archive_files(spark, str(folder)))
-    restored = captures.where(F.col("captured_at") == moment).selectExpr("page_id", "url", "string(payload)")
+    restored = captures.where(F.col("captured_at") == moment).selectExpr(
+        "page_id", "url", "string(payload)"
+    )
     assert len(files) > 2 and as_tuples(restored) == as_tuples(pages)
     last = captures.orderBy(F.desc("offset")).first()
     member = (folder / last.file.rpartition("/")[2]).read_bytes()[last.offset :][: last.length]
@@ -93,10 +100,8 @@ def test_url_keys(spark):
 
 def test_the_index_is_in_global_order_and_splits_a_hot_url(spark):
     rng = random.Random(1)
-    rows = [
-        (f"http://a.test/{rng.choice([0, rng.randrange(300)])}", rng.choice([None, -5, 9, 10]), f"f{i % 7}", i)
-        for i in range(3_000)
-    ]
+    urls = [f"http://a.test/{rng.choice([0, rng.randrange(300)])}" for _ in range(3_000)]
+    rows = [(url, rng.choice([None, -5, 9, 10]), f"f{i % 7}", i) for i, url in enumerate(urls)]
     captures = frame(spark, rows, "url string, second long, file string, offset long").withColumns(
         {"captured_at": F.timestamp_seconds("second"), "payload_digest": F.col("file")}
     )
