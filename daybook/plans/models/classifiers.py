@@ -1,7 +1,8 @@
 """Predict an issue's type, whether a pull request is merged and whether an item closes quickly.
 
-All three are logistic regressions over hashed tokens, so a model has a bounded size however many
-words, authors and repositories the history holds. A lasso penalty picks the few tokens that matter.
+Types are free text, so they are predicted by a table of rules. The other two are logistic
+regressions over hashed tokens, whose size is fixed however many words, authors and repositories the
+history holds. A lasso penalty picks the few tokens that matter.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import time_literal
 from daybook.plans.models.features import circumstances, token, words
+from daybook.plans.models.token_rules import best_labels
 from daybook.plans.snapshots import (
     current_rows,
     has_closing_time,
@@ -29,40 +31,34 @@ from daybook.scratch import materialize
 
 _INPUTS = ("title", "body", "user", "author_association", "repository_url", "created_at")
 
-# A model has one weight per class and hash slot, and is sent to every task.
-_MAX_WEIGHTS = 1 << 20
-_MAX_CLASSES = 1_024
-_MIN_SLOTS = 1 << 14
-_ITERATIONS = 12
-
-_CHANCE_OF_TRUE = "coalesce(chances[true], 1 - chances[false]) AS probability"
+HASH_SLOTS = 1 << 17
+# A fit ends when its loss stops falling by this share, however many steps that takes.
+_TOLERANCE = 1e-4
+_NO_STEP_LIMIT = 2**31 - 1
 
 
 def suggest_types(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Each plain issue's most likely type, judged by its words alone."""
     issues = current_rows(history, "title", "body", "type", "created_at", is_pull_request())
-    scored = _classify(issues.where("NOT is_pull_request"), nested("type.name"), words(), cutoff)
-    best = F.array_max(F.arrays_zip(F.map_values("chances"), F.map_keys("chances")))
-    return scored.select(
-        "issue_id",
-        "split",
-        F.col("actual").alias("actual_type"),
-        best["1"].alias("predicted_type"),
-        best["0"].alias("confidence"),
+    examples = _examples(issues.where("NOT is_pull_request"), nested("type.name"), words(), cutoff)
+    labelled = examples.where("split = 'train'").select("tokens", F.array("actual").alias("labels"))
+    return examples.join(best_labels(labelled, examples, 1), "issue_id", "left").selectExpr(
+        "issue_id", "split", "actual AS actual_type", "label AS predicted_type", "confidence"
     )
 
 
-def merge_chances(history: DataFrame, cutoff: datetime) -> DataFrame:
+def merge_chances(history: DataFrame, cutoff: datetime, slots: int = HASH_SLOTS) -> DataFrame:
     """Each pull request's chance of being merged, learned from closed ones."""
     items = current_rows(history, *_INPUTS, "state", "pull_request")
     merged = F.when(is_closed(), nested("pull_request.merged_at").isNotNull())
     tokens = F.concat(words(), circumstances())
-    return _classify(items.where(is_pull_request()), merged, tokens, cutoff).selectExpr(
-        "issue_id", "split", "actual AS merged", _CHANCE_OF_TRUE
-    )
+    examples = _examples(items.where(is_pull_request()), merged, tokens, cutoff)
+    return _chances(examples, slots).withColumnRenamed("actual", "merged")
 
 
-def quick_close_chances(history: DataFrame, cutoff: datetime, hours: int = 168) -> DataFrame:
+def quick_close_chances(
+    history: DataFrame, cutoff: datetime, hours: int = 168, slots: int = HASH_SLOTS
+) -> DataFrame:
     """Each item's chance of being closed within `hours` of its creation.
 
     An item whose deadline lies after its snapshot has no known outcome and is not learned from.
@@ -74,13 +70,12 @@ def quick_close_chances(history: DataFrame, cutoff: datetime, hours: int = 168)
         has_closing_time() & (F.col("closed_at") <= deadline),
     )
     tokens = F.concat(words(), circumstances(), F.array(token("pull", F.col("is_pull_request"))))
-    return _classify(items, closed_quickly, tokens, cutoff).selectExpr(
-        "issue_id", "split", "actual AS closed_quickly", _CHANCE_OF_TRUE
-    )
+    examples = _examples(items, closed_quickly, tokens, cutoff)
+    return _chances(examples, slots).withColumnRenamed("actual", "closed_quickly")
 
 
-def _classify(items: DataFrame, actual: Column, tokens: Column, cutoff: datetime) -> DataFrame:
-    """`(issue_id, split, actual, chances)`, where `chances` maps each training class to its chance.
+def _examples(items: DataFrame, actual: Column, tokens: Column, cutoff: datetime) -> DataFrame:
+    """The stored table `(issue_id, split, actual, tokens)`.
 
     Rows with a known class are for training if they were created before `cutoff`, else for testing.
     """
@@ -89,29 +84,25 @@ def _classify(items: DataFrame, actual: Column, tokens: Column, cutoff: datetime
         .when(F.col("created_at") < time_literal(cutoff), "train")
         .otherwise("test")
     )
-    examples = materialize(
+    return materialize(
         items.where("created_at IS NOT NULL")
         .withColumns({"actual": actual, "tokens": tokens})
         .select(F.col("id").alias("issue_id"), split.alias("split"), "actual", "tokens")
     )
-    training = examples.where("split = 'train'")
-    sizes = dict(training.groupBy("actual").count().take(_MAX_CLASSES + 1))
-    if len(sizes) > _MAX_CLASSES:
-        raise ValueError(f"cannot tell more than {_MAX_CLASSES} classes apart")
-
-    classes = F.lit(sorted(sizes)).cast(f"array<{dict(examples.dtypes)['actual']}>")
-    if len(sizes) < 2:
-        certain = F.array_repeat(F.lit(1.0), len(sizes))
-        return examples.withColumn("chances", F.map_from_arrays(classes, certain))
-
-    rows = sum(sizes.values())
-    slots = min(max(rows, _MIN_SLOTS), _MAX_WEIGHTS // len(sizes))
-    hashing = HashingTF(numFeatures=slots, binary=True, inputCol="tokens", outputCol="features")
-    # This penalty keeps a token only if its effect stands out from the sampling noise.
-    regression = LogisticRegression(
-        regParam=1 / math.sqrt(rows), elasticNetParam=1.0, maxIter=_ITERATIONS
-    )
-    labelled = training.withColumn("label", F.array_position(classes, F.col("actual")) - 1)
-    scored = regression.fit(hashing.transform(labelled)).transform(hashing.transform(examples))
-    chances = F.map_from_arrays(classes, vector_to_array(F.col("probability")))
-    return scored.withColumn("chances", chances)
+
+
+def _chances(examples: DataFrame, slots: int) -> DataFrame:
+    """`(issue_id, split, actual, probability)`, which is null without training rows."""
+    training = examples.where("split = 'train'").withColumn("label", F.col("actual").cast("double"))
+    rows, share = training.agg(F.count("*"), F.avg("label")).first()
+    scored, probability = examples, F.lit(share).cast("double")
+    # With one outcome alone there is nothing to tell apart.
+    if rows and 0 < share < 1:
+        hashing = HashingTF(numFeatures=slots, binary=True, inputCol="tokens", outputCol="features")
+        # This penalty keeps a token only if its effect stands out from the sampling noise.
+        regression = LogisticRegression(
+            regParam=1 / math.sqrt(rows), elasticNetParam=1, tol=_TOLERANCE, maxIter=_NO_STEP_LIMIT
+        )
+        scored = regression.fit(hashing.transform(training)).transform(hashing.transform(examples))
+        probability = vector_to_array(F.col("probability"))[1]
+    return scored.select("issue_id", "split", "actual", probability.alias("probability"))

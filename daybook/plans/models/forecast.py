@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,8 @@ from daybook.scratch import materialize
 
 _HALF_LIVES_IN_WEEKS = (2, 8, 32)
 _TRAINING_PERIODS = 3
-_MIN_TRAINING_ROWS = 50
+# How strongly the blend is drawn towards the plain mean of the levels.
+_RIDGE = 1.0
 
 
 def forecast_inflow(history: DataFrame, first_monday: date, weeks: int = 4) -> DataFrame:
@@ -66,12 +66,14 @@ def _level(weeks_ago: Column, half_life: int) -> Column:
 
 
 def _fit_blend(past: DataFrame) -> Column:
-    """The expected ln(1 + inflow) given `levels`; with too little history, their plain mean."""
-    weights, intercept = [1 / len(_HALF_LIVES_IN_WEEKS)] * len(_HALF_LIVES_IN_WEEKS), 0.0
-    if past.count() >= _MIN_TRAINING_ROWS:
-        outcome = F.expr("aggregate(actuals, 0D, (total, n) -> total + log1p(n)) / size(actuals)")
-        examples = past.select(array_to_vector("levels").alias("features"), outcome.alias("label"))
-        model = LinearRegression(solver="normal").fit(examples)
-        weights, intercept = model.coefficients.toArray().tolist(), model.intercept
-    terms = (F.col("levels")[n] * weight for n, weight in enumerate(weights))
-    return sum(terms, F.lit(intercept))
+    """The expected ln(1 + inflow) given `levels`, by a ridge regression around their plain mean."""
+    size = len(_HALF_LIVES_IN_WEEKS)
+    inputs = [*(F.col("levels")[n] for n in range(size)), F.lit(1.0)]
+    outcome = F.expr("aggregate(actuals, 0D, (total, n) -> total + log1p(n)) / size(actuals)")
+    products = [F.sum(one * other) for one in inputs for other in [*inputs, outcome]]
+    sums = np.array([total or 0.0 for total in past.agg(*products).first()]).reshape(size + 1, -1)
+    plain_mean = np.append(np.full(size, 1 / size), 0)
+    weights = np.linalg.solve(
+        sums[:, :-1] + _RIDGE * np.eye(size + 1), sums[:, -1] + _RIDGE * plain_mean
+    )
+    return sum(value * weight for value, weight in zip(inputs, weights.tolist()))

@@ -1,33 +1,22 @@
-"""Suggest labels from rules of the form "this word or repository makes that label more likely".
-
-Repositories invent their own labels, so there can be millions. The rules are therefore a table
-that is joined to the issues' tokens, not a model that has to fit in memory.
-"""
+"""Suggest labels for recent issues from their words and their repository."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import time_literal
-from daybook.operators.partitioning import lookup_join
 from daybook.plans.models import features
+from daybook.plans.models.token_rules import best_labels
 from daybook.plans.snapshots import current_rows, label_names
 from daybook.scratch import materialize
 
-# Every row has this token, so its counts are the labels' overall counts.
-_ANY_ROW = ""
-# A token's evidence is discounted as if it had also been seen in this many average rows.
-_PRIOR_ROWS = 10
-# A rule must add this much to a label's probability. A token therefore has few rules.
-_MIN_GAIN = 0.05
-
 
 def suggest_labels(history: DataFrame, cutoff: datetime, per_issue: int = 3) -> DataFrame:
     """The best labels for each item created from `cutoff` on, learned from the earlier items."""
-    context = F.array(features.token("repository", F.col("repository_url")), F.lit(_ANY_ROW))
+    context = F.array(features.token("repository", F.col("repository_url")))
     items = materialize(
         current_rows(history, "title", "body", "repository_url", "labels", "created_at").select(
             F.col("id").alias("issue_id"),
@@ -36,46 +25,5 @@ def suggest_labels(history: DataFrame, cutoff: datetime, per_issue: int = 3) ->
             label_names(fold_case=True).alias("labels"),
         )
     )
-    rules = _learn_rules(items.where("is_earlier AND size(labels) > 0"), per_issue)
-    tokens = items.where("NOT is_earlier").selectExpr("issue_id", "explode(tokens) AS token")
-    best_first = Window.partitionBy("issue_id").orderBy(F.desc("score"), "label")
-    return (
-        lookup_join(tokens, rules, ["token"], split_by="issue_id")
-        .groupBy("issue_id", "label")
-        .agg(F.sum("weight").alias("score"))
-        .select("issue_id", F.row_number().over(best_first).alias("rank"), "label")
-        .where(F.col("rank") <= per_issue)
-    )
-
-
-def _learn_rules(labelled: DataFrame, defaults: int) -> DataFrame:
-    """`(token, label, weight)`. The commonest labels get weak rules that apply to every row."""
-    # The null label counts a token's rows.
-    counts = materialize(
-        labelled.selectExpr("explode(tokens) AS token", "labels")
-        .selectExpr("token", "explode(array_append(labels, NULL)) AS label")
-        .groupBy("token", "label")
-        .count()
-    )
-    pairs = counts.where("label IS NOT NULL")
-    token_rows = counts.where("label IS NULL").selectExpr("token", "count AS token_rows")
-    all_rows = token_rows.where(F.col("token") == _ANY_ROW).select(F.max("token_rows")).scalar()
-    priors = pairs.where(F.col("token") == _ANY_ROW).select(
-        "label", (F.col("count") / all_rows).alias("prior")
-    )
-
-    with_rows = lookup_join(pairs, token_rows, ["token"], split_by="label")
-    gain = F.expr(f"(count - token_rows * prior) / (token_rows + {_PRIOR_ROWS})")
-    # Squaring lets one telling word outweigh many vague ones.
-    learned = (
-        lookup_join(with_rows, priors, ["label"], split_by="token")
-        .where(gain >= _MIN_GAIN)
-        .select("token", "label", (gain**2).alias("weight"))
-    )
-    commonest = (
-        priors.orderBy(F.desc("prior"), "label")
-        .limit(defaults)
-        .select(F.lit(_ANY_ROW), "label", F.col("prior") ** 2)
-    )
-    # Decimals add up to the same score in any order.
-    return learned.union(commonest).withColumn("weight", F.col("weight").cast("decimal(8, 7)"))
+    labelled = items.where("is_earlier AND size(labels) > 0")
+    return best_labels(labelled, items.where("NOT is_earlier"), per_issue).drop("confidence")

@@ -1,65 +1,83 @@
-"""Find recurring themes by clustering the issues' TF-IDF vectors by their angle."""
+"""Find recurring themes by clustering the issues' TF-IDF vectors by their angle.
 
-from __future__ import annotations
+Every word counts. Words are hashed into a fixed number of slots, so no vocabulary is collected.
+"""
 
-import math
+from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.partitioning import lookup_join
 from daybook.plans.models.features import words
 from daybook.plans.snapshots import current_rows
 from daybook.scratch import materialize
 
-_VOCABULARY_SIZE = 50_000
 # Words in fewer issues cannot recur, and words in a greater share of them say nothing.
 _MIN_ISSUES, _MAX_SHARE = 2, 0.2
 _WORDS_PER_TOPIC = 8
-# Every issue gets a trace of the empty word, so that one without known words still has an angle.
+# Every issue gets a trace of the empty word, so that one without telling words still has an angle.
 _EMPTY_WORD_WEIGHT = 0.01
 
 
-def discover_topics(history: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
+def discover_topics(
+    history: DataFrame, topics: int = 20, seed: int = 1, slots: int = 1 << 16
+) -> DataFrame:
     """Each current issue's `topic`, and that topic's most telling `topic_words`."""
     current = current_rows(history, "title", "body")
     issues = materialize(current.select(F.col("id").alias("issue_id"), words().alias("words")))
-    weights = _word_weights(issues) | {"": _EMPTY_WORD_WEIGHT}
-    vocabulary = list(weights)
-    if vocabulary == [""]:
+    uses = materialize(_telling_words(issues))
+    if uses.isEmpty():
         return issues.selectExpr("issue_id", "0 AS topic", "'' AS topic_words")
 
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    scaling = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features"
+    telling = (
+        issues.join(uses, "issue_id", "left")
+        .groupBy("issue_id")
+        .agg(F.array_append(F.collect_list("word"), "").alias("words"))
     )
-    padded = issues.withColumn("words", F.array_append("words", ""))
-    vectors = scaling.transform(counting.transform(padded))
+    vectors = _tf_idf(materialize(telling.sortWithinPartitions("issue_id")), slots)
     clustering = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
-    model = clustering.fit(vectors)
+    assigned = materialize(clustering.fit(vectors).transform(vectors).select("issue_id", "topic"))
+    names = materialize(_topic_names(uses.join(assigned, "issue_id")))
+    return lookup_join(assigned, names, ["topic"], "left", split_by="issue_id").fillna("")
 
-    def name(centre: np.ndarray) -> str:
-        strongest = np.argsort(-centre[:-1])[:_WORDS_PER_TOPIC]
-        return " ".join(vocabulary[slot] for slot in strongest if centre[slot] > 0)
 
-    names = [name(centre) for centre in model.clusterCenters()]
-    return model.transform(vectors).select(
-        "issue_id", "topic", F.get(F.lit(names), "topic").alias("topic_words")
-    )
-
-
-def _word_weights(issues: DataFrame) -> dict[str, float]:
-    """The inverse document frequency of the commonest words that can tell themes apart."""
+def _telling_words(issues: DataFrame) -> DataFrame:
+    """`(issue_id, word, rarity)` for the words that can tell themes apart."""
     total = issues.count()
-    frequent = (
-        issues.select(F.explode("words").alias("word"))
-        .groupBy("word")
+    uses = issues.select("issue_id", F.explode("words").alias("word"))
+    rarities = (
+        uses.groupBy("word")
         .count()
         .where(F.col("count").between(_MIN_ISSUES, max(_MIN_ISSUES, _MAX_SHARE * total)))
-        .orderBy(F.desc("count"), "word")
-        .take(_VOCABULARY_SIZE)
+        .select("word", F.log((total + 1) / F.col("count")).alias("rarity"))
+    )
+    return lookup_join(uses, materialize(rarities), ["word"], split_by="issue_id")
+
+
+def _tf_idf(issues: DataFrame, slots: int) -> DataFrame:
+    hashing = HashingTF(numFeatures=slots, binary=True, inputCol="words", outputCol="present")
+    hashed = hashing.transform(issues)
+    seen = IDF(inputCol="present").fit(hashed)
+    weights = np.maximum(seen.idf.toArray(), _EMPTY_WORD_WEIGHT)
+    scaling = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="present", outputCol="features"
+    )
+    return scaling.transform(hashed)
+
+
+def _topic_names(uses: DataFrame) -> DataFrame:
+    strongest_first = Window.partitionBy("topic").orderBy(F.desc("strength"), "word")
+    ranked_words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        uses.groupBy("topic", "word")
+        .agg((F.count("*") * F.max("rarity")).alias("strength"))
+        .withColumn("rank", F.row_number().over(strongest_first))
+        .where(F.col("rank") <= _WORDS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.array_join(ranked_words, " ").alias("topic_words"))
     )
-    return {word: math.log((total + 1) / count) for word, count in frequent}

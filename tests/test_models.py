@@ -144,3 +144,20 @@ def test_issues_without_words_still_get_a_topic(spark):
     assert as_tuples(discover_topics(wordless)) == [(1, 0, ""), (2, 0, "")]
     few = history(spark, snapshot(1), snapshot(2, title="same"), snapshot(3, body="Same"))
     assert as_tuples(discover_topics(few), "topic_words") == [("",), ("same",), ("same",)]
+
+
+def test_any_number_of_type_names_gets_predictions(spark):
+    known = [
+        snapshot(n, title=f"word{n}", type={"name": f"Type {n}"}, created_at=EARLIER)
+        for n in range(1_025)
+    ]
+    types = classifiers.suggest_types(history(spark, *known), TRAINING_CUTOFF)
+    assert types.where("predicted_type = actual_type").count() == len(known)
+
+
+def test_a_theme_of_words_beyond_the_fifty_thousand_commonest_is_found(spark):
+    common = " ".join(f"common{n}" for n in range(50_001))
+    bodies = [common] * 3 + ["rare theme"] * 2 + [None] * 10
+    rows = history(spark, *(snapshot(n, body=body) for n, body in enumerate(bodies)))
+    found = discover_topics(rows, topics=3).where("topic_words = 'rare theme'")
+    assert as_tuples(found, "issue_id") == [(3,), (4,)]
