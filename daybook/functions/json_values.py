@@ -6,8 +6,11 @@ Spark's own readers are lenient: they ignore whatever follows the first value, a
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import types as T
 
+from daybook.functions.json_numbers import TAGGED, protect_numbers_sql, restore_numbers_sql
 from daybook.functions.sql_text import let_sql, string_sql
 from daybook.functions.times import utc_time_sql
 from daybook.records import Kind
@@ -19,13 +22,16 @@ _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unreadable')"
 )
+# Random, so that no text can close the envelope around it by itself.
+_LAST_KEY = secrets.token_hex(16)
 
 
 def parse_sql(text: str, as_type: T.DataType = ANY_VALUE) -> str:
     """Parse `text` as exactly one RFC 8259 value of `as_type`; null if it is anything else.
 
     The text is put in an envelope whose closing part the parser reaches intact only if the text
-    is a single complete value.
+    is a single complete value. Read the variants in the result with the functions below, which
+    know how `json_numbers` keeps unusual numbers exact.
     """
     envelope = T.StructType(
         [
@@ -33,11 +39,13 @@ def parse_sql(text: str, as_type: T.DataType = ANY_VALUE) -> str:
             T.StructField("unreadable", T.StringType()),
         ]
     )
-    wrapped = f"""concat('{{"parts":{{"value":[', {text}, '],"end":[]}}}}')"""
+    wrapped = f"""concat('{{"parts":{{"value":[', {text}, '],"{_LAST_KEY}":[]}}}}')"""
+    schema = string_sql(envelope.json())
     return let_sql(
         "_envelope",
-        f"from_json({wrapped}, {string_sql(envelope.json())}, {_STRICT_OPTIONS})",
-        "if(_envelope.unreadable IS NULL AND map_keys(_envelope.parts) = array('value', 'end')"
+        f"from_json({protect_numbers_sql(wrapped)}, {schema}, {_STRICT_OPTIONS})",
+        "if(_envelope.unreadable IS NULL"
+        f" AND map_keys(_envelope.parts) = array('value', '{_LAST_KEY}')"
         " AND size(_envelope.parts['value']) = 1, _envelope.parts['value'][0], NULL)",
     )
 
@@ -50,24 +58,23 @@ def key_path(*keys: str) -> str:
 def kind_sql(value: str) -> str:
     """A variant's JSON kind: null, boolean, number, string, array or object."""
     return (
-        "map('VOI', 'null', 'BOO', 'boolean', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',"
-        f" 'STR', 'string', 'ARR', 'array', 'OBJ', 'object')[left(schema_of_variant({value}), 3)]"
+        f"if({_is_tagged_sql(value)}, 'number',"
+        " map('VOI', 'null', 'BOO', 'boolean', 'BIG', 'number', 'DEC', 'number', 'STR', 'string',"
+        f" 'ARR', 'array', 'OBJ', 'object')[left(schema_of_variant({value}), 3)])"
     )
 
 
+def _is_tagged_sql(value: str) -> str:
+    return f"{_text_sql(value)} RLIKE {string_sql(TAGGED)}"
+
+
 def _text_sql(value: str) -> str:
     return f"try_cast({value} AS string)"
 
 
 def _long_sql(value: str) -> str:
-    # Whole decimals print without a fraction. Numbers written with an exponent arrive as doubles.
-    digits = rf"regexp_extract({_text_sql(value)}, r'^-?[0-9]+\z', 0)"
-    double = f"try_cast({value} AS double)"
-    return (
-        f"coalesce(try_cast({digits} AS bigint), if(schema_of_variant({value}) = 'DOUBLE'"
-        f" AND {double} = rint({double}) AND {double} < pow(2, 63),"
-        f" try_cast({double} AS bigint), NULL))"
-    )
+    # Whole decimals print without a fraction.
+    return rf"try_cast(regexp_extract({_text_sql(value)}, r'^-?[0-9]+\z', 0) AS bigint)"
 
 
 def _double_sql(value: str) -> str:
@@ -88,7 +95,7 @@ def _timestamp_sql(value: str) -> str:
 
 
 _SCALAR_READERS = {
-    Kind.TEXT: _text_sql,
+    Kind.TEXT: lambda value: restore_numbers_sql(_text_sql(value)),
     Kind.LONG: _long_sql,
     Kind.DOUBLE: _double_sql,
     Kind.BOOL: _bool_sql,
@@ -108,7 +115,7 @@ def scalar_sql(value: str, kind: Kind) -> str:
 def fits_sql(value: str, kind: Kind) -> str:
     """Whether a variant can be stored in a field of `kind`. Text takes only strings here."""
     if kind is Kind.TEXT:
-        return f"schema_of_variant({value}) <=> 'STRING'"
+        return f"(schema_of_variant({value}) <=> 'STRING' AND NOT {_is_tagged_sql(value)})"
     # Casting to a type that keeps nothing is much cheaper than inferring a container's schema.
     if kind is Kind.OBJECT:
         return f"try_cast({value} AS struct<>) IS NOT NULL"

@@ -8,11 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_values import parse_sql
+from daybook.functions.json_numbers import restore_numbers_sql
+from daybook.functions.json_values import parse_sql, scalar_sql
 from daybook.functions.sql_text import name_sql, struct_sql
 from daybook.functions.times import normal_text_sql, time_literal, utc_time_sql
 from daybook.records import DAY, LOADED_AT, Field, Kind, Record
 
+_SENT_AS = {Kind.TIMESTAMP: Kind.TEXT}
+
 
 def json_text_sql(value: str) -> str:
     """JSON text that keeps null fields as keys. A null value stays SQL null."""
@@ -25,9 +28,12 @@ def landed_sql(wire_struct: str, record: Record) -> str:
     def convert(field: Field, value: str) -> str:
         if field.record is not None:
             return _convert_nested(field, value, landed_sql)
+        if field.fallback:
+            other = f"{wire_struct}.{name_sql(field.fallback)}"
+            value = f"coalesce({value}, {scalar_sql(other, _SENT_AS.get(field.kind, field.kind))})"
         if field.kind is Kind.TIMESTAMP:
             return normal_text_sql(value)
-        return f"cast({value} AS string)" if field.untyped else value
+        return scalar_sql(value, Kind.TEXT) if field.untyped else value
 
     return struct_sql(
         {
@@ -39,7 +45,7 @@ def landed_sql(wire_struct: str, record: Record) -> str:
 
 def wire_json(landed_struct: str, record: Record) -> Column:
     """JSON text of a landed-form struct column in the shape that validation accepts."""
-    return F.expr(json_text_sql(_wire_sql(name_sql(landed_struct), record)))
+    return F.expr(restore_numbers_sql(json_text_sql(_wire_sql(name_sql(landed_struct), record))))
 
 
 def to_warehouse_form(landed: DataFrame, record: Record, loaded_at: datetime) -> DataFrame:
@@ -93,6 +99,7 @@ def _convert_nested(field: Field, value: str, convert: Callable[[str, Record], s
 def _same_in_both_forms(record: Record) -> bool:
     return all(
         field.alias is None
+        and field.fallback is None
         and not field.untyped
         and field.kind is not Kind.TIMESTAMP
         and (field.record is None or _same_in_both_forms(field.record))

@@ -15,7 +15,7 @@ import json
 from collections.abc import Iterator, Sequence
 
 from daybook.functions.json_values import fits_sql, key_path, kind_sql
-from daybook.functions.sql_text import string_sql, struct_sql
+from daybook.functions.sql_text import let_sql, string_sql, struct_sql
 from daybook.records import Kind, Record
 
 _FIELD_MAP_TYPE = "map<string, struct<kind: string, required: boolean, allowed: array<string>>>"
@@ -81,7 +81,7 @@ def _objects(document: str, record: Record, skipped_parts: str | None = None) ->
         entry = {
             "prefix": f"concat({at}, {string_sql(path)})",
             "fields": _field_map(part),
-            "members": f"if({is_skipped}, NULL, {members})",
+            "members": f"if({is_skipped}, NULL, {_with_fallbacks(members, part)})",
             "stray": f"if({is_stray}, {root}, NULL)",
         }
         yield f"array({struct_sql(entry)})"
@@ -103,6 +103,19 @@ def _objects(document: str, record: Record, skipped_parts: str | None = None) ->
     return f"concat({', '.join(entries)})"
 
 
+def _with_fallbacks(members: str, record: Record) -> str:
+    """The members of an object, with fallback keys standing in for absent and null fields."""
+    for field in record.fields:
+        if field.fallback:
+            key, other = string_sql(field.wire_name), f"_sent[{string_sql(field.fallback)}]"
+            is_needed = f"_sent[{key}] IS NULL OR is_variant_null(_sent[{key}])"
+            filled = f"map_concat(map_filter(_sent, (_k, _v) -> _k <> {key}), map({key}, {other}))"
+            members = let_sql(
+                "_sent", members, f"if(({is_needed}) AND {other} IS NOT NULL, {filled}, _sent)"
+            )
+    return members
+
+
 def _field_map(record: Record) -> str:
     fields = {
         field.wire_name: {

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+from daybook.functions.json_numbers import TAGGED
 from daybook.functions.json_values import fits_sql
 from daybook.functions.sql_text import name_sql, string_sql
 from daybook.functions.times import utc_time_sql
@@ -16,7 +17,7 @@ from daybook.records import Kind, Record
 
 # What a typed read leaves in a text field when the value was not a string.
 _NOT_SURELY_A_STRING = (
-    r'(?s)^(?:\{.*\}|\[.*\]|true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z'
+    rf"(?s)^(?:\{{.*\}}|\[.*\]|true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|{TAGGED}.*)\z"
 )
 
 

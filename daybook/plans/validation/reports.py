@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.json_numbers import restore_numbers_sql
 from daybook.functions.json_values import ANY_ARRAY, key_path, parse_sql, scalar_sql
 from daybook.functions.sql_text import let_sql, name_sql, string_sql
 from daybook.functions.times import utc_time_sql
@@ -77,7 +78,7 @@ def split_pages(pages: DataFrame, id_key: str) -> DataFrame:
             "position",
             "if(position IS NULL, why_none, 'record') AS status",
             f"{record_id} AS record_id",
-            "to_json(element) AS record",
+            f"{restore_numbers_sql('to_json(element)')} AS record",
         )
     )
 

@@ -140,3 +140,16 @@ ISSUE = Record.of(
     Field("sub_issues_summary", Kind.OBJECT, SUB_ISSUES, required=False),
     Field("issue_dependencies_summary", Kind.OBJECT, DEPENDENCIES, required=False),
 )
+
+# What other clients send as well. It has the same landed form.
+WIDENED_ISSUE = (
+    ISSUE.changed("state", allowed=(*STATES, "merged"))
+    .changed("issue_field_values", required=False)
+    .with_part(USER, USER.changed("user_view_type", required=False))
+    .with_part(
+        REACTIONS,
+        REACTIONS.changed("thumbs_up", fallback="thumbs_up").changed(
+            "thumbs_down", fallback="thumbs_down"
+        ),
+    )
+)

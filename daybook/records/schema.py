@@ -9,7 +9,7 @@ A record takes three forms on its way through the layers:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql import types as T
@@ -52,6 +52,7 @@ class Field:
         alias: the key on the wire, where it differs from the stored name.
         allowed: the only strings that a text field accepts; empty means any.
         quoted: whether the warehouse keeps this text as a JSON string.
+        fallback: another key on the wire, which supplies a scalar that is absent or null.
     """
 
     name: str
@@ -61,12 +62,15 @@ class Field:
     alias: str | None = None
     allowed: tuple[str, ...] = ()
     quoted: bool = False
+    fallback: str | None = None
 
     def __post_init__(self) -> None:
         if self.record is not None and self.kind in _SCALAR_TYPES:
             raise ValueError(f"{self.name}: only an object or an array can hold a record")
         if (self.allowed or self.quoted) and self.kind is not Kind.TEXT:
             raise ValueError(f"{self.name}: `allowed` and `quoted` apply to text only")
+        if self.fallback and self.kind not in _SCALAR_TYPES:
+            raise ValueError(f"{self.name}: only a scalar can have a fallback")
 
     @property
     def wire_name(self) -> str:
@@ -110,6 +114,18 @@ class Record:
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 
+    def changed(self, name: str, **changes: object) -> Record:
+        """This record with other attributes for one of its fields."""
+        new = replace(self[name], **changes)
+        return Record(tuple(new if field.name == name else field for field in self.fields))
+
+    def with_part(self, old: Record, new: Record) -> Record:
+        """This record with `new` wherever `old` is nested in it."""
+        if self == old:
+            return new
+        fields = (replace(f, record=f.record and f.record.with_part(old, new)) for f in self.fields)
+        return Record(tuple(fields))
+
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -124,6 +140,7 @@ class Record:
     def wire_type(self) -> T.StructType:
         return T.StructType(
             [T.StructField(field.wire_name, field.nested_type(wire=True)) for field in self.fields]
+            + [T.StructField(f.fallback, T.VariantType()) for f in self.fields if f.fallback]
         )
 
     @property

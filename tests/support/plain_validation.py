@@ -35,10 +35,12 @@ def check(document: object, record: Record) -> tuple[dict | None, set[tuple]]:
 
 
 def _check_object(value: dict, record: Record, prefix: str, broken: set[tuple]) -> dict:
+    def sent(field: Field) -> object:
+        own = value.get(field.wire_name, _ABSENT)
+        return value.get(field.fallback, own) if own is None or own is _ABSENT else own
+
     return {
-        field.wire_name: _check_value(
-            value.get(field.wire_name, _ABSENT), field, prefix + field.wire_name, broken
-        )
+        field.wire_name: _check_value(sent(field), field, prefix + field.wire_name, broken)
         for field in record.fields
     }
 

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.functions.json_columns import json_keys
 from daybook.operators.forms import wire_json
 from daybook.operators.validation import (
     validate_columns,
@@ -30,6 +31,9 @@ null | true | false | "true" | "false" | "True" | 0 | 1 | -0 | -0.0 | 12.0 | 100
 1E-2 | 1e19 | 9223372036854775807 | 9223372036854775808 | -9223372036854775808
 9007199254740993.0 | "12" | "-12" | "007" | "+12" | " 12" | "12\n" | "12.0" | "1e2" | "\u0661\u0662"
 "9223372036854775808" | "" | "-" | "x" | "open" | "OPEN" | " open" | "closed" | "[]" | "{}" | "null"
+1e400 | -1e-400 | 9007199254740993e0 | 0e99999 | 1200E-2 | 1e-99999 | "1e5, 2e5]" | [1e400, 2.5e-3]
+123456789012345678901234567890123456789012 | {"a\"": 1.00000000000000000000000000000000000000001}
+7.00000000000000000000000000000000000000000 | 01e5 | 1.e5 | 1e | {1e400: 1} | -1e+3
 "[wip] title [x]" | "café 😀 \"q\" \\ \u0000"
 [] | [null] | [1] | ["x"] | [{}] | [[]]
 {} | {"id": 1} | "2026-02-30T00:00:00Z" | "2024-02-29T23:59:59" | "2026-03-08T02:30:00Z"
@@ -109,6 +113,7 @@ def test_only_one_strict_json_value_is_a_document(spark):
     broken = [
         *(None, "", " ", "null", "12", '"text"', f"[{good}]", good[:-1], good[:200]),
         *(good + tail for tail in ("x", "{}", ",", "]", ',"a":1', '],"a":[1', "]}}", good)),
+        *(good + tail for tail in ('],"end":[]}} junk', '],"value":[1', ', 1e5, "\\')),
         good.replace('"title"', "'title'"),
         good[:-1] + ",}",
         *(_with_raw("extra", raw) for raw in ("NaN", "01", "'x'", '"\t"', r'"\q"', "/* c */ 1")),
@@ -211,3 +216,27 @@ def test_a_field_must_be_declared_consistently():
         Field("count", Kind.LONG, ISSUE)
     with pytest.raises(ValueError, match="text only"):
         Field("count", Kind.LONG, allowed=("1",))
+
+
+def test_no_text_can_close_the_envelope_of_the_parser(spark):
+    # Deliberately corrupted text, made up for the test.
+    tail = '],"end":[]}} junk'
+    rows = frame(
+        spark, "response_id long, body string, one string", [(1, "[{}]" + tail, '{"id": 1}' + tail)]
+    )
+    assert as_tuples(reports.split_pages(rows, "id"), "status") == [("malformed",)]
+    assert as_tuples(rows.select(json_keys("one", ISSUE, ["id"])["id"])) == [(None,)]
+
+
+def test_unusual_numbers_keep_their_value_in_pages_and_double_fields(spark):
+    body = '[{"id": 9007199254740993e0, "x": [1e400]}, {"id": 1e-400}, -1E+400, %s]' % ("12" * 21)
+    pages = frame(spark, "response_id long, body string", [(1, body)])
+    rows = reports.split_pages(pages, "id").orderBy("position").collect()
+    assert [row.record_id for row in rows] == [9007199254740993, None, None, None]
+    assert [plain_validation.parse(row.record) for row in rows] == plain_validation.parse(body)
+
+    texts = frame(
+        spark, "text string", [('{"x": -1e300}',), ('{"x": 25e-2}',), ('{"x": "1e300"}',)]
+    )
+    checked = validate_records(texts, "text", Record.of(Field("x", Kind.DOUBLE)))
+    assert as_tuples(checked, "record.x") == [(None,), (-1e300,), (0.25,)]
