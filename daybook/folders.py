@@ -43,6 +43,10 @@ class Folder:
         children = self._file_system.listStatus(self._hadoop_path)
         return sorted(child.getPath().getName() for child in children)
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make_child(self, name: str) -> OwnFolder:
         """Create a folder that does not exist yet."""
         child = OwnFolder(self.spark, (self / name).path)

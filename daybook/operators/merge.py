@@ -1,36 +1,42 @@
-"""Merge new rows into a table that holds the best row of each key."""
+"""Decide which of the rows offered for a key, merge after merge, a table ends up with."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.latest import Ranking, rank_value
 
 
-def merge_latest(stored: DataFrame, offered: DataFrame, key: str, ranking: Ranking) -> DataFrame:
-    """The next state of `stored`, in one aggregation that is combined before its shuffle.
+def best_offers(offered: DataFrame, key: str, ranking: Ranking) -> DataFrame:
+    """The highest row of each key, in one aggregation that is combined before its shuffle.
+
+    Ties go to the greater content, so the order of merges does not change which rows win.
+    """
+    content = [name for name in offered.columns if name != key]
+    winners = offered.groupBy(key).agg(F.max(_contender(ranking, content)).alias("winner"))
+    return winners.select(key, "winner.content.*")
+
 
-    An offered row is inserted if its key is new and replaces the stored row if it ranks higher.
-    Ties go to the greater content, so the order of merges does not change which rows end up
-    stored, and merging the same rows again changes nothing.
+def resolve_merges(rows: DataFrame, key: str, ranking: Ranking) -> DataFrame:
+    """The highest row of each key, with `writes`: how many merges inserted or replaced its row.
 
     Args:
-        stored: the columns of `offered` and `writes`, the number of merges that wrote the row.
+        rows: at most one for each key and `merge`, a number, with the `writes` that it stands for.
     """
-    content = [name for name in offered.columns if name != key]
-    contender = F.struct(
-        rank_value(ranking).alias("rank"),
-        F.struct(*content).alias("content"),
-        F.isnotnull("writes").alias("is_stored"),
-    )
+    content = [name for name in rows.columns if name not in (key, "merge", "writes")]
+    earlier = Window.partitionBy(key).orderBy("merge").rowsBetween(Window.unboundedPreceding, -1)
+    is_beaten = F.max("row").over(earlier) >= F.col("row")
     return (
-        stored.unionByName(offered, allowMissingColumns=True)
+        rows.select(key, "merge", "writes", _contender(ranking, content).alias("row"))
+        .withColumn("writes", F.when(is_beaten, 0).otherwise(F.col("writes")))
         .groupBy(key)
-        .agg(F.max(contender).alias("winner"), F.max("writes").alias("writes"))
-        .select(
-            key,
-            "winner.content.*",
-            F.expr("coalesce(writes, 0) + if(winner.is_stored, 0, 1)").alias("writes"),
-        )
+        .agg(F.max("row").alias("row"), F.sum("writes").alias("writes"))
+        .select(key, "row.content.*", "writes")
     )
+
+
+def _contender(ranking: Ranking, content: Sequence[str]) -> Column:
+    return F.struct(rank_value(ranking).alias("rank"), F.struct(*content).alias("content"))

@@ -17,14 +17,21 @@ _MIN_HOT_SHARE = 0.002
 _MIN_ROWS_PER_PART = 1_000
 
 
-def spread(scan: DataFrame, key: str | Column) -> DataFrame:
+def spread(rows: DataFrame, key: str | Column, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 
     JSON compresses so well that a small file can hold minutes of parsing. A large scan has enough
-    splits and is returned as it is, without a shuffle. `key` must differ from row to row.
+    splits and is returned as it is, without a shuffle. `key` must differ from row to row. If `rows`
+    are only a selection, pass the `scan` that they were selected from.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if splits < cores else rows
+
+
+def within_range_of(keys: DataFrame, column: str) -> Column:
+    """A filter on the range that `column` has in `keys`, by which a scan can skip files."""
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
 
 
 def lookup_join(

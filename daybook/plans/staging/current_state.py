@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.operators.merge import merge_latest
+from daybook.folders import Folder, OwnFolder
+from daybook.operators.merge import best_offers, resolve_merges
 from daybook.plans.snapshots import LATEST_LOAD, identified_rows, is_pull_request, nested
 from daybook.records import DAY, LOADED_AT
-from daybook.stores.versioned import VersionedTable
+from daybook.session import no_rows
 
 SOURCE_COLUMNS = ("title", "state", "pull_request", "comments", "user")
 
@@ -16,16 +18,33 @@ _SCHEMA = (
     f" author_login string, updated_at timestamp_ntz, {DAY} date, {LOADED_AT} timestamp_ntz,"
     " writes bigint"
 )
+_PREFIX = "merge="
+# Marks a folder that holds the whole table, and so makes all earlier ones obsolete.
+_WHOLE = "_WHOLE"
+_MAX_FOLDERS = 100
 
 
 class CurrentIssues:
-    """One row per issue, with `writes`: how many merges inserted or replaced it."""
+    """One row per issue, with `writes`: how many merges inserted or replaced it.
+
+    A merge stores only its own best rows, in a folder of its own, and readers pick the winners. The
+    folders are compacted once they outweigh the last whole table or grow too many, so a merge
+    costs about its own size rather than the table's.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA)
+        self._root = Folder(spark, path)
+        self._written: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        spark, folders = self._root.spark, self._live_folders()
+        if not folders:
+            return no_rows(spark, _SCHEMA)
+        reader = spark.read.schema(f"{_SCHEMA}, merge bigint").option("basePath", self._root.path)
+        rows = reader.parquet(*(folder.path for folder in folders))
+        if len(folders) == 1:
+            return rows.drop("merge")
+        return resolve_merges(rows, "issue_id", LATEST_LOAD)
 
     def merge(self, history_rows: DataFrame) -> None:
         """Take in some history rows. If the merge fails, the table stays as it was."""
@@ -41,4 +60,39 @@ class CurrentIssues:
             DAY,
             LOADED_AT,
         )
-        self._table.replace(merge_latest(self.read(), offered, "issue_id", LATEST_LOAD))
+        best = best_offers(offered, "issue_id", LATEST_LOAD)
+        self._add(best.withColumn("writes", F.lit(1).cast("long")))
+        first, *later = (folder.size() for folder in self._live_folders())
+        if sum(later) > 2 * first or len(later) >= _MAX_FOLDERS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the whole table in one folder.
+
+        The folders that it replaces stay for readers that are still at work. Older ones are removed
+        if this object wrote them.
+        """
+        replaced = {folder.path for folder in self._live_folders()}
+        obsolete = [folder for folder in self._written if folder.path not in replaced]
+        self._add(self.read()).mark(_WHOLE)
+        for folder in obsolete:
+            self._written.remove(folder)
+            folder.remove()
+
+    def _add(self, rows: DataFrame) -> Folder:
+        names = self._root.names()
+        number = int(names[-1].removeprefix(_PREFIX)) + 1 if names else 1
+        folder = self._root.make_child(f"{_PREFIX}{number:010d}")
+        folder.commit(rows)
+        self._written.append(folder)
+        return folder
+
+    def _live_folders(self) -> list[Folder]:
+        """The complete folders from the last whole table on, oldest first."""
+        folders = []
+        for name in reversed(self._root.names()):
+            if (self._root / name).is_committed():
+                folders.insert(0, self._root / name)
+                if (folders[0] / _WHOLE).exists():
+                    break
+        return folders

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.times import utc_time_sql
-from daybook.operators.partitioning import lookup_join
+from daybook.operators.partitioning import lookup_join, within_range_of
 from daybook.operators.validation import validate_records
 from daybook.plans.staging.current_state import CurrentIssues
 from daybook.records import ISSUE, STATES
+from daybook.scratch import materialize, scratch_scope
 from daybook.stores.batch_log import BATCH, BatchLog
 
 VERSION_SCHEMA = "issue_id bigint, updated_at timestamp_ntz, payload_id bigint"
@@ -38,10 +39,9 @@ def pass_new_versions(payloads: DataFrame, output_path: str) -> DataStreamWriter
         .where("valid")
         .selectExpr("record.id", "record.updated_at", "payload_id")
         .selectExpr("id AS issue_id", f"{utc_time_sql('updated_at')} AS updated_at", "payload_id")
-        .mapInArrow(_drop_nearby_repeats, VERSION_SCHEMA)
-        .dropDuplicates(_VERSION)
     )
-    return versions.writeStream.format("parquet").option("path", output_path)
+    writer = _first_sightings(versions, _VERSION).writeStream
+    return writer.format("parquet").option("path", output_path)
 
 
 def track_transitions(history: DataFrame, seen: BatchLog, changes: BatchLog) -> DataStreamWriter:
@@ -49,20 +49,23 @@ def track_transitions(history: DataFrame, seen: BatchLog, changes: BatchLog) ->
 
     A late row can fall anywhere among an issue's observations, so all of them have to be kept. They
     are kept as the table `seen`, where a long history is not one large value in a state store.
+    A state store only says which observations are new. Each batch's files are sorted by issue, and
+    are read again only for the range of issues that a later batch changes.
     """
     observations = history.where(
         F.isnotnull("id") & F.isnotnull("updated_at") & F.col("state").isin(*STATES)
     ).selectExpr("id AS issue_id", "updated_at", "state = 'closed' AS closed")
 
+    @scratch_scope()
     def update(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read().where(F.col(BATCH) < batch_id)
-        seen.write(batch.distinct().join(earlier, batch.columns, "left_anti"), batch_id)
-        known = seen.read()
-        changed = known.where(F.col(BATCH) == batch_id).select("issue_id").distinct()
-        affected = lookup_join(known, changed, ["issue_id"], "left_semi", split_by="updated_at")
+        seen.write(batch.sortWithinPartitions("issue_id"), batch_id)
+        changed = seen.read().where(F.col(BATCH) == batch_id).select("issue_id").distinct()
+        changed = materialize(changed)
+        nearby = seen.read().where(within_range_of(changed, "issue_id"))
+        affected = lookup_join(nearby, changed, ["issue_id"], "left_semi", split_by="updated_at")
         changes.write(count_transitions(affected), batch_id)
 
-    return observations.writeStream.foreachBatch(update)
+    return _first_sightings(observations, observations.columns).writeStream.foreachBatch(update)
 
 
 def count_transitions(observations: DataFrame) -> DataFrame:
@@ -108,8 +111,15 @@ def _join_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which streaming deduplication does not do by itself."""
-    for batch in batches:
-        firsts = pa.table(batch).group_by(_VERSION).aggregate([("payload_id", "min")])
-        yield from firsts.rename_columns({"payload_id_min": "payload_id"}).to_batches()
+def _first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key. Tasks thin out copies first, as streaming deduplication does not."""
+    columns = stream.columns
+    others = [name for name in columns if name not in keys]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            firsts = groups.aggregate([(name, "first") for name in others])
+            yield from firsts.rename_columns([*keys, *others]).select(columns).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

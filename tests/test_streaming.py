@@ -121,3 +121,17 @@ def test_every_version_is_passed_on_once_by_one_of_its_payloads(spark, data_dir)
     passed = as_tuples(queries.stream_distinct_versions(spark, data_dir))
     assert [row[:2] for row in passed] == sorted(expected)
     assert all(row[2] in expected[row[:2]] for row in passed)
+
+
+def test_a_response_counts_in_four_windows_that_exclude_their_end(spark, inboxes, tmp_path):
+    windows = BatchLog(spark, str(tmp_path / "windows"), fetches.WINDOW_SCHEMA)
+    job = fetches.watch_traffic(inboxes.stream(RESPONSES), windows)
+    throttled = response(requested_at=at(8, 3), status_code=403, ratelimit_remaining="0", body="é")
+    late = response(requested_at=at(8, 2, 59), status_code=None, body=None)
+    for row in (throttled, late):
+        inboxes.deliver(job, api_responses=responses(spark, row))
+    assert as_tuples(windows.latest(["window_start"])) == [
+        (at(8, 2), 1, 0, 1, 0),
+        *((at(8, 2, minute), 2, 1, 1, 2) for minute in (15, 30, 45)),
+        (at(8, 3), 1, 1, 0, 2),
+    ]
