@@ -52,12 +52,12 @@ def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +71,9 @@ def data_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def layers(spark: SparkSession, tmp_path: Path) -> Layers:
     return Layers.under(spark, ISSUES, str(tmp_path), f"test_{uuid.uuid4().hex}")
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -35,6 +35,7 @@ def assert_same_rows(
     actual: list[dict], expected: list[dict], json_columns: Sequence[str] = ()
 ) -> None:
     """Equal as multisets, with floats compared closely and `json_columns` by value."""
+    assert expected, "a comparison of no rows shows nothing"
     assert len(actual) == len(expected)
     for got, wanted in zip(_in_order(actual, json_columns), _in_order(expected, json_columns)):
         assert list(got) == list(wanted)
