@@ -7,23 +7,25 @@ import importlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.feeds import ISSUES, Layers
+from daybook.plans.history.erasure import erase_accounts
 from daybook.plans.history.retention import expire_snapshots
 from daybook.plans.ingest.daily import ingest_days, load_and_stage, runs_of_days
-from daybook.plans.ingest.load import DayLoad, Outcome, load_days
 from daybook.plans.ingest.migrate import migrate_landing
+from daybook.plans.ingest.tasks import TASKS, DailyTasks, Status
 from daybook.session import build_session
 from daybook.sources.live import RestService, record_responses
+from daybook.sources.protocol import MAX_RETRIES
 from daybook.sources.tables import RESPONSES, RUNS
-from daybook.stores.database import DatabaseTable
 from daybook.stores.jdbc import URL_SETTING, Database
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a day could not be loaded."""
+    """Run one command. The exit status is 1 if a run failed or a day could not be loaded."""
     args = _parser(datetime.now(UTC)).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
@@ -31,22 +33,35 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    runs = _runs(spark, args)
+    runs, layers = _runs(spark, args), _layers(spark, args)
     responses = _responses(spark, runs, args)
-    layers = _layers(spark, args)
-    report = ingest_days(runs, responses, args.days, args.loaded_at, layers, args.base_url)
-    return _status(report.loads)
+    report = ingest_days(
+        runs, responses, args.days, args.loaded_at, layers, args.base_url, args.max_retries
+    )
+    return int(not report.succeeded)
+
+
+def _tasks(spark: SparkSession, args: argparse.Namespace) -> int:
+    tasks = DailyTasks(_layers(spark, args), args.loaded_at, args.base_url, args.max_retries)
+    steps = {"land": tasks.land, "load": tasks.load, "stage": tasks.stage}
+    if "fetch" in args.only:
+        if not (args.base_url and (args.runs or args.repositories)):
+            raise SystemExit("fetching needs --base-url, and --runs or --repositories")
+        runs = _runs(spark, args)
+        steps["fetch"] = partial(tasks.fetch, runs=runs, responses=_responses(spark, runs, args))
+    chosen = [steps[name] for name in TASKS if name in args.only]
+    statuses = [step(day) for day in sorted(args.days) for step in chosen]
+    return int(Status.FAILED in statuses)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    return _status(load_and_stage(args.days, args.loaded_at, _layers(spark, args)).loads)
+    return int(not load_and_stage(args.days, args.loaded_at, _layers(spark, args)).succeeded)
 
 
-def _load_database(spark: SparkSession, args: argparse.Namespace) -> int:
-    database = Database(spark, spark.conf.get(URL_SETTING))
-    table = DatabaseTable(database, ISSUES.table, ISSUES.record, split_column=ISSUES.model.key)
-    landed = _layers(spark, args).landing.read(args.days)
-    return _status(load_days(landed, args.days, table, ISSUES.record, args.loaded_at))
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    layers = _layers(spark, args)
+    erase_accounts(spark.read.parquet(args.accounts), layers.landing, layers.warehouse)
+    return 0
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -64,12 +79,11 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def _status(loads: Sequence[DayLoad]) -> int:
-    return int(any(load.outcome is Outcome.ROLLED_BACK for load in loads))
-
-
 def _layers(spark: SparkSession, args: argparse.Namespace) -> Layers:
-    return Layers.under(spark, ISSUES, args.root, args.database)
+    layers = Layers.under(spark, ISSUES, args.root, args.database)
+    if getattr(args, "jdbc_table", None):
+        return layers.in_database(Database(spark, spark.conf.get(URL_SETTING)), args.jdbc_table)
+    return layers
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -89,7 +103,10 @@ def _responses(spark: SparkSession, runs: DataFrame, args: argparse.Namespace) -
     if args.responses:
         return spark.read.schema(RESPONSES.schema).parquet(args.responses)
     service = RestService(
-        args.base_url, connections=args.connections, requests_per_hour=args.requests_per_hour
+        args.base_url,
+        connections=args.connections,
+        requests_per_hour=args.requests_per_hour,
+        max_retries=args.max_retries,
     )
     responses = record_responses(runs_of_days(runs, args.days), service)
     if args.keep_responses:
@@ -121,28 +138,27 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     dated = argparse.ArgumentParser(add_help=False, parents=[place])
     dated.add_argument("--days", nargs="+", type=date.fromisoformat, default=[now.date()])
     dated.add_argument("--loaded-at", type=datetime.fromisoformat, default=now, help="UTC time")
+    about = f"keep the history in this table, such as raw.issue_history, at {URL_SETTING}"
+    dated.add_argument("--jdbc-table", help=about)
 
     parser = argparse.ArgumentParser(prog="daybook", description="Daily snapshots of issues.")
     commands = parser.add_subparsers(required=True)
 
     ingest = commands.add_parser("ingest", parents=[dated], help="run the whole daily job")
-    wanted = ingest.add_mutually_exclusive_group(required=True)
-    wanted.add_argument("--runs", help="Parquet table of fetch requests")
-    wanted.add_argument("--repositories", nargs="+", type=_repository, metavar="OWNER/REPO")
-    recording = ingest.add_mutually_exclusive_group()
-    recording.add_argument("--responses", help="recording to read in place of the service")
-    recording.add_argument("--keep-responses", help="new folder for this fetch's recording")
-    ingest.add_argument("--base-url", required=True, help="root URL of the REST service")
-    ingest.add_argument("--connections", type=int, default=RestService.connections)
-    ingest.add_argument("--requests-per-hour", type=float, default=RestService.requests_per_hour)
+    _add_fetch_arguments(ingest, required=True)
     ingest.set_defaults(run=_ingest)
 
+    tasks = commands.add_parser("tasks", parents=[dated], help="run its tasks, with a ledger")
+    tasks.add_argument("--only", nargs="+", choices=TASKS, default=TASKS)
+    _add_fetch_arguments(tasks, required=False)
+    tasks.set_defaults(run=_tasks)
+
     load = commands.add_parser("load", parents=[dated], help="load and stage landed days again")
     load.set_defaults(run=_load)
 
-    about = f"load landed days into the database at {URL_SETTING}"
-    database = commands.add_parser("load-database", parents=[dated], help=about)
-    database.set_defaults(run=_load_database)
+    erase = commands.add_parser("erase", parents=[place], help="erase accounts from all snapshots")
+    erase.add_argument("accounts", help="Parquet table with the column account_id")
+    erase.set_defaults(run=_erase)
 
     expire = commands.add_parser("expire", parents=[place], help="expire old snapshots")
     expire.add_argument("--keep-days", type=int, required=True)
@@ -158,3 +174,16 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     query.add_argument("--output", required=True, help="new folder for the result, as Parquet")
     query.set_defaults(run=_run_query)
     return parser
+
+
+def _add_fetch_arguments(command: argparse.ArgumentParser, *, required: bool) -> None:
+    wanted = command.add_mutually_exclusive_group(required=required)
+    wanted.add_argument("--runs", help="Parquet table of fetch requests")
+    wanted.add_argument("--repositories", nargs="+", type=_repository, metavar="OWNER/REPO")
+    recording = command.add_mutually_exclusive_group()
+    recording.add_argument("--responses", help="recording to read in place of the service")
+    recording.add_argument("--keep-responses", help="new folder for this fetch's recording")
+    command.add_argument("--base-url", required=required, help="root URL of the REST service")
+    command.add_argument("--connections", type=int, default=RestService.connections)
+    command.add_argument("--requests-per-hour", type=float, default=RestService.requests_per_hour)
+    command.add_argument("--max-retries", type=int, default=MAX_RETRIES, help="when throttled")

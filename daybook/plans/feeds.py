@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from daybook.plans.snapshots import LATEST_LOAD
 from daybook.records import DAY, EVENT, ISSUE, LOADED_AT, STATES, Record
 from daybook.scratch import scratch_database, scratch_folder
 from daybook.stores.daily import DailyFolder, landing_layer
+from daybook.stores.database import DatabaseTable
+from daybook.stores.jdbc import Database
 from daybook.stores.warehouse import Warehouse
 
 
@@ -46,10 +48,12 @@ class Layers:
 
     feed: Feed
     landing: DailyFolder
-    warehouse: Warehouse
+    warehouse: Warehouse | DatabaseTable
     view: str
     quarantine_path: str
     reports_path: str
+    outcomes_path: str
+    tasks_path: str
 
     @classmethod
     def under(cls, spark: SparkSession, feed: Feed, root: str, database: str) -> Layers:
@@ -66,6 +70,8 @@ class Layers:
             view=f"{database}.{feed.view}",
             quarantine_path=f"{root}/quarantine/source={feed.source}",
             reports_path=f"{root}/check_reports/{feed.table}",
+            outcomes_path=f"{root}/run_outcomes/source={feed.source}",
+            tasks_path=f"{root}/tasks/source={feed.source}",
         )
 
     @classmethod
@@ -76,15 +82,28 @@ class Layers:
             layers.warehouse.replace_days(history)
         return layers
 
+    def in_database(self, database: Database, table: str) -> Layers:
+        """The same layers with the history in a relational `table`, such as `raw.issue_history`.
+
+        The staging view then belongs to the session, which keeps credentials out of the catalog.
+        """
+        feed = self.feed
+        history = DatabaseTable(database, table, feed.record, split_column=feed.model.key)
+        return replace(self, warehouse=history, view=feed.view)
+
     def publish(self) -> None:
         """Define the staging view. It is a query, so it shows later loads without a rebuild."""
         self.warehouse.create()
-        query = self.feed.model.view_sql(self.warehouse.table)
-        self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {table_sql(self.view)} AS {query}")
+        view, model = table_sql(self.view), self.feed.model
+        if isinstance(self.warehouse, DatabaseTable):
+            model.stage(self.warehouse.read()).createOrReplaceTempView(view)
+        else:
+            query = model.view_sql(self.warehouse.table)
+            self.landing.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def staged(self) -> DataFrame:
         """The published staging view."""
-        return self.warehouse.spark.table(table_sql(self.view))
+        return self.landing.spark.table(table_sql(self.view))
 
 
 ISSUES = Feed(

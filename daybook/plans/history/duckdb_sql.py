@@ -7,9 +7,13 @@ from daybook.plans.duckdb_sql import (
     LABEL_NAMES,
     LAST_DAY,
     LATEST_FIRST,
+    elements_at,
     latest,
     long_at,
+    text_at,
+    value_at,
 )
+from daybook.plans.ingest.duckdb_sql import WAREHOUSE_FORM
 
 ISSUE_VERSIONS = f"""
 WITH {DAILY_ROWS},
@@ -78,3 +82,33 @@ WITH marked AS (
 SELECT ingestion_date, count(*) AS rows_before, count(*) FILTER (kept) AS rows_after,
        count(DISTINCT id) FILTER (kept) AS issues_after
 FROM marked GROUP BY ingestion_date"""
+
+
+def _unless_erased(user: str, key: str = "login", placeholder: str = "erased") -> str:
+    is_erased = f"list_contains(erased, {long_at(user, 'id')})"
+    return f"if({is_erased}, '{placeholder}', {text_at(user, key)})"
+
+
+PEOPLE_AFTER_ERASURE = f"""
+WITH layers AS (
+    SELECT layer, ingestion_date, id, "user" AS author, assignee, closed_by,
+           {value_at("milestone", "creator")}::VARCHAR AS creator,
+           {elements_at("assignees")}::VARCHAR[] AS listed
+    FROM (SELECT 'landing' AS layer, * FROM ({WAREHOUSE_FORM})
+          UNION ALL BY NAME SELECT 'warehouse' AS layer, * FROM issue_history)
+),
+inactive AS (
+    SELECT {long_at("person", "id")} AS account
+    FROM layers, unnest([author, assignee, closed_by, creator] || listed) AS people(person)
+    GROUP BY ALL HAVING max(ingestion_date) < DATE '2026-03-10'
+)
+SELECT layer, ingestion_date, id,
+       if(list_contains(erased, {long_at("author", "id")}), 0,
+          {long_at("author", "id")}) AS author_id,
+       {_unless_erased("author")} AS author_login,
+       {_unless_erased("author", "url", "")} AS author_url,
+       {_unless_erased("assignee")} AS assignee_login,
+       {_unless_erased("closed_by")} AS closed_by_login,
+       {_unless_erased("creator")} AS creator_login,
+       list_transform(listed, lambda person: {_unless_erased("person")}) AS assignee_logins
+FROM layers, (SELECT list(account) AS erased FROM inactive)"""

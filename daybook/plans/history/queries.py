@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.plans.feeds import ISSUES, Layers
 from daybook.plans.history import changes
+from daybook.plans.history.erasure import erase_accounts, sighted_accounts
 from daybook.plans.history.retention import expire_snapshots
+from daybook.plans.snapshots import list_keys, nested
 from daybook.records import DAY
-from daybook.scratch import materialize
-from daybook.sources.tables import HISTORY
+from daybook.sources.tables import HISTORY, LANDED
+from daybook.stores.versioned import store_table
+
+ACTIVE_SINCE = date(2026, 3, 10)
 
+_ACCOUNT_COLUMNS = {
+    "author_id": "user.id",
+    "author_login": "user.login",
+    "author_url": "user.url",
+    "assignee_login": "assignee.login",
+    "closed_by_login": "closed_by.login",
+    "creator_login": "milestone.creator.login",
+}
 
-def issue_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of each issue's versions with their validity ranges."""
-    return materialize(changes.versions(HISTORY.read(spark, data_dir)))
+
+def issue_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each issue's versions with their validity ranges, stored as the table at `target`."""
+    return store_table(changes.versions(HISTORY.read(spark, data_dir)), target).read()
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +59,26 @@ def history_retention(spark: SparkSession, data_dir: str, keep_days: int = 3) ->
             F.count_distinct("id").alias("issues_after"),
         )
     )
+
+
+def account_erasure(spark: SparkSession, data_dir: str, since: date = ACTIVE_SINCE) -> DataFrame:
+    """The people in each row of both layers, after erasing those not seen from `since` on."""
+    layers = Layers.temporary(spark, ISSUES, HISTORY.read(spark, data_dir))
+    landing, warehouse = layers.landing, layers.warehouse
+    landing.replace_days(LANDED.read(spark, data_dir))
+    landed, loaded = (
+        layer.read().select(DAY, F.explode(sighted_accounts(layer.schema)).alias("account_id"))
+        for layer in (landing, warehouse)
+    )
+    last_seen = landed.union(loaded).groupBy("account_id").agg(F.max(DAY).alias(DAY))
+    erase_accounts(last_seen.where(F.col(DAY) < since), landing, warehouse)
+
+    landed = landing.read().select(
+        F.lit("landing").alias("layer"),
+        DAY,
+        "id",
+        *(F.col(path).alias(name) for name, path in _ACCOUNT_COLUMNS.items()),
+        F.coalesce("assignees.login", F.array()).alias("assignee_logins"),
+    )
+    people = [*map(nested, _ACCOUNT_COLUMNS.values()), list_keys("assignees", "login")["login"]]
+    return landed.union(warehouse.read().select(F.lit("warehouse"), DAY, "id", *people))

@@ -43,7 +43,7 @@ walk AS (
     FROM steps LEFT JOIN answers USING (run_id, url)
 )"""
 
-_RECORDS = f"""
+RUN_RECORDS = f"""
 {_WALK}, {CHECKED_ELEMENTS},
 checked_walk AS (
     SELECT run_id, page, response_id, capped,
@@ -59,7 +59,7 @@ records AS (
 )"""
 
 DAILY_BATCHES = f"""
-{_RECORDS},
+{RUN_RECORDS},
 fruitful AS (
     SELECT *, started_at::DATE AS ingestion_date FROM ingest_runs SEMI JOIN records USING (run_id)
 ),
@@ -130,7 +130,7 @@ SELECT response_id, run_id, attempt,
 FROM attempts"""
 
 RUN_OUTCOMES = f"""
-WITH RECURSIVE {_RECORDS},
+WITH RECURSIVE {RUN_RECORDS},
 ends AS (
     SELECT run_id,
            coalesce(arg_min(trouble, page), if(bool_or(capped), 'truncated', 'complete'))
@@ -143,7 +143,7 @@ SELECT run_id, coalesce(outcome, 'bad_request') AS outcome, coalesce(pages, 0) A
 FROM ingest_runs LEFT JOIN ends USING (run_id)"""
 
 EXTRACTED_RECORDS_AS_SENT = f"""
-WITH RECURSIVE {_RECORDS}
+WITH RECURSIVE {RUN_RECORDS}
 SELECT run_id, page, position, {long_at("doc", "id")} AS issue_id,
        {normal_time_at("doc", "updated_at")} AS updated_at, doc::VARCHAR AS record
 FROM records"""
@@ -221,21 +221,55 @@ SELECT ingestion_date, repository_url,
        if(accepted, new_time, old_time) AS last_updated_at
 FROM stored FULL JOIN offered USING (ingestion_date, repository_url)"""
 
-STAGED_AFTER_INGEST = f"""
+_AFTER_INGEST = f"""
 WITH RECURSIVE {DAILY_BATCHES},
 warehouse AS (
     SELECT id, number, title, state, pull_request, comments, "user", milestone, updated_at,
-           closed_at, ingestion_date, _loaded_at
+           closed_at, ingestion_date, _loaded_at, body
     FROM issue_history ANTI JOIN batches USING (ingestion_date)
     UNION ALL
     SELECT {long_at("doc", "id")}, {long_at("doc", "number")}, {text_at("doc", "title")},
            {text_at("doc", "state")}, {text_at("doc", "pull_request")},
            {long_at("doc", "comments")}, {text_at("doc", "user")}, {text_at("doc", "milestone")},
            {utc_time(text_at("doc", "updated_at"))}, {utc_time(text_at("doc", "closed_at"))},
-           ingestion_date, {LOAD_TIME}
+           ingestion_date, {LOAD_TIME}, {text_at("doc", "body")}
     FROM batches
+)"""
+
+STAGED_AFTER_INGEST = f"{_AFTER_INGEST} SELECT {_SUMMARY} {latest('warehouse')}"
+
+STAGED_FROM_DATABASE = f"""
+{_AFTER_INGEST}
+SELECT * EXCLUDE (issue_number) FROM (
+    SELECT {_SUMMARY.replace(" title,", " title, body AS issue_body,")} {latest("warehouse")}
+)"""
+
+TASK_LEDGER = f"""
+WITH RECURSIVE {DAILY_BATCHES},
+good AS (SELECT run_id FROM checked_walk GROUP BY run_id HAVING count(trouble) = 0),
+fetched AS (SELECT ingestion_date, {long_at("doc", "id")} AS id FROM batches),
+days AS (
+    SELECT started_at::DATE AS day, count(*) - count(good.run_id) AS failed
+    FROM ingest_runs LEFT JOIN good USING (run_id) GROUP BY ALL
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM fetched WHERE ingestion_date = day) AS n,
+           (SELECT count(*) FROM issue_history WHERE ingestion_date = day) AS before,
+           (SELECT count(*) FROM (
+                SELECT id FROM fetched WHERE ingestion_date <= day UNION
+                SELECT id FROM issue_history
+                WHERE ingestion_date > day
+                   OR ingestion_date NOT IN (SELECT ingestion_date FROM fetched)
+           )) AS staged
+    FROM days
 )
-SELECT {_SUMMARY} {latest("warehouse")}"""
+SELECT day AS ingestion_date, task,
+       CASE WHEN task = 'fetch' AND failed > 0 THEN 'failed'
+            WHEN task IN ('land', 'load') AND n = 0 THEN 'skipped' ELSE 'succeeded' END AS status,
+       CASE WHEN task = 'stage' THEN staged WHEN task = 'load' AND n = 0 THEN before
+            ELSE n END AS row_count,
+       if(task = 'fetch', failed, 0) AS failed_runs
+FROM counted, unnest(['fetch', 'land', 'load', 'stage']) AS tasks(task)"""
 
 STAGED_EVENTS = f"""
 WITH valid AS (

@@ -7,13 +7,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.forms import wire_json
 from daybook.operators.partitioning import spread
 from daybook.plans.feeds import ISSUES, PRODUCT_EVENTS, Layers
 from daybook.plans.ingest import extract
 from daybook.plans.ingest.daily import ingest_days, ingest_rows
 from daybook.plans.ingest.land import gate_batches, land_days
-from daybook.plans.ingest.load import Outcome, load_day, load_slices
+from daybook.plans.ingest.load import Outcome, load_day, load_days, load_slices
+from daybook.plans.ingest.tasks import DailyTasks
 from daybook.records import DAY, ISSUE, LOADED_AT
 from daybook.scratch import materialize
 from daybook.sources import recorded
@@ -21,9 +21,11 @@ from daybook.sources.tables import EVENTS, HISTORY, LANDED, PAYLOADS, RESPONSES,
 from daybook.stores.daily import days_of
 from daybook.stores.database import DatabaseTable
 from daybook.stores.jdbc import Database
+from daybook.stores.versioned import store_table
 
 # A fixed load time makes the results repeatable.
 LOAD_TIME = datetime(2026, 3, 16)
+DATABASE_TABLE = f"raw.{ISSUES.table}"
 
 ISSUE_SUMMARY = (
     "issue_id",
@@ -56,23 +58,19 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.run_outcomes(RUNS.read(spark, data_dir), RESPONSES.read(spark, data_dir), ISSUE)
 
 
-def extract_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every good run as wire JSON, stored for the landing task."""
-    return hand_over_issues(RUNS.read(spark, data_dir), RESPONSES.read(spark, data_dir))
-
-
-def hand_over_issues(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Store the issues of every good run as JSON that passes validation again."""
-    records = extract.extract(runs, responses, ISSUE).records()
-    return materialize(
-        records.select(
-            "run_id",
-            "page",
-            "position",
-            F.col("record.id").alias("issue_id"),
-            "record.updated_at",
-            wire_json("record", ISSUE).alias("record"),
-        )
+def extract_issues(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The records of every good run as wire JSON, stored at `target` as payloads to be landed."""
+    fetched = extract.extract(RUNS.read(spark, data_dir), RESPONSES.read(spark, data_dir), ISSUE)
+    payloads = fetched.payloads(fetched.fruitful_runs())
+    rows = payloads.select("*", "record.id", "record.updated_at").drop("record")
+    stored = store_table(rows, target)
+    return stored.read().selectExpr(
+        "batch_id AS run_id",
+        "page",
+        "position",
+        "id AS issue_id",
+        "updated_at",
+        "payload AS record",
     )
 
 
@@ -145,8 +143,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history table after loading every landed day."""
     warehouse = Layers.temporary(spark, ISSUES, HISTORY.read(spark, data_dir)).warehouse
     landed = LANDED.read(spark, data_dir)
-    for day in days_of(landed):
-        load_day(landed, day, warehouse, ISSUE, LOAD_TIME)
+    load_days(landed, days_of(landed), warehouse, ISSUE, LOAD_TIME)
     return warehouse.read()
 
 
@@ -191,37 +188,36 @@ def repository_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession, data_dir: str, database: Database | None = None, name: str = DATABASE_TABLE
 ) -> DataFrame:
     """Each day of the database table after loading every landed day in its own transaction."""
-    landed = LANDED.read(spark, data_dir)
-    with _database_table(spark, database).temporary_copy(HISTORY.read(spark, data_dir)) as table:
-        loads = [load_day(landed, day, table, ISSUE, LOAD_TIME) for day in days_of(landed)]
-        outcomes = spark.createDataFrame(
-            [(load.day, load.outcome.value) for load in loads], f"{DAY} date, outcome string"
-        )
-        return materialize(
-            table.read()
-            .withColumn("stored", F.lit(True))
-            .unionByName(outcomes, allowMissingColumns=True)
-            .groupBy(DAY)
-            .agg(
-                F.coalesce(F.max("outcome"), F.lit(Outcome.UNTOUCHED.value)).alias("outcome"),
-                F.count("stored").alias("row_count"),
-                F.count_distinct("id").alias("issues"),
-                F.count("pull_request").alias("pull_requests"),
-                F.max("updated_at").alias("last_updated_at"),
-                F.max(LOADED_AT).alias("loaded_at"),
-            )
+    landed, table = LANDED.read(spark, data_dir), _history_table(spark, data_dir, database, name)
+    loads = load_days(landed, days_of(landed), table, ISSUE, LOAD_TIME)
+    outcomes = spark.createDataFrame(
+        [(load.day, load.outcome.value) for load in loads], f"{DAY} date, outcome string"
+    )
+    return materialize(
+        table.read()
+        .withColumn("stored", F.lit(True))
+        .unionByName(outcomes, allowMissingColumns=True)
+        .groupBy(DAY)
+        .agg(
+            F.coalesce(F.max("outcome"), F.lit(Outcome.UNTOUCHED.value)).alias("outcome"),
+            F.count("stored").alias("row_count"),
+            F.count_distinct("id").alias("issues"),
+            F.count("pull_request").alias("pull_requests"),
+            F.max("updated_at").alias("last_updated_at"),
+            F.max(LOADED_AT).alias("loaded_at"),
         )
+    )
 
 
 def database_staging(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession, data_dir: str, database: Database | None = None, name: str = DATABASE_TABLE
 ) -> DataFrame:
     """The current state of every issue, staged from what a database table gives back."""
-    with _database_table(spark, database).temporary_copy(HISTORY.read(spark, data_dir)) as table:
-        return materialize(ISSUES.model.only(*ISSUE_SUMMARY, "issue_body").stage(table.read()))
+    table = _history_table(spark, data_dir, database, name)
+    return ISSUES.model.only(*ISSUE_SUMMARY, "issue_body").stage(table.read())
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +229,26 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.staged().select(*ISSUE_SUMMARY)
 
 
+def daily_ingest_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, name: str = DATABASE_TABLE
+) -> DataFrame:
+    """The staging view after the whole daily job has run with its history in a database."""
+    runs, table = RUNS.read(spark, data_dir), _history_table(spark, data_dir, database, name)
+    layers = Layers.temporary(spark, ISSUES).in_database(table.database, name)
+    days = days_of(runs, "started_at")
+    ingest_days(runs, RESPONSES.read(spark, data_dir), days, LOAD_TIME, layers)
+    return layers.staged().select("issue_id", "title", "issue_body", *ISSUE_SUMMARY[3:])
+
+
+def daily_task_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after fetching, landing, loading and staging each day as separate tasks."""
+    runs = RUNS.read(spark, data_dir)
+    tasks = DailyTasks(Layers.temporary(spark, ISSUES, HISTORY.read(spark, data_dir)), LOAD_TIME)
+    for day in days_of(runs, "started_at"):
+        tasks.run_day(day, runs, RESPONSES.read(spark, data_dir))
+    return tasks.ledger.read()
+
+
 def events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of product events, taken through the same layers as issues."""
     layers = Layers.temporary(spark, PRODUCT_EVENTS)
@@ -240,6 +256,10 @@ def events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.staged()
 
 
-def _database_table(spark: SparkSession, database: Database | None) -> DatabaseTable:
-    database = database or Database.from_session(spark)
-    return DatabaseTable(database, ISSUES.table, ISSUE, split_column=ISSUES.model.key)
+def _history_table(
+    spark: SparkSession, data_dir: str, database: Database | None, name: str
+) -> DatabaseTable:
+    """The table `name`, created if it is missing, with the days of the folder's history."""
+    table = DatabaseTable(database or Database.from_session(spark), name, ISSUE, ISSUES.model.key)
+    table.replace_days(HISTORY.read(spark, data_dir))
+    return table

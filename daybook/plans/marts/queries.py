@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.marts import backlog, flow, labels, people
-from daybook.scratch import materialize
 from daybook.sources.tables import HISTORY
+from daybook.stores.versioned import store_table
 
 
-def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of accounts, following renamed logins."""
-    return materialize(people.accounts(HISTORY.read(spark, data_dir)))
+def user_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The accounts under their latest logins, stored as the table at `target`."""
+    return store_table(people.accounts(HISTORY.read(spark, data_dir)), target).read()
 
 
 def assignee_workload(spark: SparkSession, data_dir: str) -> DataFrame:

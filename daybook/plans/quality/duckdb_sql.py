@@ -12,6 +12,7 @@ from daybook.plans.duckdb_sql import (
     text_at,
     utc_time,
 )
+from daybook.plans.ingest.duckdb_sql import RUN_RECORDS
 from daybook.records import DAY, ISSUE
 
 CHECK_REPORT = f"""
@@ -156,3 +157,33 @@ UNREADABLE_LANDED_TIMES = " UNION ALL ".join(
         FROM landed_issues WHERE {column} IS NOT NULL AND {utc_time(column)} IS NULL"""
     for column in ("created_at", "updated_at", "closed_at")
 )
+
+_POLLED = RUN_RECORDS.replace("api_responses", "poll_responses").replace("ingest_runs", "poll_runs")
+
+DRIFTED_ISSUES = f"""
+WITH RECURSIVE {_POLLED},
+listed AS (
+    SELECT run_id, owner, repo, row(started_at, run_id) AS turn, page,
+           {long_at("doc", "id")} AS issue_id, {long_at("doc", "number")} AS number,
+           lead(number) OVER in_run AS next_number, lead(page) OVER in_run AS next_page
+    FROM records JOIN poll_runs USING (run_id)
+    SEMI JOIN ({latest("walk", "run_id, response_id", "page")}) USING (run_id, page)
+    WINDOW in_run AS (PARTITION BY run_id ORDER BY page, position)
+),
+issues AS (
+    SELECT owner, repo, issue_id, min(number) AS least, min(turn) AS first, max(turn) AS last
+    FROM listed GROUP BY ALL
+),
+lengths AS (SELECT run_id, count(DISTINCT response_id) AS pages FROM walk GROUP BY ALL),
+missed AS (
+    SELECT run_id, issues.issue_id, owner, repo, 'skipped' AS kind, min(page) AS page,
+           0 AS pages_seen
+    FROM listed JOIN lengths USING (run_id) JOIN issues USING (owner, repo)
+    WHERE next_page IS DISTINCT FROM page AND page < pages AND first < turn AND turn < last
+      AND least < number AND (least > next_number) IS NOT FALSE
+    GROUP BY ALL
+)
+FROM missed ANTI JOIN listed USING (run_id, issue_id)
+UNION ALL
+SELECT run_id, issue_id, owner, repo, 'repeated', min(page), count(DISTINCT page)::INT
+FROM listed GROUP BY ALL HAVING count(DISTINCT page) > 1"""

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from daybook.operators import checks, sketches
 from daybook.plans.feeds import ISSUES
-from daybook.plans.quality import audits, completeness
+from daybook.plans.ingest.extract import extract
+from daybook.plans.quality import audits, completeness, drift
 from daybook.plans.snapshots import nested
 from daybook.records import DAY, ISSUE, STATES
-from daybook.scratch import materialize
-from daybook.sources.tables import HISTORY, LANDED
+from daybook.sources.tables import HISTORY, LANDED, POLL_RESPONSES, POLL_RUNS
 from daybook.stores.daily import days_of
+from daybook.stores.versioned import store_table
 
 # With the sketch's error of 0.05%, this finds every key from 0.5% up and none below 0.4%.
 HEAVY_KEY_SHARE = 0.0045
@@ -69,6 +70,12 @@ def issue_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.number_gaps(HISTORY.read(spark, data_dir))
 
 
+def pagination_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues that a polling run got twice or skipped, because the list moved meanwhile."""
+    runs, responses = POLL_RUNS.read(spark, data_dir), POLL_RESPONSES.read(spark, data_dir)
+    return drift.find_drift(extract(runs, responses, ISSUE))
+
+
 def repository_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renamed repositories and transferred issues, found by issues that changed their URL."""
     return completeness.repository_moves(HISTORY.read(spark, data_dir))
@@ -84,14 +91,20 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.profile_columns(HISTORY.read(spark, data_dir), by=DAY)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct issues, authors and repositories per day and to date, from stored daily sketches."""
+def approx_distinct_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Distinct issues, authors and repositories per day and to date.
+
+    The daily sketches behind them are stored as the table at `target`.
+    """
     measures = {
         "issues": F.col("id"),
         "authors": nested("user.id"),
         "repositories": F.col("repository_url"),
     }
-    stored = materialize(sketches.distinct_sketches(HISTORY.read(spark, data_dir), DAY, measures))
+    daily = sketches.distinct_sketches(HISTORY.read(spark, data_dir), DAY, measures)
+    stored = store_table(daily, target).read()
     return sketches.running_distinct_counts(stored, DAY).withColumnsRenamed(
         {"estimate": "day_estimate", "running_estimate": "to_date_estimate"}
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,12 +14,18 @@ from daybook.operators.forms import wire_json
 from daybook.operators.partitioning import row_identity, spread
 from daybook.operators.validation import validate_records
 from daybook.plans.feeds import ISSUES
-from daybook.plans.ingest.land import gate_batches, land_days, land_or_quarantine
+from daybook.plans.ingest.land import (
+    gate_batches,
+    land_days,
+    land_or_quarantine,
+    release_quarantined,
+)
 from daybook.plans.validation import reports
 from daybook.records import DAY, ISSUE
+from daybook.records.issue import WIDENED_ISSUE
 from daybook.scratch import scratch_folder
 from daybook.sources.tables import LANDED, PAYLOADS, RESPONSES
-from daybook.stores.daily import landing_layer
+from daybook.stores.daily import DailyFolder, landing_layer
 
 
 def json_page_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +81,7 @@ def validate_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each payload went when valid ones are landed and the rest is quarantined."""
-    root = scratch_folder(spark, "landing")
-    landing = landing_layer(spark, root, ISSUES.source, ISSUE, lineage="payload_id bigint")
-    payloads = _payloads(spark, data_dir).withColumn(DAY, F.col("fetched_at").cast("date"))
-    checked = validate_records(payloads, "payload", ISSUE)
-    result = land_or_quarantine(checked, landing, f"{root}/quarantine")
+    landing, quarantine = _screen_payloads(spark, data_dir)
     landed = landing.read().selectExpr(
         "payload_id",
         DAY,
@@ -85,7 +89,7 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         "id AS issue_id",
         "cast(array() AS array<string>) AS violations",
     )
-    quarantined = result.quarantine.read().select(
+    quarantined = quarantine.read().select(
         "payload_id",
         DAY,
         F.lit("quarantined").alias("destination"),
@@ -95,6 +99,25 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.unionByName(quarantined)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each payload is after those in quarantine that pass the widened schema are landed."""
+    landing, quarantine = _screen_payloads(spark, data_dir)
+    landing = replace(landing, schema=StructType(list(landing.schema)).add("released", "boolean"))
+    release_quarantined(quarantine, landing, WIDENED_ISSUE)
+    landed = landing.read().selectExpr(
+        "payload_id",
+        DAY,
+        "if(released, 'released', 'landed') AS status",
+        "cast(array() AS array<string>) AS violations",
+        "id AS issue_id",
+        "state",
+        "reactions.thumbs_up",
+        "updated_at",
+    )
+    held = quarantine.read().selectExpr("payload_id", DAY, "'quarantined' AS status", "violations")
+    return landed.unionByName(held, allowMissingColumns=True)
+
+
 def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed issues as wire JSON, with the verdict and some values of reading that JSON again."""
     scan = LANDED.read(spark, data_dir)
@@ -121,3 +144,12 @@ def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(PAYLOADS.read(spark, data_dir), "payload_id")
+
+
+def _screen_payloads(spark: SparkSession, data_dir: str) -> tuple[DailyFolder, DailyFolder]:
+    """A new landing layer with the valid payloads, and a quarantine with the rest."""
+    root = scratch_folder(spark, "landing")
+    landing = landing_layer(spark, root, ISSUES.source, ISSUE, lineage="payload_id bigint")
+    payloads = _payloads(spark, data_dir).withColumn(DAY, F.col("fetched_at").cast("date"))
+    checked = validate_records(payloads, "payload", ISSUE)
+    return landing, land_or_quarantine(checked, landing, f"{root}/quarantine").quarantine

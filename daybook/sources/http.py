@@ -45,14 +45,17 @@ def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float) -> Re
                 ratelimit_remaining=response.headers["X-RateLimit-Remaining"],
                 ratelimit_reset=response.headers["X-RateLimit-Reset"],
             )
-    except (OSError, HTTPException, UnicodeError) as error:
+    except (OSError, HTTPException, ValueError) as error:
         log.warning("No usable response from %s: %s", url, error)
         return Reply()
 
 
 def same_origin(one: str, other: str) -> bool:
-    """Whether two URLs have the same scheme, host and port."""
-    return urlsplit(one)[:2] == urlsplit(other)[:2]
+    """Whether two URLs have the same scheme, host and port. A broken URL has none."""
+    try:
+        return urlsplit(one)[:2] == urlsplit(other)[:2]
+    except ValueError:
+        return False
 
 
 class SameOriginRedirects(HTTPRedirectHandler):

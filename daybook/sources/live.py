@@ -38,14 +38,16 @@ class RestService:
     Attributes:
         token_variable: the executors' environment variable that holds the bearer token. The token
             itself is never part of a plan, a log or the recording.
-        connections: how many tasks fetch at the same time.
-        requests_per_hour: the quota, which those tasks share evenly.
+        connections: how many tasks may fetch at the same time.
+        requests_per_hour: the quota, which the tasks that have runs share evenly.
+        max_retries: how often a throttled request is sent again.
     """
 
     base_url: str
     token_variable: str = "DAYBOOK_API_TOKEN"
     connections: int = 8
     requests_per_hour: float = 5_000
+    max_retries: int = protocol.MAX_RETRIES
     timeout_seconds: float = 30.0
     transport: Transport = http_get
     now: Callable[[], float] = time.time
@@ -66,19 +68,20 @@ def record_responses(runs: DataFrame, service: RestService) -> DataFrame:
     """
     exchange = StructType(StructType.fromDDL(RESPONSES.schema).fields[1:])
     arrow_schema = to_arrow_schema(exchange)
+    requests = protocol.plan_requests(runs, service.base_url).where("first_url IS NOT NULL")
+    task = F.pmod(F.hash("run_id"), service.connections)
+    busy_tasks = requests.select(task).distinct().count()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connection = Connection(service)
+        connection = Connection(service, busy_tasks)
         for batch in batches:
             for request in batch.to_pylist():
                 for row in connection.exchanges(**request):
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     return materialize(
-        protocol.plan_requests(runs, service.base_url)
-        .where("first_url IS NOT NULL")
-        .select("run_id", "first_url", "max_pages")
-        .repartition(service.connections, "run_id")
+        requests.select("run_id", "first_url", "max_pages")
+        .repartitionById(service.connections, task)
         .sortWithinPartitions("run_id")
         .mapInArrow(fetch, exchange)
         .select(F.monotonically_increasing_id().alias("response_id"), "*")
@@ -88,16 +91,16 @@ def record_responses(runs: DataFrame, service: RestService) -> DataFrame:
 class Connection:
     """One task's share of the service: it sends a request whenever its next turn has come."""
 
-    def __init__(self, service: RestService) -> None:
+    def __init__(self, service: RestService, busy_tasks: int = 1) -> None:
         self._service = service
-        self._spacing = 3_600 * service.connections / service.requests_per_hour
+        self._spacing = 3_600 * busy_tasks / service.requests_per_hour
         self._next_turn = 0.0
 
     def exchanges(self, run_id: int, first_url: str, max_pages: int) -> Iterator[dict]:
         """The exchanges of one run, up to its last page or its first failure."""
         url, pages_read, throttled = first_url, set(), 0
         while url not in pages_read and len(pages_read) < max_pages:
-            sent_at, reply = self._send(run_id, url)
+            sent_at, reply = self._send(url)
             yield {"run_id": run_id, "request_url": url, "requested_at": sent_at, **vars(reply)}
             if _is_throttled(reply):
                 throttled += 1
@@ -110,15 +113,15 @@ class Connection:
             pages_read.add(url)
             url, throttled = link[1], 0
             if not same_origin(url, first_url):
-                log.warning("Run %d links to another host, which is not sent the token", run_id)
+                log.warning("Run %d ends at a link that is broken or leaves the host", run_id)
                 return
 
-    def _send(self, run_id: int, url: str) -> tuple[datetime, Reply]:
+    def _send(self, url: str) -> tuple[datetime, Reply]:
         service = self._service
         headers = {
             **_API_HEADERS,
             "Authorization": f"Bearer {service.token()}",
-            "User-Agent": f"daybook run/{run_id}",
+            "User-Agent": "daybook",
         }
         early = self._next_turn - service.now()
         if early > 0:
@@ -132,7 +135,7 @@ class Connection:
         """Put off the next turn as `recorded.throttle_waits` describes; false means give up."""
         header = reply.ratelimit_reset if reply.retry_after is None else reply.retry_after
         number = re.match(protocol.SECONDS_HEADER, str(2**attempt) if header is None else header)
-        if attempt > protocol.MAX_RETRIES or number is None:
+        if attempt > self._service.max_retries or number is None:
             return False
         now, wait = self._service.now(), float(number[1])
         if reply.retry_after is None and header is not None:

@@ -34,6 +34,10 @@ RESPONSES = Table(
     " ratelimit_reset string, body string",
 )
 
+# The same for repositories that are fetched several times a day.
+POLL_RUNS = Table("poll_runs", RUNS.schema)
+POLL_RESPONSES = Table("poll_responses", RESPONSES.schema)
+
 # One row per record handed from fetching to landing, as JSON text that is not yet validated.
 PAYLOADS = Table(
     "issue_payloads",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -17,7 +19,12 @@ from daybook.records import DAY, Record
 from daybook.session import no_rows
 from daybook.stores.batch_log import BATCH
 
+log = logging.getLogger(__name__)
+
 _DAY_PREFIX = f"{DAY}="
+# The leading dot hides the journal from readers of the folder.
+_JOURNAL = ".rewrites"
+_APPLIED = "_APPLIED"
 
 
 @dataclass(frozen=True)
@@ -60,12 +67,63 @@ class DailyFolder:
         write that fails changes nothing. There is no shuffle: a large day is written by as many
         tasks as hold its rows.
         """
-        self._overwrite(self._conform(rows), DAY)
+        self.finish_rewrites()
+        self._write(rows)
+
+    def clear_days(self, days: Iterable[date]) -> None:
+        """Replace those of `days` that are stored with no rows."""
+        self.finish_rewrites()
+        nothing = no_rows(self.spark, self.schema).drop(DAY)
+        for day in set(days).intersection(self.days()):
+            nothing.write.mode("overwrite").parquet(self.folder(day))
+
+    def replace_parts(self, rows: DataFrame, column: str) -> None:
+        """Replace the subfolder that each day has for each value of `column` in `rows`."""
+        self._overwrite(self._conform(rows), DAY, column)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to its days. Adding the same batch again leaves a single copy."""
         self._overwrite(self._conform(rows).withColumn(BATCH, F.lit(batch_id)), DAY, BATCH)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to their days. A stop may leave only some of them added."""
+        self.finish_rewrites()
+        self._conform(rows).write.mode("append").partitionBy(DAY).parquet(self.path)
+
+    def rewrite_days(self, rows: DataFrame) -> None:
+        """Replace days with `rows` that were derived from those same days.
+
+        Spark swaps a day's folder by removing the old one first. A loaded day can be loaded again
+        after a crash at that moment, but these rows would have no other copy. They are therefore
+        written to a journal first, from which `finish_rewrites` completes the job.
+        """
+        entry = self._journal.make_child(uuid.uuid4().hex)
+        entry.commit(self._conform(rows))
+        self._apply(entry)
+        entry.remove()
+
+    def finish_rewrites(self) -> None:
+        """Complete any rewrite that was interrupted. Call this before deriving rows to rewrite."""
+        for entry in self.journal_entries():
+            if entry.is_committed() and not (entry / _APPLIED).exists():
+                log.warning("Finishing an interrupted rewrite of %s", self.path)
+                self._apply(entry)
+
+    def journal_entries(self) -> list[Folder]:
+        """The copies of rows that interrupted rewrites have left behind."""
+        return [self._journal / name for name in self._journal.names()]
+
+    @property
+    def _journal(self) -> Folder:
+        return Folder(self.spark, self.path) / _JOURNAL
+
+    def _apply(self, entry: Folder) -> None:
+        self._write(self.spark.read.schema(self.schema).parquet(entry.path))
+        entry.mark(_APPLIED)
+
+    def _write(self, rows: DataFrame) -> None:
+        self._overwrite(self._conform(rows), DAY)
+
     def _overwrite(self, rows: DataFrame, *folders: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*folders).parquet(self.path)

@@ -69,17 +69,25 @@ class Transaction:
         finally:
             prepared.close()
 
-    def has_table(self, name: str) -> bool:
-        schema = self._connection.getSchema()
+    def has_schema(self, name: str) -> bool:
+        return _any_row(self._connection.getMetaData().getSchemas(None, name), TABLE_SCHEM=name)
+
+    def has_table(self, dotted_name: str) -> bool:
+        schema, _, name = dotted_name.rpartition(".")
+        schema = schema or self._connection.getSchema()
         matches = self._connection.getMetaData().getTables(None, schema, name, None)
-        try:
-            # The name was taken as a pattern, in which an underscore matches anything.
-            while matches.next():
-                if matches.getString("TABLE_NAME") == name:
-                    return True
-            return False
-        finally:
-            matches.close()
+        return _any_row(matches, TABLE_SCHEM=schema, TABLE_NAME=name)
+
+
+def _any_row(matches: JavaObject, **wanted: str) -> bool:
+    """Look for exact names, as a search takes them as patterns in which `_` matches anything."""
+    try:
+        while matches.next():
+            if all(matches.getString(column) == name for column, name in wanted.items()):
+                return True
+        return False
+    finally:
+        matches.close()
 
 
 @dataclass(frozen=True)
@@ -163,3 +171,8 @@ class Database:
 def quoted(name: str) -> str:
     """A case-sensitive SQL identifier."""
     return '"' + name.replace('"', '""') + '"'
+
+
+def quoted_table(dotted_name: str) -> str:
+    """A table's name, which may begin with that of its schema, as `raw.issues` does."""
+    return ".".join(map(quoted, dotted_name.rsplit(".", 1)))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from daybook.folders import Folder, OwnFolder
+from daybook.scratch import scratch_folder
 from daybook.session import no_rows
 
 _PREFIX = "version-"
@@ -13,7 +15,8 @@ _PREFIX = "version-"
 class VersionedTable:
     """Parquet under `path/version-N`. The table is its highest version whose write completed."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        self.path = path
         self._spark = spark
         self._root = Folder(spark, path)
         self._schema = schema
@@ -42,3 +45,11 @@ class VersionedTable:
 
     def _versions(self) -> list[str]:
         return [name for name in self._root.names() if name.startswith(_PREFIX)]
+
+
+def store_table(rows: DataFrame, path: str | None) -> VersionedTable:
+    """Store `rows` as the next version of the table at `path`, or else in a scratch folder."""
+    spark = rows.sparkSession
+    table = VersionedTable(spark, path or scratch_folder(spark, "table"), rows.schema)
+    table.replace(rows)
+    return table

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from daybook.records import DAY, ISSUE
-from daybook.sources.tables import EVENTS, HISTORY, LANDED, PAYLOADS, RESPONSES, RUNS
+from daybook.sources.tables import EVENTS, HISTORY
 
 _NO_OBJECT = ["null", "", "[]", "12", '"text"', "{}", '{"id": null}', '{"id": 5', '{"id": 5} x']
 _ACCOUNTS = ['{"id": "-41", "login": 404}', '{"id": 41.0, "login": null}', '{"login": "no-id"}']
@@ -44,14 +44,13 @@ Dirtier = Callable[[list[dict], random.Random], list[dict]]
 
 def write_dirty_tables(source: Path, target: Path) -> None:
     dirtiers: dict[str, Dirtier] = {HISTORY.name: _dirty_history, EVENTS.name: _dirty_events}
-    for table in (RUNS, RESPONSES, PAYLOADS, LANDED, HISTORY, EVENTS):
-        name = f"{table.name}.parquet"
-        if table.name not in dirtiers:
-            shutil.copyfile(source / name, target / name)
+    for table in source.glob("*.parquet"):
+        if table.stem not in dirtiers:
+            shutil.copyfile(table, target / table.name)
             continue
-        clean = pq.read_table(source / name)
-        rows = dirtiers[table.name](clean.to_pylist(), random.Random(0))
-        pq.write_table(pa.Table.from_pylist(rows, clean.schema), target / name)
+        clean = pq.read_table(table)
+        rows = dirtiers[table.stem](clean.to_pylist(), random.Random(0))
+        pq.write_table(pa.Table.from_pylist(rows, clean.schema), target / table.name)
 
 
 def _dirty_history(rows: list[dict], chance: random.Random) -> list[dict]:

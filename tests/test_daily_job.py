@@ -9,14 +9,17 @@ import pytest
 from daybook.cli import main
 from daybook.plans.feeds import ISSUES, PRODUCT_EVENTS, Layers
 from daybook.plans.ingest import duckdb_sql, queries
-from daybook.plans.ingest.daily import check_reports, ingest_days, ingest_rows
+from daybook.plans.ingest.daily import check_reports, fetch_outcomes, ingest_days, ingest_rows
+from daybook.plans.ingest.land import gate_batches
 from daybook.plans.ingest.load import DayLoad, Outcome
+from daybook.plans.ingest.tasks import DailyTasks
 from daybook.plans.validation.queries import json_roundtrip
 from daybook.records import DAY, ISSUE
 from daybook.sources.protocol import DEFAULT_BASE_URL
-from daybook.sources.tables import EVENTS
+from daybook.sources.tables import EVENTS, PAYLOADS
 from daybook.stores.database import DatabaseTable
 from daybook.stores.jdbc import URL_SETTING, Database
+from daybook.stores.versioned import VersionedTable
 from daybook.stores.warehouse import Warehouse
 from tests.support import plain_validation
 from tests.support.compare import as_dicts, as_tuples, assert_same_rows, run_sql
@@ -101,7 +104,7 @@ def test_command_line(spark, fetches, tmp_path):
     place = ["--root", str(tmp_path), "--database", "from_command_line"]
     inputs = ["--runs", str(tmp_path / "runs"), "--responses", str(tmp_path / "responses")]
     days = ["--days", "2026-03-01", "2026-03-03"]
-    assert main(["ingest", *place, *inputs, *days, "--base-url", DEFAULT_BASE_URL]) == 0
+    assert main(["ingest", *place, *inputs, *days, "--base-url", DEFAULT_BASE_URL]) == 1
     assert main(["expire", *place, "--keep-days", "1"]) == 0
     staged = spark.table("from_command_line.staging_issues")
     assert as_tuples(staged, "issue_id", DAY) == [(2, day(1)), (4, day(1)), (5, day(3))]
@@ -116,13 +119,43 @@ def test_command_line_from_named_repositories_into_a_database(spark, settings, t
     responses(spark, response(1, [1, 2])).write.parquet(recording)
     common = ["--root", str(tmp_path), "--database", "by_name", "--days", "2026-03-08"]
     source = ["--repositories", "acme/widgets", "--responses", recording]
-    assert main(["ingest", *common, *source, "--base-url", DEFAULT_BASE_URL]) == 0
-
     database = Database.embedded(spark)
     settings({URL_SETTING: database.url})
-    assert main(["load-database", *common]) == 0
-    stored = DatabaseTable(database, ISSUES.table, ISSUE, split_column="id").read()
+    target = ["--jdbc-table", "raw.issues"]
+    assert main(["ingest", *common, *source, *target, "--base-url", DEFAULT_BASE_URL]) == 0
+    stored = DatabaseTable(database, "raw.issues", ISSUE, split_column="id").read()
     assert as_tuples(stored, "id", DAY) == [(1, day(8)), (2, day(8))]
+    checks = check_reports(Layers.under(spark, ISSUES, str(tmp_path), "by_name")).read()
+    assert as_tuples(checks, "passed") == [(True,)] * 5
+
+
+def test_an_expired_token_fails_the_job_and_is_kept_as_an_outcome(spark, layers):
+    refused = responses(spark, response(status_code=401))
+    report = ingest_days(runs(spark, run()), refused, [day(1)], at(9), layers)
+    assert (report.succeeded, report.failed_runs) == (False, {"http_error": 1})
+    assert as_tuples(fetch_outcomes(layers).read(), "run_id", "outcome") == [(1, "http_error")]
+
+
+def test_tasks_start_on_their_own_and_a_failed_fetch_fails_the_command(spark, fetches, tmp_path):
+    for name, rows in zip(("runs", "responses"), fetches):
+        rows.write.parquet(str(tmp_path / name))
+    tasks = DailyTasks(Layers.under(spark, ISSUES, str(tmp_path), "by_task"), at(9))
+    # Left from an earlier run. Day 2 hands over nothing, so this must not be loaded.
+    tasks.layers.landing.replace_days(landed(spark, landed_row(9, 2)))
+    command = ["tasks", "--root", str(tmp_path), "--database", "by_task"]
+    command += ["--days", "2026-03-01", "2026-03-02", "--only"]
+    inputs = ["--runs", str(tmp_path / "runs"), "--responses", str(tmp_path / "responses")]
+    assert main([*command, "fetch", *inputs, "--base-url", DEFAULT_BASE_URL]) == 1
+    assert main([*command, "land"]) == main([*command, "load"]) == 0
+    assert as_tuples(tasks.ledger.read()) == [
+        (day(1), "fetch", "failed", 3, 1),
+        (day(1), "land", "succeeded", 3, 0),
+        (day(1), "load", "succeeded", 3, 0),
+        (day(2), "fetch", "failed", 0, 1),
+        (day(2), "land", "skipped", 1, 0),
+        (day(2), "load", "skipped", 0, 0),
+    ]
+    assert as_tuples(tasks.outcomes(day(2)).read(), "run_id", "outcome") == [(6, "http_error")]
 
 
 def test_command_line_stores_a_query(spark, tmp_path):
@@ -134,12 +167,17 @@ def test_command_line_stores_a_query(spark, tmp_path):
         main(["query", "quality.unheard_of", *places])
 
 
-def test_extracted_records_are_the_sent_ones_in_normal_form(spark, data_dir):
+def test_extracted_records_are_the_sent_ones_and_can_be_landed(spark, data_dir, tmp_path):
     expected = run_sql(duckdb_sql.EXTRACTED_RECORDS_AS_SENT, data_dir)
     for row in expected:
         normal, _ = plain_validation.check(plain_validation.parse(row["record"]), ISSUE)
         row["record"] = json.dumps(normal, default=float)
-    assert_same_rows(as_dicts(queries.extract_issues(spark, data_dir)), expected, ["record"])
+    extracted = queries.extract_issues(spark, data_dir, str(tmp_path))
+    assert_same_rows(as_dicts(extracted), expected, ["record"])
+
+    stored = VersionedTable(spark, str(tmp_path), PAYLOADS.schema).read()
+    accepted = gate_batches(stored, ISSUE).accepted
+    assert as_tuples(accepted, "batch_id", "id") == as_tuples(extracted, "run_id", "issue_id")
 
 
 def test_landed_records_turn_back_into_wire_json(spark, data_dir):

@@ -69,7 +69,7 @@ def test_one_bad_payload_rejects_its_batch_only(spark, caplog):
         (2, 3, 2, 2, False, "title", "required"),
     ]
     assert as_tuples(gated.accepted, "batch_id", "id", DAY) == [(1, 1, day(1))]
-    assert "Batch 2 is rejected: payload 2 breaks rule required at title" in caplog.text
+    assert "1 with rule required, such as title of payload 2 in batch 2" in caplog.text
 
 
 def test_quarantine_keeps_bad_payloads_unchanged_and_once(spark, layers):
@@ -84,6 +84,19 @@ def test_quarantine_keeps_bad_payloads_unchanged_and_once(spark, layers):
     ]
 
 
+def test_a_changed_payload_moves_to_the_other_output(spark, layers):
+    def screen(*states: str) -> tuple[list, int]:
+        documents = (issue(n, state=state) for n, state in enumerate(states))
+        rows = payloads(spark, *({"payload": json.dumps(document)} for document in documents))
+        checked = validate_records(rows.withColumn(DAY, F.lit(day(1))), "payload", ISSUE)
+        result = land_or_quarantine(checked, layers.landing, layers.quarantine_path)
+        return as_tuples(layers.landing.read(), "id"), result.quarantine.read().count()
+
+    assert screen("open", "bad") == ([(0,)], 1)
+    assert screen("open", "open") == ([(0,), (1,)], 0)
+    assert screen("bad", "bad") == ([], 2)
+
+
 def _write_with_inferred_types(root: Path, row: dict) -> None:
     folder = root / f"{DAY}={row[DAY]}"
     folder.mkdir(parents=True)

@@ -6,7 +6,6 @@ import json
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from daybook.plans.feeds import ISSUES, Layers
@@ -22,7 +21,7 @@ from tests.support.records import sample
 
 @pytest.fixture
 def table(spark) -> DatabaseTable:
-    return DatabaseTable(Database.embedded(spark), "issue_history", ISSUE, split_column="id")
+    return DatabaseTable(Database.embedded(spark), "raw.issue_history", ISSUE, split_column="id")
 
 
 @pytest.fixture(params=["warehouse", "database"])
@@ -77,13 +76,17 @@ def test_columns_are_matched_by_name(spark, target):
     assert as_tuples(target.read()) == as_tuples(rows)
 
 
-def test_a_refused_insert_rolls_back_the_delete(spark, table):
+def test_a_refused_day_is_rolled_back_and_later_days_still_load(spark, table, caplog):
     table.replace_days(history(spark, snapshot(1)))
     with table.database.transaction() as transaction:
-        transaction.run('ALTER TABLE "issue_history" ADD CHECK ("id" < 100)')
-    with pytest.raises(Py4JJavaError, match="check constraint"):
-        table.replace_days(history(spark, snapshot(2), snapshot(200)))
-    assert as_tuples(table.read(), "id") == [(1,)]
+        transaction.run('ALTER TABLE "raw"."issue_history" ADD CHECK ("id" < 100)')
+    rows = landed(spark, landed_row(2), landed_row(200), landed_row(3, 2))
+    assert load_days(rows, [day(1), day(2)], table, ISSUE, at(9)) == [
+        DayLoad(day(1), Outcome.ROLLED_BACK),
+        DayLoad(day(2), Outcome.LOADED, 1),
+    ]
+    assert as_tuples(table.read(), "id") == [(1,), (3,)]
+    assert "check constraint" in caplog.text
 
 
 def test_rows_that_a_retried_task_uploads_twice_are_loaded_once(spark, table, monkeypatch):
@@ -109,13 +112,12 @@ def test_parallel_readers_get_every_row_once_and_exactly(spark, table):
     assert as_tuples(stored) == as_tuples(rows)
 
 
-def test_a_temporary_copy_leaves_the_database_as_it_was(spark, table):
-    table.replace_days(history(spark, snapshot(1)))
-    with table.temporary_copy(history(spark, snapshot(2))) as copy:
-        assert as_tuples(copy.read(), "id") == [(2,)]
-    assert as_tuples(table.read(), "id") == [(1,)]
-    with table.database.transaction() as transaction:
-        assert not transaction.has_table(copy.name)
+def test_a_view_over_the_database_shows_days_that_are_loaded_later(spark, layers, table):
+    table.replace_days(history(spark, snapshot(2, 2), snapshot(4, 4)))
+    layers = layers.in_database(table.database, table.name)
+    layers.publish()
+    table.replace_days(history(spark, *(snapshot(n, n) for n in (1, 3, 5))))
+    assert as_tuples(layers.staged(), "issue_id") == [(n,) for n in range(1, 6)]
 
 
 def test_a_slice_load_keeps_the_other_repositories(spark, layers):

@@ -15,6 +15,7 @@ from daybook.operators.latest import Greatest, latest_per_key
 from daybook.operators.ordering import exact_distribution
 from daybook.operators.partitioning import lookup_join
 from daybook.operators.paths import follow_links
+from daybook.operators.ranges import between_join
 from tests.support.compare import as_tuples
 from tests.support.frames import frame
 
@@ -72,18 +73,19 @@ def test_follow_links(spark, max_links_in_a_row):
         for node in range(size)
     }
     starts = [(group, "0", chance.choice([0, 1, 2, 7, 11, 16, 45])) for group in range(24)]
-    expected = []
+    met = {}
     for group, node, max_steps in starts:
         for step in range(1, max_steps + 1):
-            expected += [(group, step, node)] if node else []
+            met.setdefault((group, node), []).append(step)
             node = links.get((group, node))
+    expected = sorted((*place, at[0], at[-1], len(at)) for place, at in met.items() if place[1])
     link_rows = [(*place, successor) for place, successor in links.items()]
     steps = follow_links(
         frame(spark, "group long, start string, max_steps int", starts),
         frame(spark, "group long, node string, successor string", link_rows),
         max_links_in_a_row,
     )
-    assert as_tuples(steps, "group", "step", "node") == expected
+    assert as_tuples(steps.drop("max_steps")) == expected
 
 
 @pytest.mark.parametrize("chunk_size", [1_000, 7])
@@ -174,3 +176,23 @@ def test_checks_count_rows_or_values_as_each_rule_says(spark):
 def test_a_missing_user_column_is_not_read_as_the_session_user(spark):
     with pytest.raises(ValueError, match="missing columns: user"):
         null_cells(spark.range(1), ["id", "user"], [])
+
+
+def test_between_join(spark):
+    chance = random.Random(6)
+    numbers = [-(2**63), 2**63 - 1, *(chance.randrange(-(2**n), 2**n) for n in [4, 9, 40] * 30)]
+    points = [(n % 2, number) for n, number in enumerate(numbers)]
+    ranges = [(n % 2, chance.choice([None, *numbers]), chance.choice(numbers)) for n in range(400)]
+    joined = between_join(
+        frame(spark, "key int, value long", points),
+        frame(spark, "key int, low long, high long", ranges),
+        ["key"],
+        "value",
+    )
+    expected = [
+        (key, value, low, high)
+        for key, value in points
+        for other, low, high in ranges
+        if key == other and value < high and (low is None or low < value)
+    ]
+    assert sorted(as_tuples(joined), key=repr) == sorted(expected, key=repr)

@@ -7,12 +7,15 @@ import re
 import pytest
 
 from daybook.operators.validation import validate_records
+from daybook.plans.ingest.extract import checked_pages
 from daybook.plans.marts.people import accounts
 from daybook.plans.marts.queries import top_reacted_issues
 from daybook.plans.quality.queries import check_not_null
 from daybook.plans.staging.queries import staging_issues
 from daybook.records import ISSUE
-from daybook.sources.tables import HISTORY, PAYLOADS
+from daybook.sources.protocol import plan_requests
+from daybook.sources.recorded import near_runs, walk_runs
+from daybook.sources.tables import HISTORY, PAYLOADS, RESPONSES, RUNS
 from tests.support.frames import history, snapshot
 
 
@@ -60,3 +63,15 @@ def test_top_issues_are_limited_before_both_shuffles(spark, sample_dir, plan_of)
 def test_the_null_check_is_pushed_into_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(check_not_null(spark, sample_dir))
     assert re.search(r"PushedFilters: .*IsNull\(title\)", plan)
+
+
+def test_fetching_one_run_moves_no_bodies_of_others(spark, sample_dir, plan_of):
+    responses = RESPONSES.read(spark, sample_dir)
+    run_id = responses.first().run_id
+    one = RUNS.read(spark, sample_dir).where(f"run_id = {run_id}")
+    nearby = near_runs(responses, one)
+    plan = plan_of(checked_pages(walk_runs(plan_requests(one), nearby), nearby, ISSUE))
+    # The only shuffle spreads the pages that the join has already picked.
+    _, below_shuffle = plan.split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in below_shuffle
+    assert f"GreaterThanOrEqual(run_id,{run_id}), LessThanOrEqual(run_id,{run_id})" in below_shuffle

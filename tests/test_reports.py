@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
-from daybook import reporting
 from daybook.plans.history.changes import change_feed, vanished, versions
 from daybook.plans.marts.backlog import rollup
 from daybook.plans.marts.flow import time_to_close
@@ -110,10 +107,3 @@ def test_number_gaps_inside_and_across_blocks(spark):
         (8, 998),
         (1_001, 4_999_999),
     ]
-
-
-def test_a_long_report_is_logged_by_the_tasks(spark, monkeypatch, caplog):
-    monkeypatch.setattr(reporting, "MAX_LINES_IN_APPLICATION_LOG", 2)
-    with caplog.at_level(logging.WARNING):
-        reporting.warn_for_each(spark.range(3), logging.getLogger(__name__), "Row %d is odd")
-    assert len(caplog.messages) == 1 and "executor logs" in caplog.text

@@ -116,7 +116,24 @@ def test_retention_recovers_from_a_crash_between_removing_and_moving_a_day(aged,
         raise SystemError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(SystemError):
-        patch.setattr(DailyFolder, "replace_days", crash_in_swap)
+        patch.setattr(DailyFolder, "_write", crash_in_swap)
         expire_snapshots(aged.warehouse, ISSUES.model, keep_days=3)
     expire_snapshots(aged.warehouse, ISSUES.model, keep_days=3)
     assert as_tuples(aged.warehouse.read(), DAY, "id") == KEPT
+
+
+def test_a_small_merge_neither_reads_nor_rewrites_the_table(spark, tmp_path, monkeypatch):
+    current = CurrentIssues(spark, str(tmp_path))
+    current.merge(history(spark, *map(snapshot, range(2_000))))
+    before = set(current.read().inputFiles())
+    with monkeypatch.context() as patch:
+        patch.delattr(CurrentIssues, "read")
+        current.merge(history(spark, snapshot(7, 2, title="new")))
+    after = set(current.read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
+
+    merged = as_tuples(current.read(), "issue_id", "title", "writes")
+    assert len(merged) == 2_000 and merged[7] == (7, "new", 2)
+    current.compact()
+    assert as_tuples(current.read(), "issue_id", "title", "writes") == merged
+    assert after.isdisjoint(current.read().inputFiles())
