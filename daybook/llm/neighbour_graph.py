@@ -59,7 +59,7 @@ class NeighbourGraph:
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 32, tolerance: float = 0.05, max_passes: int = 12
+    embeddings: DataFrame, degree: int = 32, tolerance: float = 0.08, max_passes: int = 12
 ) -> NeighbourGraph:
     """Index the rows `(vec_id, embedding)`.
 

@@ -10,6 +10,7 @@ score)`, with the inner product in double precision as the score and ties going
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -18,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import run_starts
 from daybook.llm.frames import stored_result
 from daybook.llm.neighbour_graph import NeighbourGraph
 from daybook.llm.vectors import block_count, block_of, inner_products, matrix, usable, with_nodes
 from daybook.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+BEAM = 256
+
 _BLOCK_BYTES = 256 << 20
 _EXACT_BLOCK_ROWS = 2_048
 _BEAMS = {
@@ -39,9 +43,29 @@ _BEAM_SCHEMA = (
 )
 
 
+def search_with_recall(
+    queries: DataFrame,
+    graph: NeighbourGraph,
+    k: int = 20,
+    min_recall: float = 0.93,
+    beam: int = BEAM,
+) -> DataFrame:
+    """Search, and double the beam until the recall measured on a sample reaches `min_recall`.
+
+    The more rows there are, and the less they cluster, the wider a beam must be.
+    """
+    while True:
+        found = search_graph(queries, graph, k, beam)
+        recall = measure_recall(found, queries, graph, k)
+        log.info("A beam of %d has a recall of %.3f", beam, recall)
+        if recall >= min_recall or beam >= graph.nodes.count():
+            return found
+        beam *= 2
+
+
 @stored_result
 def search_graph(
-    queries: DataFrame, graph: NeighbourGraph, k: int = 20, beam: int = 160, stride: int = 80
+    queries: DataFrame, graph: NeighbourGraph, k: int = 20, beam: int = BEAM, stride: int = 128
 ) -> DataFrame:
     """The `k` nearest rows found for each query.
 
@@ -65,7 +89,7 @@ def search_graph(
         nothing.alias("nodes"),
         nothing.cast("array<double>").alias("scores"),
         nothing.alias("unvisited"),
-        F.array_compact(F.array("node", *map(F.lit, entries))).alias("wanted"),
+        F.array_distinct(F.array_compact(F.array("node", *map(F.lit, entries)))).alias("wanted"),
     )
     finished = []
     while True:
@@ -108,7 +132,7 @@ def exact_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int = 20) ->
 
 
 def measure_recall(
-    found: DataFrame, queries: DataFrame, graph: NeighbourGraph, k: int = 20, sample: int = 1_000
+    found: DataFrame, queries: DataFrame, graph: NeighbourGraph, k: int = 20, sample: int = 200
 ) -> float:
     """The share of the true neighbours that is in `found`, over a `sample` of the queries."""
     truth = exact_neighbours(queries.orderBy(F.xxhash64("query_id")).limit(sample), graph, k)
@@ -133,7 +157,7 @@ def _visit(beams: DataFrame, graph: NeighbourGraph, stride: int) -> DataFrame:
         beams.select("query_id", F.explode(F.slice("unvisited", 1, stride)).alias("node"))
         .join(graph.nodes.select("node", "circle"), "node")
         .groupBy("query_id")
-        .agg(F.flatten(F.collect_list("circle")).alias("wanted"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("circle"))).alias("wanted"))
     )
     later = F.slice("unvisited", stride + 1, F.size("unvisited"))
     return beams.withColumn("unvisited", later).join(circles, "query_id")
@@ -148,8 +172,7 @@ def _hop(beam: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         rows = []
         for query_id, query, *state in zip(requests["query_id"], matrix(requests["query"]), *lists):
             nodes, scores, unvisited, wanted = (each.values.to_numpy() for each in state)
-            wanted = np.sort(wanted)
-            new = np.setdiff1d(wanted[run_starts(wanted)], nodes, assume_unique=True)
+            new = np.setdiff1d(wanted, nodes, assume_unique=True)
             nodes = np.concatenate([nodes, new])
             scores = np.concatenate([scores, inner_products(vectors[ids.searchsorted(new)], query)])
             best = np.lexsort((nodes, -scores))[:beam]

@@ -12,7 +12,7 @@ from daybook.llm.expressions import word_count
 from daybook.llm.jaccard import near_duplicate_groups
 from daybook.llm.licenses import find_licenses
 from daybook.llm.neighbour_graph import build_graph
-from daybook.llm.neighbour_search import search_graph
+from daybook.llm.neighbour_search import search_with_recall
 from daybook.llm.piece_model import PieceModel
 from daybook.llm.pieces import encode_and_verify
 from daybook.llm.quality import score_quality, train_quality_model
@@ -96,7 +96,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
     embeddings = EMBEDDINGS.read(spark, data_dir)
     queries = embeddings.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
-    return search_graph(queries, build_graph(embeddings), k=20)
+    return search_with_recall(queries, build_graph(embeddings), k=20)
 
 
 def toxicity_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
