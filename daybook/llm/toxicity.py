@@ -62,6 +62,8 @@ _WORD = re.compile(r"[^\W_]+")
 
 # Added to every text's word count, so that one term in a few words is not an extreme density.
 _PRIOR_WORDS = 20
+# How many words of a corpus are taken to be toxic before any label is seen.
+_EXPECTED_TERMS = 50
 _RESULT = "struct<score: double, density: double, terms: array<string>>"
 
 
@@ -188,9 +190,9 @@ def _assessment(lexicon: Lexicon) -> Column:
 def _telling_words(sample: DataFrame, toxic_share: float) -> DataFrame:
     """`(word, weight, significance)` of the words whose documents are mostly toxic.
 
-    The weight is how far a word's share of toxic documents lies between the overall share and 1.
-    The significance is the log likelihood ratio of the two shares, and must beat what the luckiest
-    of so many words would reach by chance.
+    A word's effect is how far its share of toxic documents lies between the overall share and 1.
+    Its significance is the log likelihood ratio of the two shares. The weight is the effect times
+    the probability that it is not the luck of one word among so many.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,15 +219,12 @@ def _telling_words(sample: DataFrame, toxic_share: float) -> DataFrame:
     def surprise(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (seen * share))).otherwise(0)
 
-    smoothed = (toxic + 2 * toxic_share) / (seen + 2)
+    effect = ((toxic + 2 * toxic_share) / (seen + 2) - toxic_share) / (1 - toxic_share)
     significance = surprise(toxic, toxic_share) + surprise(seen - toxic, 1 - toxic_share)
-    words = counts.select(
-        "word",
-        ((smoothed - toxic_share) / (1 - toxic_share)).alias("weight"),
-        significance.alias("significance"),
+    odds_of_luck = counts.count() / _EXPECTED_TERMS * F.exp(-significance)
+    return counts.where(effect >= 0.5).select(
+        "word", (effect / (1 + odds_of_luck)).alias("weight"), significance.alias("significance")
     )
-    by_chance = math.log(counts.count() + 1)
-    return words.where((F.col("weight") >= 0.5) & (F.col("significance") > by_chance))
 
 
 def _fit_curve(inputs: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
