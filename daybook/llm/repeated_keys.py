@@ -49,7 +49,8 @@ def repeated_keys(
         return pa.table(records).filter(counts[groups] > 1)
 
     schema = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in fields.items())
-    dealt = source.mapInArrow(deal, packed_schema(fields))
+    # Where a record goes depends on its batch, so a task that runs again must see the same batches.
+    dealt = source.sortWithinPartitions(*source.columns).mapInArrow(deal, packed_schema(fields))
     return dealt.groupBy("bucket").applyInArrow(sift, schema)
 
 
