@@ -31,6 +31,8 @@ from daybook.scratch import materialize, scratch_scope
 _ROWS_PER_SHARD = 4_000
 _BATCH_ROWS = 64
 _LEARNING_RATE = 0.5
+# The statistics are in every row, and without this bound their interactions can blow up.
+_MAX_GRADIENT = 0.25
 # Weight decay of the linear weights and of the vectors.
 _DECAY = (1e-3, 1e-2)
 
@@ -156,5 +158,6 @@ def _step(parameters: np.ndarray, features: Features, labels: np.ndarray, rate:
     gradients = pull[:, None] * np.column_stack([np.ones(len(pull)), sums[features.rows] - vectors])
     touched, entries = np.unique(features.slots, return_inverse=True)
     summed = np.column_stack([np.bincount(entries, column) for column in gradients.T])
+    summed /= max(np.linalg.norm(summed) / _MAX_GRADIENT, 1)
     decay = np.array([_DECAY[0]] + [_DECAY[1]] * vectors.shape[1])
     parameters[touched] -= rate * (summed + decay * parameters[touched])

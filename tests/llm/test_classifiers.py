@@ -76,7 +76,7 @@ def test_a_word_interacts_with_metadata(spark):
 
 def test_odd_rows_get_a_score_with_or_without_labels(spark, documents):
     docs = with_clashes(documents(ODD_DOCS), "quality", "toxicity", "label", "tags")
-    docs = docs.withColumn("size", F.length("text"))
+    docs = docs.withColumn("size", F.nullifzero(F.length("text")))
     labels = frame(spark, [(1, 0), (2, 1), (3, None), (4, 1), (None, 0)], LABEL_SCHEMA)
     for known in (labels, labels.limit(0)):
         model = train_quality_model(docs, known, ["size"], epochs=1)
