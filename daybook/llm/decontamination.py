@@ -58,6 +58,7 @@ def cut_contaminated_spans(
 ) -> DataFrame:
     """Keep every row, but cut each hit word, with the punctuation after it, out of its text."""
     hits = _hits(docs, benchmark, window, HASH_SET_BYTES).drop("item_ids")
+    # Longer than any column of `docs`, so it cannot replace one.
     name = "_" + max(docs.columns, key=len)
     marked = attach(
         docs, broadcast_if_small(hits, 4 * F.size("hit_words")), **{name: F.col("hit_words")}

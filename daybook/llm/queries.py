@@ -23,9 +23,9 @@ from daybook.llm.warc import archive_files, read_archives, write_archives
 from daybook.scratch import scratch_folder
 
 
-def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text again."""
-    return encode_and_verify(DOCUMENTS.read(spark, data_dir), PieceModel.load()).select(
+    return encode_and_verify(DOCUMENTS.read(spark, data_dir), PieceModel.load(model_path)).select(
         "doc_id",
         "token_ids",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
