@@ -26,12 +26,13 @@ _STRICT_OPTIONS = (
 _LAST_KEY = secrets.token_hex(16)
 
 
-def parse_sql(text: str, as_type: T.DataType = ANY_VALUE) -> str:
+def parse_sql(text: str, as_type: T.DataType = ANY_VALUE, *, exact: bool = True) -> str:
     """Parse `text` as exactly one RFC 8259 value of `as_type`; null if it is anything else.
 
     The text is put in an envelope whose closing part the parser reaches intact only if the text
     is a single complete value. Read the variants in the result with the functions below, which
-    know how `json_numbers` keeps unusual numbers exact.
+    know how `json_numbers` keeps unusual numbers `exact`. Without that they become doubles, which
+    saves a pass over the text.
     """
     envelope = T.StructType(
         [
@@ -40,10 +41,11 @@ def parse_sql(text: str, as_type: T.DataType = ANY_VALUE) -> str:
         ]
     )
     wrapped = f"""concat('{{"parts":{{"value":[', {text}, '],"{_LAST_KEY}":[]}}}}')"""
-    schema = string_sql(envelope.json())
+    if exact:
+        wrapped = protect_numbers_sql(wrapped)
     return let_sql(
         "_envelope",
-        f"from_json({protect_numbers_sql(wrapped)}, {schema}, {_STRICT_OPTIONS})",
+        f"from_json({wrapped}, {string_sql(envelope.json())}, {_STRICT_OPTIONS})",
         "if(_envelope.unreadable IS NULL"
         f" AND map_keys(_envelope.parts) = array('value', '{_LAST_KEY}')"
         " AND size(_envelope.parts['value']) = 1, _envelope.parts['value'][0], NULL)",

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
-from daybook.functions.json_numbers import TAGGED
 from daybook.functions.json_values import fits_sql
 from daybook.functions.sql_text import name_sql, string_sql
 from daybook.functions.times import utc_time_sql
@@ -17,7 +16,7 @@ from daybook.records import Kind, Record
 
 # What a typed read leaves in a text field when the value was not a string.
 _NOT_SURELY_A_STRING = (
-    rf"(?s)^(?:\{{.*\}}|\[.*\]|true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|{TAGGED}.*)\z"
+    r'(?s)^(?:\{.*\}|\[.*\]|true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?|"-?Infinity")\z'
 )
 
 
@@ -54,9 +53,13 @@ def _sound(record: Record) -> str:
         value = f"_part.{name_sql(field.wire_name)}"
         if field.required:
             checks.append(f"{value} IS NOT NULL")
+        if field.fallback:
+            checks.append(f"_part.{name_sql(field.fallback)} IS NULL")
         if field.untyped:
             absent = "false" if field.required else f"{value} IS NULL OR is_variant_null({value})"
             checks.append(f"({absent} OR {fits_sql(value, field.kind)})")
+            # The typed read may have rounded a number, also inside a list of mixed kinds.
+            checks.append(f"(schema_of_variant({value}) RLIKE 'DOUBLE|VARIANT') IS NOT TRUE")
         elif field.kind is Kind.ARRAY:
             checks.append(f"exists({value}, _item -> _item IS NULL) IS NOT TRUE")
         elif field.allowed:

@@ -27,7 +27,8 @@ def validate_records(rows: DataFrame, column: str, record: Record) -> DataFrame:
     null unless it is valid.
     """
     text = name_sql(column)
-    return _with_verdict(rows, parse_sql(text, record.wire_type), parse_sql(text), record)
+    typed = parse_sql(text, record.wire_type, exact=False)
+    return _with_verdict(rows, typed, parse_sql(text), record)
 
 
 def validate_columns(rows: DataFrame, record: Record) -> DataFrame:
@@ -41,7 +42,7 @@ def validate_columns(rows: DataFrame, record: Record) -> DataFrame:
         column, key = name_sql(field.name), field.wire_name
         typed[key] = untyped[key] = iso_text_sql(column) if field.kind is Kind.TIMESTAMP else column
         if field.kind in (Kind.OBJECT, Kind.ARRAY):
-            typed[key] = parse_sql(column, field.nested_type(wire=True))
+            typed[key] = parse_sql(column, field.nested_type(wire=True), exact=False)
             untyped[key] = f"coalesce({parse_sql(column)}, cast({column} AS variant))"
             all_read.append(f"({column} IS NULL OR _row.{name_sql(key)} IS NOT NULL)")
     struct = let_sql("_row", struct_sql(typed), f"if({' AND '.join(all_read)}, _row, NULL)")
@@ -55,9 +56,8 @@ def validate_pages(pages: DataFrame, column: str, record: Record) -> DataFrame:
     landed form, null unless the whole page is valid.
     """
     text = name_sql(column)
-    verdicts = _verdicts_sql(
-        parse_sql(text, T.ArrayType(record.wire_type)), parse_sql(text, ANY_ARRAY), record
-    )
+    typed = parse_sql(text, T.ArrayType(record.wire_type), exact=False)
+    verdicts = _verdicts_sql(typed, parse_sql(text, ANY_ARRAY), record)
     valid = "size(flatten(_verdicts.violations)) <=> 0"
     records = f"transform(_verdicts, _verdict -> {landed_sql('_verdict.wire', record)})"
     return (
@@ -99,12 +99,7 @@ def _verdicts_sql(typed_items: str, variant_items: str, record: Record) -> str:
     checked = let_sql(
         "_broken",
         violations_sql("_document", record, sound_parts="_sound[_at]"),
-        struct_sql(
-            {
-                "wire": f"if(size(_broken) = 0, coalesce(_typed[_at], {coerced}), NULL)",
-                "violations": "_broken",
-            }
-        ),
+        struct_sql({"wire": f"if(size(_broken) = 0, {coerced}, NULL)", "violations": "_broken"}),
     )
     verdicts = (
         "if(forall(_sound, _parts -> array_min(_parts)),"
