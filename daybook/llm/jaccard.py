@@ -12,7 +12,8 @@ without an id. Rows that share an id count as one document, which has the links
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -22,19 +23,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import byte_view, chunked_udf, chunks_of, positions_within
+from daybook.llm.batches import byte_view, chunks_of, positions_within
 from daybook.llm.frames import broadcast_if_small, stored_result
 from daybook.llm.repeated_keys import Records, repeated_keys
-from daybook.llm.shingles import exact_shingles, prefix_profiles
+from daybook.llm.shingles import TokenOrders, exact_shingles
 from daybook.operators.graph import connected_components
-from daybook.operators.partitioning import lookup_join
 from daybook.scratch import materialize
 
 # A prefix token, its document, the size of the set, and how many tokens are left from this one on.
 _POSTING = {"key": np.int64, "doc_id": np.int64, "size": np.int32, "rest": np.int32}
-# Up to so many open pairs for each posting, comparing them is cheaper than a pass with leaders.
+# Up to so many open pairs for each posting, comparing them is cheaper than another leader.
 _PAIRS_PER_POSTING = 8
 _POSTINGS_PER_TILE = 256
+_PAIRS_PER_BLOCK = 256
+_SCORED = pa.schema({"src": pa.int64(), "dst": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -67,15 +69,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     for attempt in count():
         # A token comes earliest in the set with the fewest rare tokens: the original of its copies.
         precedence = F.hash("doc_id", F.lit(attempt)) if attempt else F.col("size") / F.col("rest")
-        tokens = _open_tokens(postings, precedence)
+        tokens = join.open_tokens(postings, precedence)
         n_postings, n_pairs = tokens.agg(F.sum("members"), F.sum("open_pairs")).first()
         if not n_postings:
             break
-        placed = postings.join(tokens, "key")
-        if n_pairs <= _PAIRS_PER_POSTING * n_postings or n_pairs > 0.75 * pairs_before:
+        placed = join.place(postings, tokens)
+        if attempt and not _PAIRS_PER_POSTING * n_postings < n_pairs <= 0.75 * pairs_before:
             links = links.union(join.verify(join.open_pairs(placed)).select("src", "dst"))
             break
-        followers = materialize(placed.where(_posting() != F.col("leader")))
+        followers = materialize(
+            placed.where(_posting() != F.col("leader")).select(*_POSTING, "leader")
+        )
         links = links.union(join.verify(join.leader_pairs(followers)).select("src", "dst"))
         postings = materialize(_with_component(followers.select(*_POSTING), links))
         pairs_before = n_pairs
@@ -98,7 +102,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     it alone. The result is quadratic in a group of near copies; `near_duplicate_groups` is not.
     """
     join = _Join(docs, similarity)
-    placed = join.postings.join(_open_tokens(join.postings, F.lit(0)), "key")
+    placed = join.place(join.postings, join.open_tokens(join.postings, F.lit(0)))
     copies = join.copies.withColumn("jaccard", F.lit(1.0))
     links = join.verify(join.open_pairs(placed)).union(copies)
     ends = {"src": F.greatest("src", "dst"), "dst": F.least("src", "dst")}
@@ -116,16 +120,16 @@ class _Join:
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self._docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         self._n, self._threshold = similarity.n, similarity.fraction
-        self.profiles = materialize(
-            prefix_profiles(self._docs, self._n, self._threshold, similarity.orders)
-        )
+        self._orders = TokenOrders.count(self._docs, self._n, self._threshold, similarity.orders)
+        profiled = self._docs.withColumn("profile", self._orders.profile("text"))
+        self.profiles = materialize(profiled.select("doc_id", "profile.*"))
         linkable = self.profiles.where("doc_id IS NOT NULL AND size > 0")
         firsts = linkable.groupBy("digest").agg(
             F.min("doc_id").alias("dst"), F.count("*").alias("n")
         )
+        firsts = broadcast_if_small(materialize(firsts.where("n > 1").drop("n")))
         ids = linkable.select("doc_id", "digest")
-        copies = lookup_join(ids, materialize(firsts.where("n > 1")), ["digest"], split_by="doc_id")
-        copies = materialize(copies.where("doc_id <> dst"))
+        copies = materialize(ids.join(firsts, "digest").where("doc_id <> dst"))
         self.copies = copies.select(F.col("doc_id").alias("src"), "dst")
 
         distinct = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
@@ -135,8 +139,33 @@ class _Join:
         )
         self.postings = materialize(shared).withColumn("component", F.col("doc_id"))
 
+    def open_tokens(self, postings: DataFrame, precedence: Column) -> DataFrame:
+        """Store the tokens that span several components, with the `largest` and a `leader`."""
+        parts = postings.groupBy("key", "component").agg(
+            F.count("*").alias("n"),
+            F.min(F.struct(precedence, _posting().alias("posting"))).alias("first"),
+            F.min("size").alias("size"),
+            F.max(self._reach(_posting())).alias("reach"),
+        )
+        members = F.sum("n")
+        tokens = parts.groupBy("key").agg(
+            members.alias("members"),
+            ((members - F.max("n")) * members.cast("double")).alias("open_pairs"),
+            F.max_by("component", "n").alias("largest"),
+            F.min("first")["posting"].alias("leader"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+        )
+        return materialize(tokens.where("open_pairs > 0 AND least_size <= most_reach"))
+
+    def place(self, postings: DataFrame, tokens: DataFrame) -> DataFrame:
+        """Join postings to their tokens, without those too small or large for any partner there."""
+        return postings.join(tokens, "key").where(
+            (self._reach(_posting()) >= F.col("least_size")) & F.expr("size <= most_reach")
+        )
+
     def leader_pairs(self, followers: DataFrame) -> DataFrame:
-        fitting = followers.where(self._leaves_room(_posting(), F.col("leader")))
+        fitting = followers.where(self._fit(_posting(), F.col("leader")))
         return fitting.select("doc_id", "leader.doc_id")
 
     def open_pairs(self, placed: DataFrame) -> DataFrame:
@@ -156,37 +185,39 @@ class _Join:
         return (
             everyone.join(outsiders, ["key", "tile"])
             .where("one.inside OR one.component > other.component")
-            .where(self._leaves_room(F.col("one"), F.col("other")))
+            .where(self._fit(F.col("one"), F.col("other")))
             .select("one.doc_id", "other.doc_id")
         )
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Store `(src, dst, jaccard)` for those of the pairs of ids that are links."""
-        n, (numerator, denominator) = self._n, self._threshold.as_integer_ratio()
+        n, threshold = self._n, self._threshold
 
-        def jaccard(*texts: pa.Array) -> pa.Array:
-            indices = []
-            for pair in zip(*(side.cast(pa.binary()).to_pylist() for side in texts)):
-                one, other = (exact_shingles(text or b"", n) for text in pair)
+        def prefixes_meet(prefixes: list[bytes], partners: list[list[bytes]]) -> Iterator:
+            sets = [set(memoryview(prefix).cast("I")) for prefix in prefixes]
+            for others in partners:
+                apart = map(set.isdisjoint, sets, (memoryview(each).cast("I") for each in others))
+                yield None if any(apart) else 1.0
+
+        def jaccard(text: str | None, partners: list[str | None]) -> Iterator:
+            one = exact_shingles(text, n)
+            for other in (exact_shingles(partner, n) for partner in partners):
                 common = len(one & other)
                 union = len(one) + len(other) - common
-                linked = common and denominator * common >= numerator * union
-                indices.append(common / union if linked else None)
-            return pa.array(indices, pa.float64())
+                yield common / union if common and common >= threshold * union else None
 
         pairs = materialize(candidates.toDF("src", "dst").where("src <> dst").distinct())
-        prefixes = _with_both(pairs, self.profiles.select("doc_id", "other_prefixes"))
-        passed = prefixes.where(chunked_udf(_all_prefixes_meet, "boolean", 4096)("one", "other"))
-        texts = _with_both(materialize(passed.select("src", "dst")), self._docs)
-        scored = texts.withColumn("jaccard", chunked_udf(jaccard, "double")("one", "other"))
-        return materialize(scored.select("src", "dst", "jaccard").dropna())
-
-    def _leaves_room(self, one: Column, other: Column) -> Column:
-        """Whether two sets can reach the threshold if this is the first token that they share."""
+        pairs = _compare(pairs, self._docs, self._orders.other_prefixes("text"), prefixes_meet)
+        return _compare(pairs, self._docs, F.col("text"), jaccard).toDF("src", "dst", "jaccard")
+
+    def _reach(self, posting: Column) -> Column:
+        """The largest set that can link with this one if this is the first token they share."""
         numerator, denominator = self._threshold.as_integer_ratio()
-        most_overlap = F.least(one["rest"], other["rest"]).cast("long")
-        both_sizes = one["size"].cast("long") + other["size"]
-        return (numerator + denominator) * most_overlap >= numerator * both_sizes
+        both_sizes = (numerator + denominator) * posting["rest"].cast("long")
+        return F.call_function("div", both_sizes, F.lit(numerator)) - posting["size"]
+
+    def _fit(self, one: Column, other: Column) -> Column:
+        return (one["size"] <= self._reach(other)) & (other["size"] <= self._reach(one))
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
@@ -207,36 +238,40 @@ def _posting() -> Column:
     return F.struct("doc_id", "size", "rest")
 
 
-def _open_tokens(postings: DataFrame, precedence: Column) -> DataFrame:
-    """Store the tokens that span several components, each with its `largest` and its `leader`."""
-    parts = postings.groupBy("key", "component").agg(
-        F.count("*").alias("n"),
-        F.min(F.struct(precedence, _posting().alias("posting"))).alias("first"),
-    )
-    members = F.sum("n")
-    tokens = parts.groupBy("key").agg(
-        members.alias("members"),
-        ((members - F.max("n")) * members.cast("double")).alias("open_pairs"),
-        F.max_by("component", "n").alias("largest"),
-        F.min("first")["posting"].alias("leader"),
-    )
-    return materialize(tokens.where("open_pairs > 0"))
-
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add to stored `pairs`, as `one` and `other`, what `(doc_id, value)` has for either end."""
-    ids = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
-    needed = materialize(values.join(broadcast_if_small(ids), "doc_id", "left_semi").distinct())
-    # Leaders and outsiders, which may pair with a whole group, are on the `dst` side.
-    half = lookup_join(pairs, needed.toDF("dst", "other"), ["dst"], split_by="src")
-    return half.join(needed.toDF("src", "one"), "src")
-
+def _compare(
+    pairs: DataFrame, docs: DataFrame, value: Column, score: Callable[..., Iterator]
+) -> DataFrame:
+    """Store `(src, dst, score)` for the stored `pairs` whose score is not None.
 
-def _all_prefixes_meet(ones: pa.Array, others: pa.Array) -> pa.Array:
-    def meet(one: bytes, other: bytes) -> bool:
-        return not set(memoryview(one).cast("I")).isdisjoint(memoryview(other).cast("I"))
+    `score` gets the `value` of the document `dst`, and that of each of its partners.
+    Pairs are dealt into small blocks, and a value is sent once to each block that needs it. So a
+    document that pairs with a whole group is shared among many tasks.
+    """
 
-    return pa.array(all(map(meet, *pair)) for pair in zip(ones.to_pylist(), others.to_pylist()))
+    def compare(block: pa.Table) -> pa.Table:
+        held, partners, found = defaultdict(list), {}, []
+        for row in block.to_pylist():
+            partners[row["doc_id"]] = row["partners"]
+            if row["value"] not in held[row["doc_id"]]:
+                held[row["doc_id"]].append(row["value"])
+        for dst, sources in partners.items():
+            others = [(src, value) for src in sources for value in held[src]]
+            for own in held[dst] if others else ():
+                scores = score(own, [other for _, other in others])
+                found += [(src, dst, s) for (src, _), s in zip(others, scores) if s is not None]
+        return pa.Table.from_pylist([dict(zip(_SCORED.names, row)) for row in found], _SCORED)
+
+    blocks = pairs.count() // _PAIRS_PER_BLOCK + 1
+    ends = "inline(array((dst AS doc_id, src), (src AS doc_id, NULL AS src)))"
+    requests = materialize(
+        pairs.selectExpr(f"pmod(xxhash64(src, dst), {blocks}) AS block", ends)
+        .groupBy("block", "doc_id")
+        .agg(F.collect_set("src").alias("partners"))
+    )
+    requests = broadcast_if_small(requests, 8 * F.size("partners"))
+    fetched = docs.join(requests, "doc_id").select(*requests.columns, value.alias("value"))
+    by_block = fetched.groupBy("block")
+    return materialize(by_block.applyInArrow(compare, "src bigint, dst bigint, score double"))
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:

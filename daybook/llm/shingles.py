@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 
 from daybook.llm.batches import (
     chunked_udf,
@@ -25,12 +27,11 @@ from daybook.llm.batches import (
 
 _COUNTER_BITS = 20
 _SKETCH_SLICES = 64
-_PROFILE = "struct<size: int, digest: binary, prefix: binary, other_prefixes: array<binary>>"
 
 
-def exact_shingles(text: bytes, n: int) -> set[tuple[bytes, ...]]:
+def exact_shingles(text: str | None, n: int) -> set[tuple[bytes, ...]]:
     """The runs of `n` words, with A to Z lower-cased; fewer words are one shingle."""
-    words = text.lower().split()
+    words = (text or "").encode().lower().split()
     return set(zip(*(words[i:] for i in range(min(n, len(words))))))
 
 
@@ -51,38 +52,56 @@ def hashed_shingles(texts: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def prefix_profiles(docs: DataFrame, n: int, threshold: Fraction, orders: int) -> DataFrame:
-    """`(doc_id, size, digest, prefix, other_prefixes)` for each row of `docs`.
+@dataclass(frozen=True)
+class TokenOrders:
+    """Global orders of the hashed shingles of a corpus.
 
     Two sets that reach `threshold` share a token among their first size - ceil(threshold * size)
     + 1, under any order. Each order sorts tokens by their counter in one row of a count-min sketch
-    of the corpus, so the orders differ but all put boilerplate last. `prefix` holds the 64-bit
-    tokens of the first order; the other orders only filter, and keep 32 bits.
+    of the corpus, so the orders differ but all put boilerplate last.
     """
-    sketch = docs.sparkSession.sparkContext.broadcast(_count_sketch(docs, n, orders))
 
-    def prefix(tokens: np.ndarray, order: int) -> np.ndarray:
+    n: int
+    threshold: Fraction
+    sketch: Broadcast
+
+    @classmethod
+    def count(cls, docs: DataFrame, n: int, threshold: Fraction, orders: int) -> TokenOrders:
+        context = docs.sparkSession.sparkContext
+        return cls(n, threshold, context.broadcast(_count_sketch(docs, n, orders)))
+
+    def profile(self, text: str) -> Column:
+        """The `size` and `digest` of a text's set, and its `prefix` under the first order."""
+
+        def compute(texts: pa.Array) -> pa.Array:
+            sets = hashed_shingles(texts, self.n)
+            columns = {
+                "size": pa.array(map(len, sets), pa.int32()),
+                "digest": pa.array(map(xxhash.xxh3_128_digest, sets)),
+                "prefix": pa.array(self._prefix(tokens, 0).tobytes() for tokens in sets),
+            }
+            return pa.record_batch(columns).to_struct_array()
+
+        return chunked_udf(compute, "struct<size: int, digest: binary, prefix: binary>")(text)
+
+    def other_prefixes(self, text: str) -> Column:
+        """A text's prefix under each other order. These only filter, so a token keeps 32 bits."""
+
+        def prefixes(tokens: np.ndarray) -> list[bytes]:
+            others = range(1, len(self.sketch.value))
+            return [self._prefix(tokens, order).astype(np.uint32).tobytes() for order in others]
+
+        def compute(texts: pa.Array) -> pa.Array:
+            return pa.array(map(prefixes, hashed_shingles(texts, self.n)), pa.list_(pa.binary()))
+
+        return chunked_udf(compute, "array<binary>")(text)
+
+    def _prefix(self, tokens: np.ndarray, order: int) -> np.ndarray:
         counters = _counters(tokens, order)
-        ranks = sketch.value[order][counters].astype(np.int64) << _COUNTER_BITS | counters
-        length = len(tokens) - math.ceil(threshold * len(tokens)) + 1
+        ranks = self.sketch.value[order][counters].astype(np.int64) << _COUNTER_BITS | counters
+        length = len(tokens) - math.ceil(self.threshold * len(tokens)) + 1
         return tokens[np.argsort(ranks, kind="stable")[:length]]
 
-    def profile(texts: pa.Array) -> pa.Array:
-        sets = hashed_shingles(texts, n)
-        others = [
-            [prefix(s, i).astype(np.uint32).tobytes() for i in range(1, orders)] for s in sets
-        ]
-        columns = {
-            "size": pa.array(map(len, sets), pa.int32()),
-            "digest": pa.array(map(xxhash.xxh3_128_digest, sets)),
-            "prefix": pa.array(prefix(tokens, 0).tobytes() for tokens in sets),
-            "other_prefixes": pa.array(others, pa.list_(pa.binary())),
-        }
-        return pa.record_batch(columns).to_struct_array()
-
-    profiled = docs.select("doc_id", chunked_udf(profile, _PROFILE)("text").alias("profile"))
-    return profiled.select("doc_id", "profile.*")
-
 
 def _counters(tokens: np.ndarray, order: int) -> np.ndarray:
     return (mix(mix(tokens + np.uint64(order))) >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
