@@ -13,19 +13,24 @@ EDGES_PER_CHUNK = 2_000_000
 Kernel = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
-def map_edge_chunks(edges: DataFrame, kernel: Kernel, schema: str, chunk_size: int) -> DataFrame:
+def map_edge_chunks(
+    edges: DataFrame, kernel: Kernel, schema: str, chunk_size: int, n_edges: int | None = None
+) -> DataFrame:
     """Apply `kernel(src, dst)` to chunks of about `chunk_size` edges.
 
     Edges with the same `block` share a chunk where they fit. A block that is too large for a task
-    or a chunk is cut, so results must not rely on seeing a block whole.
+    or a chunk is cut, so results must not rely on seeing a block whole. Given `n_edges`, no more
+    tasks are used than can fill their chunks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_size):
             yield from apply_kernel(kernel, chunk).to_batches()
 
-    together = edges.hint("rebalance", "block").sortWithinPartitions("block")
-    return together.select("src", "dst").mapInArrow(run, schema)
+    together = edges.hint("rebalance", "block")
+    if n_edges is not None:
+        together = together.coalesce(n_edges // chunk_size + 1)
+    return together.sortWithinPartitions("block").select("src", "dst").mapInArrow(run, schema)
 
 
 def apply_kernel(kernel: Kernel, edges: pa.Table) -> pa.Table:

@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     A component is named after its least node. Components are first found within each chunk; the
     nodes that several chunks share then tell which of those to merge.
     """
-    parts = materialize(
-        map_edge_chunks(edges, _label_within_chunk, "node bigint, part bigint", chunk_size)
-    )
+    # The fuller the chunks, the less is left to merge.
+    edges, schema = materialize(edges), "node bigint, part bigint"
+    parts = map_edge_chunks(edges, _label_within_chunk, schema, chunk_size, edges.count())
+    parts = materialize(parts)
     homes = parts.groupBy("node").agg(
         F.min("part").alias("component"), F.count("*").alias("chunks")
     )
