@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.scratch import scratch_folder, scratch_scope
@@ -13,7 +14,11 @@ from daybook.scratch import scratch_folder, scratch_scope
 BROADCAST_BYTES = 32 << 20
 # What a row of a few numbers takes in a broadcast hash table.
 _ROW_BYTES = 64
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -26,19 +31,27 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     @wraps(operator)
     def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
         spark = rows.sparkSession
-        path, before = scratch_folder(spark, "rows"), spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
-            with scratch_scope():
-                result = operator(rows, *args, **options)
-                result.write.mode("append").parquet(path)
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
+        path = scratch_folder(spark, "rows")
+        with _settings(spark, _STEP_SETTINGS), scratch_scope():
+            result = operator(rows, *args, **options)
+            result.write.mode("append").parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def document_key() -> Column:
     """The id together with a hash of the text.
 
