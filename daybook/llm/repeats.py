@@ -14,7 +14,7 @@ different texts under one id are ordered by their hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,7 +37,8 @@ MIN_LENGTH = 100
 SEGMENTS_PER_BUCKET = 2_000
 
 _PLACE = ["doc_id", "text_hash", "start"]
-_SEGMENTS = "doc_id bigint, text_hash bigint, start int, end int, anchor bigint, text binary"
+_SPANS = "doc_id bigint, text_hash bigint, start int, end int"
+_SEGMENTS = f"{_SPANS}, anchor bigint, text binary"
 _ANCHORS = {"key": np.int64, "doc_id": np.int64, "number": np.int32}
 
 
@@ -169,13 +170,33 @@ def _later_occurrences(docs: DataFrame, min_length: int, bucket_size: int) -> Da
         return pa.table([*owners.columns[:2], starts, starts + lengths], [*_PLACE, "end"])
 
     index = _SegmentIndex.build(docs, min_length, bucket_size)
-    copies = index.segments.join(index.variants, _PLACE, "left_anti").select(*_PLACE, "end")
-    parts = index.scan(index.contested, all_but_first, copies.schema.toDDL())
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    firsts = index.variants.withColumn("end", F.col("start") + F.length("text"))
+    roles = {
+        "segment": index.segments,
+        "first": firsts,
+        "repeat": index.scan(index.contested, all_but_first, _SPANS),
+    }
+    spans = _union(rows.selectExpr(*_PLACE, "end", f"'{r}' AS role") for r, rows in roles.items())
+
+    def packed(role: str) -> Column:
+        span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+        return F.collect_set(F.when(F.col("role") == role, span))
+
+    def unpacked(span: Column) -> Column:
+        start, end = F.shiftright(span, 32), span % (1 << 32)
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    # A segment that is not the first of its kind goes as a whole.
+    later = F.concat(F.array_except(packed("segment"), packed("first")), packed("repeat"))
     return (
-        copies.union(parts)
-        .groupBy(F.struct("doc_id", "text_hash").alias("doc"))
-        .agg(merged_spans(spans).alias("spans"))
+        spans.repartition("doc_id")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(later).alias("later"))
+        .where(F.size("later") > 0)
+        .select(
+            F.struct("doc_id", "text_hash").alias("doc"),
+            merged_spans(F.transform("later", unpacked)).alias("spans"),
+        )
     )
 
 
@@ -198,8 +219,10 @@ def _marked_texts(docs: DataFrame, window: int, gram: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     expected = 2 * n_bytes // (window - gram + 2)
     marks = repeated_keys(texts.select("doc_id", "text"), anchors, _ANCHORS, expected)
-    marks = materialize(marks.groupBy("doc_id").agg(F.collect_set("number").alias("numbers")))
-    return texts.join(broadcast_if_small(marks, 4 * F.size("numbers")), "doc_id")
+    # Most documents have marks, so these grow with the corpus and are never broadcast.
+    by_document = marks.repartition("doc_id").groupBy("doc_id")
+    marks = materialize(by_document.agg(F.collect_set("number").alias("numbers")))
+    return texts.join(marks, "doc_id")
 
 
 def _cut(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -240,7 +263,7 @@ def _with_anchor(rows: DataFrame, anchors: DataFrame, how: str) -> DataFrame:
     return rows.join(broadcast_if_small(anchors.select("anchor")), "anchor", how)
 
 
-def _union(tables: tuple[DataFrame, ...]) -> DataFrame:
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
