@@ -33,7 +33,7 @@ from daybook.llm.batches import (
     unpack,
 )
 from daybook.llm.frames import stored_result
-from daybook.llm.vectors import block_count, block_of, matrix, usable, with_nodes
+from daybook.llm.vectors import Nodes, block_count, block_of, matrix, usable, with_nodes
 from daybook.scratch import materialize
 
 Edges = dict[str, np.ndarray]
@@ -102,7 +102,7 @@ def _seed_edges(nodes: DataFrame, n_nodes: int, degree: int, blocks: int) -> Dat
 
     def nearest_in_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("node")
-        ids, vectors = group["node"].to_numpy(), matrix(group["vector"])
+        ids, vectors = group["node"].to_numpy(), matrix(group["vector"]).astype(np.float64)
         scores = vectors @ vectors.T
         np.fill_diagonal(scores, -np.inf)
         best = np.argsort(-scores, axis=1)[:, : min(math.ceil(degree / 2), len(ids) - 1)]
@@ -134,9 +134,8 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
 def _local_join(nodes: DataFrame, lists: DataFrame, degree: int, blocks: int) -> DataFrame:
     """The edges within circles that are as good as their node's worst; all present ones are."""
 
-    def propose(circles: pa.Table, members: pa.Table) -> pa.Table:
-        ids, floors = members["node"].to_numpy(), members["floor"].fill_null(-np.inf).to_numpy()
-        vectors = matrix(members["vector"])
+    def propose(circles: pa.Table, members: Nodes) -> pa.Table:
+        ids, floors, vectors = members["node"], members["floor"], members["vector"]
         sizes = pc.list_value_length(circles["wanted"]).to_numpy()
         seats = np.full((len(sizes), sizes.max()), -1)
         seats[np.repeat(np.arange(len(sizes)), sizes), positions_within(sizes)] = np.searchsorted(
@@ -146,7 +145,7 @@ def _local_join(nodes: DataFrame, lists: DataFrame, degree: int, blocks: int) ->
         def meetings() -> Iterator[Edges]:
             for start in range(0, len(seats), _CIRCLES_AT_ONCE):
                 some = seats[start : start + _CIRCLES_AT_ONCE]
-                seated = vectors[some]
+                seated = vectors[some].astype(np.float64)
                 scores = _single(seated @ seated.transpose(0, 2, 1))
                 circle, i, j = np.nonzero(scores >= floors[some][:, :, None])
                 one, other = some[circle, i], some[circle, j]
@@ -156,7 +155,7 @@ def _local_join(nodes: DataFrame, lists: DataFrame, degree: int, blocks: int) ->
         return _addressed(_best_edges(meetings(), degree), blocks)
 
     requests = _circles(lists, degree).select(block_of("node", blocks), "circle")
-    members = nodes.join(lists.select("node", "floor"), "node", "left")
+    members = nodes.join(lists.select("node", "floor"), "node", "left").fillna({"floor": -math.inf})
     return with_nodes(requests.toDF("block", "wanted"), members, propose, packed_schema(_EDGE))
 
 

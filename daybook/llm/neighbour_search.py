@@ -16,12 +16,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.llm.batches import run_starts
 from daybook.llm.frames import stored_result
 from daybook.llm.neighbour_graph import NeighbourGraph
-from daybook.llm.vectors import block_count, block_of, inner_products, matrix, usable, with_nodes
+from daybook.llm.vectors import (
+    Nodes,
+    block_count,
+    block_of,
+    inner_products,
+    matrix,
+    usable,
+    with_nodes,
+)
 from daybook.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -89,7 +99,7 @@ def search_graph(
         nothing.alias("nodes"),
         nothing.cast("array<double>").alias("scores"),
         nothing.alias("unvisited"),
-        F.array_distinct(F.array_compact(F.array("node", *map(F.lit, entries)))).alias("wanted"),
+        F.array_compact(F.concat(F.array("node"), F.lit(entries))).alias("wanted"),
     )
     finished = []
     while True:
@@ -152,32 +162,32 @@ def _usable_queries(queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
 
 
 def _visit(beams: DataFrame, graph: NeighbourGraph, stride: int) -> DataFrame:
-    """Ask for the circles of each beam's best unvisited nodes."""
-    circles = (
-        beams.select("query_id", F.explode(F.slice("unvisited", 1, stride)).alias("node"))
-        .join(graph.nodes.select("node", "circle"), "node")
-        .groupBy("query_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("circle"))).alias("wanted"))
-    )
+    """The beams, and a row that wants the circle of each of their best unvisited nodes."""
+    visits = beams.select("query_id", F.explode(F.slice("unvisited", 1, stride)).alias("node"))
+    circles = visits.join(graph.nodes, "node").selectExpr("query_id", "circle AS wanted")
     later = F.slice("unvisited", stride + 1, F.size("unvisited"))
-    return beams.withColumn("unvisited", later).join(circles, "query_id")
+    return beams.withColumn("unvisited", later).unionByName(circles, allowMissingColumns=True)
 
 
-def _hop(beam: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _hop(beam: int) -> Callable[[pa.Table, Nodes], pa.Table]:
     """A kernel that scores each query's wanted nodes and merges them into its beam."""
 
-    def hop(requests: pa.Table, fetched: pa.Table) -> pa.Table:
-        ids, vectors = fetched["node"].to_numpy(), matrix(fetched["vector"])
-        lists = requests.select(["nodes", "scores", "unvisited", "wanted"]).columns
+    def hop(requests: pa.Table, fetched: Nodes) -> pa.Table:
+        ids, vectors = fetched["node"], fetched["vector"]
+        requests = requests.sort_by("query_id")
+        beams = requests.filter(requests["query"].is_valid())
+        askers = requests["query_id"].take(pc.list_parent_indices(requests["wanted"])).to_numpy()
+        wishes = np.split(pc.list_flatten(requests["wanted"]).to_numpy(), run_starts(askers)[1:])
+        columns = beams.select(["query_id", "query", "nodes", "scores", "unvisited"]).columns
         rows = []
-        for query_id, query, *state in zip(requests["query_id"], matrix(requests["query"]), *lists):
-            nodes, scores, unvisited, wanted = (each.values.to_numpy() for each in state)
-            new = np.setdiff1d(wanted, nodes, assume_unique=True)
+        for wanted, query_id, *state in zip(map(np.sort, wishes), *columns, strict=True):
+            query, nodes, scores, unvisited = (each.values.to_numpy() for each in state)
+            new = np.setdiff1d(wanted[run_starts(wanted)], nodes, assume_unique=True)
             nodes = np.concatenate([nodes, new])
             scores = np.concatenate([scores, inner_products(vectors[ids.searchsorted(new)], query)])
             best = np.lexsort((nodes, -scores))[:beam]
             waiting = (best >= len(nodes) - len(new)) | np.isin(nodes[best], unvisited)
-            rows.append((query_id, query, nodes[best], scores[best], nodes[best][waiting]))
+            rows.append((query_id, query.tolist(), nodes[best], scores[best], nodes[best][waiting]))
         return pa.table(list(map(list, zip(*rows))), schema=pa.schema(_BEAMS))
 
     return hop

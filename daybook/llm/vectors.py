@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, LongType
+
+from daybook.llm.batches import chunk_bounds, pack_by_bucket, packed_schema, unpack
+
+Nodes = dict[str, np.ndarray]
+
+_NUMPY_TYPES = {LongType(): np.int64, FloatType(): np.float32, DoubleType(): np.float64}
 
 
 def usable(vector: Column) -> Column:
@@ -19,14 +26,14 @@ def usable(vector: Column) -> Column:
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of one length as the rows of a matrix of doubles."""
+    """Lists of one length as the rows of a matrix."""
     values = pc.list_flatten(vectors).to_numpy()
-    return values.reshape(len(vectors), -1 if len(vectors) else 0).astype(np.float64)
+    return values.reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def inner_products(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Summed from left to right, so that a score does not depend on the rows beside it."""
-    return np.cumsum(rows * vector, axis=1)[:, -1]
+    """In doubles and from left to right, so that a score does not depend on the rows beside it."""
+    return np.cumsum(rows * vector.astype(np.float64), axis=1)[:, -1]
 
 
 def block_count(spark: SparkSession, rows: int, rows_per_block: int) -> int:
@@ -40,18 +47,42 @@ def block_of(key: str, blocks: int, seed: int = 0) -> Column:
 def with_nodes(
     requests: DataFrame,
     nodes: DataFrame,
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    kernel: Callable[[pa.Table, Nodes], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Call `kernel` on each `block` of `requests` and the `nodes` in their `wanted` lists.
 
-    The nodes come sorted by `node`. Each travels to a block once however many rows want it, so
-    even a hub that everyone wants costs only a row for each block.
+    The nodes come as arrays sorted by `node`, with `vector` as a matrix. Each is joined to a bit
+    mask of the blocks that want it, and travels once to each of them, packed with others. So even
+    a hub that everyone wants costs only a row for every 64 blocks.
     """
-
-    def run(block: pa.Table, fetched: pa.Table) -> pa.Table:
-        return kernel(block, fetched.sort_by("node"))
-
-    needs = requests.selectExpr("block AS to", "explode(wanted) AS node").distinct()
-    fetched = needs.join(nodes, "node").groupBy("to")
-    return requests.groupBy("block").cogroup(fetched).applyInArrow(run, schema)
+    fields = {field.name: _numpy_type(field.dataType) for field in nodes.schema}
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy() for name in fields if name != "vector"}
+            columns["vector"] = matrix(batch["vector"])
+            masks, firsts = batch["mask"].to_numpy().view(np.uint64), batch["first"].to_numpy()
+            sizes = np.bitwise_count(masks).astype(np.int64) * columns["vector"][:1].nbytes
+            for some in chunk_bounds(sizes):
+                rows, bits = np.nonzero(masks[some, None] >> np.arange(64, dtype=np.uint64) & 1)
+                copies = {name: columns[name][some][rows] for name in fields}
+                yield pack_by_bucket(firsts[some][rows] + bits, copies)
+
+    def receive(block: pa.Table, packed: pa.Table) -> pa.Table:
+        fetched = unpack(packed, fields)
+        order = np.argsort(fetched["node"])
+        fetched["vector"] = fetched["vector"].reshape(len(order), -1)
+        return kernel(block, {name: values[order] for name, values in fetched.items()})
+
+    needs = (
+        requests.select("block", F.explode("wanted").alias("node"))
+        .groupBy("node", F.expr("block - block % 64 AS first"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(block % 64))) AS mask"))
+    )
+    sent = needs.join(nodes, "node").mapInArrow(send, packed_schema(fields))
+    return requests.groupBy("block").cogroup(sent.groupBy("bucket")).applyInArrow(receive, schema)
+
+
+def _numpy_type(column_type: DataType) -> type:
+    return _NUMPY_TYPES[getattr(column_type, "elementType", column_type)]
