@@ -41,7 +41,7 @@ Edges = dict[str, np.ndarray]
 _EDGE = {"node": np.int64, "neighbour": np.int64, "score": np.float32}
 _SEED_GROUP = 256
 _BLOCK_BYTES = 64 << 20
-_CIRCLES_AT_ONCE = 128
+_CIRCLES_AT_ONCE = 16
 _EDGES_AT_ONCE = 1_000_000
 
 
@@ -137,7 +137,8 @@ def _local_join(nodes: DataFrame, lists: DataFrame, degree: int, blocks: int) ->
     def propose(circles: pa.Table, members: Nodes) -> pa.Table:
         ids, floors, vectors = members["node"], members["floor"], members["vector"]
         sizes = pc.list_value_length(circles["wanted"]).to_numpy()
-        seats = np.full((len(sizes), sizes.max()), -1)
+        width = int(sizes.max())
+        seats, others = np.full((len(sizes), width), -1), ~np.eye(width, dtype=bool)
         seats[np.repeat(np.arange(len(sizes)), sizes), positions_within(sizes)] = np.searchsorted(
             ids, pc.list_flatten(circles["wanted"]).to_numpy()
         )
@@ -147,10 +148,12 @@ def _local_join(nodes: DataFrame, lists: DataFrame, degree: int, blocks: int) ->
                 some = seats[start : start + _CIRCLES_AT_ONCE]
                 seated = vectors[some].astype(np.float64)
                 scores = _single(seated @ seated.transpose(0, 2, 1))
-                circle, i, j = np.nonzero(scores >= floors[some][:, :, None])
-                one, other = some[circle, i], some[circle, j]
-                real = (one >= 0) & (other >= 0) & (one != other)
-                yield _edges(ids[one[real]], ids[other[real]], scores[circle, i, j][real])
+                taken = some >= 0
+                real = taken[:, :, None] & taken[:, None, :] & others
+                good = np.flatnonzero(real & (scores >= floors[some][:, :, None]))
+                seat, j = np.divmod(good, width)
+                names = ids[some].ravel()
+                yield _edges(names[seat], names[seat // width * width + j], scores.ravel()[good])
 
         return _addressed(_best_edges(meetings(), degree), blocks)
 
@@ -188,9 +191,7 @@ def _best_edges(parts: Iterator[Edges], degree: int) -> Edges:
 
     def thin(pending: list[Edges]) -> Edges:
         node, neighbour, score = (np.concatenate([p[name] for p in pending]) for name in _EDGE)
-        table = pa.table({"node": node, "score": -score, "neighbour": neighbour})
-        keys = [(name, "ascending") for name in table.column_names]
-        order = pc.sort_indices(table, keys).to_numpy()
+        order = _nearest_first(node, neighbour, score)
         order = order[run_starts(node[order], neighbour[order])]
         order = order[run_positions(node[order]) < degree]
         return _edges(node[order], neighbour[order], score[order])
@@ -204,6 +205,22 @@ def _best_edges(parts: Iterator[Edges], degree: int) -> Edges:
     return thin(pending)
 
 
+def _nearest_first(node: np.ndarray, neighbour: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The order that groups edges by node, then by falling score, then by rising neighbour.
+
+    Node and score are sorted as one integer, which is several times faster than column by column.
+    """
+    codes = pa.array(node).dictionary_encode().indices.to_numpy().astype(np.int64)
+    bits = (score + np.float32(0)).view(np.uint32)
+    keys = codes << 32 | np.where(score < 0, bits, bits ^ 0x7FFFFFFF)
+    order = np.argsort(keys)
+    keys, neighbour = keys[order], neighbour[order]
+    shared = keys[1:][(keys[1:] == keys[:-1]) & (neighbour[1:] != neighbour[:-1])]
+    tied = np.flatnonzero(pc.is_in(keys, pa.array(shared)).to_numpy(zero_copy_only=False))
+    order[tied] = order[tied][np.lexsort((neighbour[tied], keys[tied]))]
+    return order
+
+
 def _edges(node: np.ndarray, neighbour: np.ndarray, score: np.ndarray) -> Edges:
     return {"node": node, "neighbour": neighbour, "score": _single(score)}
 

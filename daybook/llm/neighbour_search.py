@@ -25,9 +25,9 @@ from daybook.llm.frames import stored_result
 from daybook.llm.neighbour_graph import NeighbourGraph
 from daybook.llm.vectors import (
     Nodes,
+    best_products,
     block_count,
     block_of,
-    inner_products,
     matrix,
     usable,
     with_nodes,
@@ -120,11 +120,11 @@ def exact_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int = 20) ->
     def nearest(some_queries: pa.Table, some_nodes: pa.Table) -> pa.Table:
         found = []
         if len(some_queries) and len(some_nodes):
+            some_nodes = some_nodes.sort_by("node")
             ids, vectors = some_nodes["node"].to_numpy(), matrix(some_nodes["vector"])
             for query_id, query in zip(some_queries["query_id"], matrix(some_queries["query"])):
-                scores = inner_products(vectors, query)
-                for best in np.lexsort((ids, -scores))[: k + 2]:
-                    found.append({"query_id": query_id, "node": ids[best], "score": scores[best]})
+                for best, score in zip(*best_products(vectors, query, k + 2)):
+                    found.append({"query_id": query_id, "node": ids[best], "score": score})
         schema = pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()})
         return pa.Table.from_pylist(found, schema)
 
@@ -183,8 +183,9 @@ def _hop(beam: int) -> Callable[[pa.Table, Nodes], pa.Table]:
         for wanted, query_id, *state in zip(map(np.sort, wishes), *columns, strict=True):
             query, nodes, scores, unvisited = (each.values.to_numpy() for each in state)
             new = np.setdiff1d(wanted[run_starts(wanted)], nodes, assume_unique=True)
-            nodes = np.concatenate([nodes, new])
-            scores = np.concatenate([scores, inner_products(vectors[ids.searchsorted(new)], query)])
+            leading, new_scores = best_products(vectors[ids.searchsorted(new)], query, beam)
+            new = new[leading]
+            nodes, scores = np.concatenate([nodes, new]), np.concatenate([scores, new_scores])
             best = np.lexsort((nodes, -scores))[:beam]
             waiting = (best >= len(nodes) - len(new)) | np.isin(nodes[best], unvisited)
             rows.append((query_id, query.tolist(), nodes[best], scores[best], nodes[best][waiting]))

@@ -36,6 +36,22 @@ def inner_products(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.cumsum(rows * vector.astype(np.float64), axis=1)[:, -1]
 
 
+def best_products(rows: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and values of the `k` greatest `inner_products`; ties go to the earlier row.
+
+    A fast sum in any order first rules out the rows that trail by more than its rounding error.
+    """
+    vector, close = vector.astype(np.float64), np.arange(len(rows))
+    if len(rows) > k:
+        rough = np.einsum("ij,j->i", rows, vector)
+        greatest_sum = float(max(rows.max(), -rows.min())) * np.abs(vector).sum()
+        error = 4 * len(vector) * np.finfo(np.float64).eps * greatest_sum
+        close = np.flatnonzero(~(rough < np.partition(rough, -k)[-k] - error))
+    scores = inner_products(rows[close], vector)
+    best = np.argsort(-scores, kind="stable")[:k]
+    return close[best], scores[best]
+
+
 def block_count(spark: SparkSession, rows: int, rows_per_block: int) -> int:
     return max(math.ceil(rows / max(rows_per_block, 1)), spark.sparkContext.defaultParallelism)
 

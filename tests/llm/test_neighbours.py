@@ -11,6 +11,7 @@ from daybook.llm.neighbour_graph import build_graph
 from daybook.llm.neighbour_search import measure_recall, search_graph
 from daybook.llm.queries import nearest_embeddings
 from daybook.llm.tables import EMBEDDINGS
+from daybook.llm.vectors import best_products, inner_products
 from tests.llm.support import frame, with_clashes
 from tests.support.compare import as_tuples
 
@@ -48,6 +49,17 @@ def test_recall_with_clusters_uneven_norms_and_a_third_of_copies(spark):
     assert measure_recall(found, queries, graph) == recall(found, vectors) >= 0.9
 
 
+@pytest.mark.parametrize("n_rows", [0, 5, 3_000])
+def test_best_products_equal_a_full_sort_among_ties_and_rounding(n_rows):
+    rng = np.random.default_rng(2)
+    rows = rng.permuted(np.tile(rng.normal(size=24), (n_rows, 1)), axis=1)
+    rows[::2] = rng.integers(-1, 1, rows[::2].shape)
+    scores = inner_products(rows, np.ones(24))
+    expected = np.argsort(-scores, kind="stable")[:20]
+    positions, values = best_products(rows, np.ones(24), 20)
+    assert (positions.tolist(), values.tolist()) == (expected.tolist(), scores[expected].tolist())
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [1.0, 0.0]), (4, [1.0, -1.0])]
