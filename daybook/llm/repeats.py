@@ -179,12 +179,13 @@ def _later_occurrences(docs: DataFrame, min_length: int, bucket_size: int) -> Da
     spans = _union(rows.selectExpr(*_PLACE, "end", f"'{r}' AS role") for r, rows in roles.items())
 
     def packed(role: str) -> Column:
-        span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+        # Sets hash a long by the XOR of its halves, so a start with its end would mostly collide.
+        span = F.shiftleft(F.col("start").cast("long"), 32) + (F.col("end") - F.col("start"))
         return F.collect_set(F.when(F.col("role") == role, span))
 
     def unpacked(span: Column) -> Column:
-        start, end = F.shiftright(span, 32), span % (1 << 32)
-        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+        start, length = F.shiftright(span, 32), span % (1 << 32)
+        return F.struct(start.cast("int").alias("start"), (start + length).cast("int").alias("end"))
 
     # A segment that is not the first of its kind goes as a whole.
     later = F.concat(F.array_except(packed("segment"), packed("first")), packed("repeat"))
