@@ -3,7 +3,10 @@
 A neighbour of a neighbour is likely to be a neighbour. In each pass a join brings together the
 vectors of every node's circle: itself, its neighbours, and the nearest of those that have it as a
 neighbour. The members are proposed to one another, and each node keeps the best that it has met.
-Circles have a fixed size, so a pass is linear in the nodes, and no vector is ever broadcast.
+Circles have a fixed size, so a pass is linear in the nodes.
+
+The first neighbours come from overlapping cells of vectors that point the same way, which saves
+most passes. Only the pivots of the cells, a sample of at most 8,192 vectors, are broadcast.
 
 Nearness is the inner product. A row takes no part if its id is null, or its vector is null, zero,
 not finite or not of the commonest length. Of several vectors under one id the greatest counts.
@@ -33,13 +36,28 @@ from daybook.llm.batches import (
     unpack,
 )
 from daybook.llm.frames import stored_result
-from daybook.llm.vectors import Nodes, block_count, block_of, matrix, usable, with_nodes
+from daybook.llm.vectors import (
+    Nodes,
+    as_bytes,
+    block_count,
+    block_of,
+    byte_matrix,
+    matrix,
+    numpy_type,
+    usable,
+    with_nodes,
+    with_slots,
+)
 from daybook.scratch import materialize
 
 Edges = dict[str, np.ndarray]
 
 _EDGE = {"node": np.int64, "neighbour": np.int64, "score": np.float32}
-_SEED_GROUP = 256
+_RANDOM_GROUP = 256
+_CELL_ROWS = 2_048
+_CELLS_PER_NODE = 8
+_MIN_PIVOTS, _MAX_PIVOTS = 64, 8_192
+_ROWS_AT_ONCE = 128
 _BLOCK_BYTES = 64 << 20
 _CIRCLES_AT_ONCE = 16
 _EDGES_AT_ONCE = 1_000_000
@@ -51,7 +69,8 @@ class NeighbourGraph:
 
     Attributes:
         rows: `(vec_id, vector)` for every row that takes part.
-        nodes: `(node, vector, circle)` for each distinct vector, named after its least id.
+        nodes: `(node, slot, vector, circle)` for each distinct vector, named after its least id.
+            A circle lists the slots of its members; see `with_slots`.
     """
 
     rows: DataFrame
@@ -65,7 +84,7 @@ def build_graph(
 
     Args:
         degree: the neighbours that each node keeps.
-        tolerance: stop when a pass gains less than this share of all that was gained so far.
+        tolerance: stop when a pass gains less than this share of the gain over a random start.
     """
     valid = embeddings.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     dimension = valid.agg(F.mode(F.size("embedding"), True)).first()[0] or 1
@@ -81,39 +100,84 @@ def build_graph(
 def _descend(
     rows: DataFrame, dimension: int, degree: int, tolerance: float, max_passes: int
 ) -> DataFrame:
-    nodes = materialize(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
-    n_nodes = nodes.count()
+    distinct = materialize(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
+    n_nodes = distinct.count()
+    placed = with_slots(distinct, n_nodes, dimension)
+    nodes = placed.select(F.col("slot").alias("node"), "vector")
     circle_bytes = 8 * (2 * degree + 1) * max(dimension, 2 * degree)
     blocks = block_count(rows.sparkSession, n_nodes, _BLOCK_BYTES // circle_bytes)
 
-    lists = _keep_best(_seed_edges(nodes, n_nodes, degree, blocks), degree)
-    totals = [_total_score(lists)]
+    n_pivots = min(max(n_nodes * _CELLS_PER_NODE // _CELL_ROWS, _MIN_PIVOTS), _MAX_PIVOTS)
+    drawn = distinct.orderBy(F.xxhash64("node")).limit(max(n_pivots, _RANDOM_GROUP))
+    sample = matrix(drawn.toArrow()["vector"]).astype(np.float64).reshape(-1, dimension)
+    lists = _keep_best(_seed_edges(nodes, sample[:n_pivots], degree, blocks), degree)
+    total = _total_score(lists)
+    start = min(total, n_nodes * _random_list_score(sample[:_RANDOM_GROUP], degree))
     for _ in range(max_passes):
         lists = _keep_best(_local_join(nodes, lists, degree, blocks), degree)
-        totals.append(_total_score(lists))
-        if not totals[-1] - totals[-2] > tolerance * (totals[-1] - totals[0]):
+        before, total = total, _total_score(lists)
+        if not total - before > tolerance * (total - start):
             break
-    circles = nodes.join(_circles(lists, degree), "node", "left")
-    return circles.withColumn("circle", F.coalesce("circle", F.array("node")))
-
-
-def _seed_edges(nodes: DataFrame, n_nodes: int, degree: int, blocks: int) -> DataFrame:
-    """Half of each node's first neighbours from one small random group, and half from another."""
-
-    def nearest_in_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by("node")
-        ids, vectors = group["node"].to_numpy(), matrix(group["vector"]).astype(np.float64)
-        scores = vectors @ vectors.T
-        np.fill_diagonal(scores, -np.inf)
-        best = np.argsort(-scores, axis=1)[:, : min(math.ceil(degree / 2), len(ids) - 1)]
-        owners = np.repeat(np.arange(len(ids)), best.shape[1])
-        edges = _edges(ids[owners], ids[best.ravel()], scores[owners, best.ravel()])
-        return _addressed(edges, blocks)
-
-    groups = max(n_nodes // _SEED_GROUP, 1)
-    both = F.array(block_of("node", groups, 1), groups + block_of("node", groups, 2))
-    dealt = nodes.withColumn("group", F.explode(both))
-    return dealt.groupBy("group").applyInArrow(nearest_in_group, packed_schema(_EDGE))
+    circles = placed.join(_circles(lists, degree).toDF("slot", "circle"), "slot", "left")
+    circle = F.coalesce("circle", F.array("slot")).alias("circle")
+    return circles.select("node", "slot", "vector", circle)
+
+
+def _random_list_score(group: np.ndarray, degree: int) -> float:
+    """The mean score of a list whose halves are the nearest in two random groups like this one."""
+    _, _, scores = _nearest_within(group, math.ceil(degree / 2))
+    return 2 * float(scores.sum()) / max(len(group), 1)
+
+
+def _cells(nodes: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Each node in the `cell` of each of its nearest pivots; a crowded one has several `part`s."""
+    unit = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    directions = nodes.sparkSession.sparkContext.broadcast(unit)
+    each = min(_CELLS_PER_NODE, len(pivots))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                some = batch.slice(start, _ROWS_AT_ONCE)
+                scores = matrix(some["vector"]).astype(np.float64) @ directions.value.T
+                nearest = np.argpartition(scores, -each, axis=1)[:, -each:].ravel()
+                cells = list_array(nearest, np.arange(len(some) + 1) * each)
+                columns = {"node": some["node"], "vector": as_bytes(some["vector"]), "cells": cells}
+                yield pa.record_batch(columns)
+
+    schema = "node bigint, vector binary, cells array<bigint>"
+    chosen = materialize(nodes.mapInArrow(choose, schema))
+    members = chosen.select("node", "vector", F.explode("cells").alias("cell"))
+    parts = members.groupBy("cell").agg(F.ceil(F.count("*") / (2 * _CELL_ROWS)).alias("parts"))
+    part = F.pmod(F.xxhash64("node", "cell"), "parts").alias("part")
+    return members.join(F.broadcast(parts), "cell").select("cell", part, "node", "vector")
+
+
+def _seed_edges(nodes: DataFrame, pivots: np.ndarray, degree: int, blocks: int) -> DataFrame:
+    """Half a list of first neighbours from each cell that a node is in."""
+    kind = numpy_type(nodes.schema["vector"].dataType)
+
+    def nearest_in_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("node")
+        ids, vectors = cell["node"].to_numpy(), byte_matrix(cell["vector"], kind).astype(np.float64)
+        owners, best, scores = _nearest_within(vectors, math.ceil(degree / 2))
+        return _addressed(_edges(ids[owners], ids[best], scores), blocks)
+
+    cells = _cells(nodes, pivots).groupBy("cell", "part")
+    return cells.applyInArrow(nearest_in_cell, packed_schema(_EDGE))
+
+
+def _nearest_within(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The edges from each row to its `k` nearest others: both positions, and the score."""
+    k = max(min(k, len(vectors) - 1), 0)
+    best, scores = np.empty((len(vectors), k), np.int64), np.empty((len(vectors), k))
+    for start in range(0, len(vectors) if k else 0, _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        products = vectors[some] @ vectors.T
+        np.fill_diagonal(products[:, some], -np.inf)
+        best[some] = np.argpartition(products, -k, axis=1)[:, -k:]
+        scores[some] = np.take_along_axis(products, best[some], axis=1)
+    return np.repeat(np.arange(len(vectors)), k), best.ravel(), scores.ravel()
 
 
 def _circles(lists: DataFrame, degree: int) -> DataFrame:

@@ -3,6 +3,9 @@
 Each query keeps a beam of the best nodes that it has seen. A hop joins the best unvisited ones to
 their circles and scores the members. A query is finished when it has visited its whole beam.
 
+The members are scored in the shards that hold their vectors. A query sends four bytes for each, and
+gets back only those that are good enough to enter its beam.
+
 Queries are rows `(query_id, embedding)`, and take no part for the same reasons as indexed rows.
 A query never finds the row whose `vec_id` is its own id. Results are `(query_id, rank, vec_id,
 score)`, with the inner product in double precision as the score and ties going to the lesser id.
@@ -11,48 +14,70 @@ score)`, with the inner product in double precision as the score and ties going
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook.llm.batches import run_starts
 from daybook.llm.frames import stored_result
 from daybook.llm.neighbour_graph import NeighbourGraph
 from daybook.llm.vectors import (
-    Nodes,
+    POSITION_BITS,
+    as_bytes,
     best_products,
     block_count,
     block_of,
+    byte_matrix,
+    leading_products,
     matrix,
+    may_reach,
+    numpy_type,
     usable,
-    with_nodes,
 )
-from daybook.scratch import materialize
+from daybook.scratch import materialize, scratch_folder
+from daybook.stores.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 BEAM = 256
+STRIDE = 128
 
-_BLOCK_BYTES = 256 << 20
+_BLOCK_BYTES = 32 << 20
 _EXACT_BLOCK_ROWS = 2_048
-_BEAMS = {
-    "query_id": pa.int64(),
-    "query": pa.list_(pa.float64()),
-    "nodes": pa.list_(pa.int64()),
-    "scores": pa.list_(pa.float64()),
-    "unvisited": pa.list_(pa.int64()),
-}
-_BEAM_SCHEMA = (
-    "query_id bigint, query array<double>, nodes array<bigint>, scores array<double>,"
-    " unvisited array<bigint>"
+# `due` are the slots that the next hop visits, and `best` those that can reach the result.
+_BEAMS = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "query": pa.binary(),
+        "slots": pa.binary(),
+        "scores": pa.binary(),
+        "unvisited": pa.binary(),
+        "due": pa.list_(pa.int64()),
+        "best": pa.list_(pa.int64()),
+        "best_scores": pa.list_(pa.float64()),
+    }
+)
+_WISHES = pa.schema(
+    {
+        "shard": pa.int64(),
+        "query_id": pa.int64(),
+        "query": pa.binary(),
+        "floor": pa.float64(),
+        "positions": pa.binary(),
+    }
 )
+_OFFERS = pa.schema({"query_id": pa.int64(), "slots": pa.binary(), "scores": pa.binary()})
 
 
+@stored_result
 def search_with_recall(
     queries: DataFrame,
     graph: NeighbourGraph,
@@ -62,20 +87,23 @@ def search_with_recall(
 ) -> DataFrame:
     """Search, and double the beam until the recall measured on a sample reaches `min_recall`.
 
-    The more rows there are, and the less they cluster, the wider a beam must be.
+    The more rows there are, and the less they cluster, the wider a beam must be. A wider search
+    goes on where the last one ended.
     """
+    search = _Search(graph, k, beam, STRIDE)
+    search.start(queries)
     while True:
-        found = search_graph(queries, graph, k, beam)
+        found = materialize(search.finish())
         recall = measure_recall(found, queries, graph, k)
-        log.info("A beam of %d has a recall of %.3f", beam, recall)
-        if recall >= min_recall or beam >= graph.nodes.count():
+        log.info("A beam of %d has a recall of %.3f", search.beam, recall)
+        if recall >= min_recall or search.beam >= graph.nodes.count():
             return found
-        beam *= 2
+        search.widen()
 
 
 @stored_result
 def search_graph(
-    queries: DataFrame, graph: NeighbourGraph, k: int = 20, beam: int = BEAM, stride: int = 128
+    queries: DataFrame, graph: NeighbourGraph, k: int = 20, beam: int = BEAM, stride: int = STRIDE
 ) -> DataFrame:
     """The `k` nearest rows found for each query.
 
@@ -85,33 +113,9 @@ def search_graph(
         beam: how many nodes a query keeps. A wider beam finds more, at a cost in proportion.
         stride: how many of them a hop visits.
     """
-    beam = max(beam, k + 1)
-    asked = _usable_queries(queries, graph)
-    vectors = graph.nodes.select("node", "vector")
-    visit_bytes = graph.nodes.agg(F.max(8 * F.size("circle") * F.size("vector"))).first()[0] or 1
-    blocks = block_count(asked.sparkSession, asked.count(), _BLOCK_BYTES // (stride * visit_bytes))
-
-    entries = [row.node for row in vectors.select("node").orderBy(F.xxhash64("node")).take(beam)]
-    nothing = F.array().cast("array<bigint>")
-    requests = asked.join(vectors, F.col("query") == F.col("vector"), "left").select(
-        "query_id",
-        "query",
-        nothing.alias("nodes"),
-        nothing.cast("array<double>").alias("scores"),
-        nothing.alias("unvisited"),
-        F.array_compact(F.concat(F.array("node"), F.lit(entries))).alias("wanted"),
-    )
-    finished = []
-    while True:
-        dealt = requests.select("*", block_of("query_id", blocks))
-        beams = materialize(with_nodes(dealt, vectors, _hop(beam), _BEAM_SCHEMA))
-        finished.append(beams.where(F.size("unvisited") == 0))
-        searching = beams.where(F.size("unvisited") > 0)
-        if searching.isEmpty():
-            break
-        requests = _visit(searching, graph, stride)
-    met = F.inline(F.arrays_zip(F.col("nodes").alias("node"), F.col("scores").alias("score")))
-    return _ranked_rows(reduce(DataFrame.union, finished).select("query_id", met), graph, k)
+    search = _Search(graph, k, beam, stride)
+    search.start(queries)
+    return search.finish()
 
 
 def exact_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int = 20) -> DataFrame:
@@ -161,37 +165,176 @@ def _usable_queries(queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
     )
 
 
-def _visit(beams: DataFrame, graph: NeighbourGraph, stride: int) -> DataFrame:
-    """The beams, and a row that wants the circle of each of their best unvisited nodes."""
-    visits = beams.select("query_id", F.explode(F.slice("unvisited", 1, stride)).alias("node"))
-    circles = visits.join(graph.nodes, "node").selectExpr("query_id", "circle AS wanted")
-    later = F.slice("unvisited", stride + 1, F.size("unvisited"))
-    return beams.withColumn("unvisited", later).unionByName(circles, allowMissingColumns=True)
-
-
-def _hop(beam: int) -> Callable[[pa.Table, Nodes], pa.Table]:
-    """A kernel that scores each query's wanted nodes and merges them into its beam."""
-
-    def hop(requests: pa.Table, fetched: Nodes) -> pa.Table:
-        ids, vectors = fetched["node"], fetched["vector"]
-        requests = requests.sort_by("query_id")
-        beams = requests.filter(requests["query"].is_valid())
-        askers = requests["query_id"].take(pc.list_parent_indices(requests["wanted"])).to_numpy()
-        wishes = np.split(pc.list_flatten(requests["wanted"]).to_numpy(), run_starts(askers)[1:])
-        columns = beams.select(["query_id", "query", "nodes", "scores", "unvisited"]).columns
-        rows = []
-        for wanted, query_id, *state in zip(map(np.sort, wishes), *columns, strict=True):
-            query, nodes, scores, unvisited = (each.values.to_numpy() for each in state)
-            new = np.setdiff1d(wanted[run_starts(wanted)], nodes, assume_unique=True)
-            leading, new_scores = best_products(vectors[ids.searchsorted(new)], query, beam)
-            new = new[leading]
-            nodes, scores = np.concatenate([nodes, new]), np.concatenate([scores, new_scores])
-            best = np.lexsort((nodes, -scores))[:beam]
-            waiting = (best >= len(nodes) - len(new)) | np.isin(nodes[best], unvisited)
-            rows.append((query_id, query.tolist(), nodes[best], scores[best], nodes[best][waiting]))
-        return pa.table(list(map(list, zip(*rows))), schema=pa.schema(_BEAMS))
-
-    return hop
+def _packed(rows: DataFrame, key: str, *lists: str) -> DataFrame:
+    """The `key` of each row, and its `lists` of numbers as bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({key: batch[key], **{n: as_bytes(batch[n]) for n in lists}})
+
+    schema = ", ".join([f"{key} bigint", *(f"{name} binary" for name in lists)])
+    return rows.select(key, *lists).mapInArrow(pack, schema)
+
+
+class _Search:
+    """The stored beams of one search. Behind each beam as many runners-up wait for it to widen."""
+
+    def __init__(self, graph: NeighbourGraph, k: int, beam: int, stride: int) -> None:
+        self.beam, self._graph, self._k, self._stride = max(beam, k + 1), graph, k, stride
+        self._nodes = materialize(_packed(graph.nodes, "slot", "vector", "circle"))
+        sizes = self._nodes.selectExpr("max(slot)", "max(length(circle))", "max(length(vector))")
+        last_slot, self._circle_bytes, self._vector_bytes = (size or 0 for size in sizes.first())
+        self._shards = (last_slot >> POSITION_BITS) + 1
+        spark, schema = graph.nodes.sparkSession, from_arrow_schema(_BEAMS)
+        self._beams = VersionedTable(spark, scratch_folder(spark, "beams"), schema)
+
+    def start(self, queries: DataFrame) -> None:
+        """Fill each query's beam with the entry nodes and its own one."""
+        asked = _usable_queries(queries, self._graph)
+        starts = asked.join(self._graph.nodes, F.col("query") == F.col("vector"), "left").select(
+            "query_id",
+            F.col("query").cast("array<double>").alias("query"),
+            F.array_compact(F.array("slot")).alias("own"),
+        )
+        starts = materialize(_packed(starts, "query_id", "query", "own"))
+        empty = starts.withColumns(dict.fromkeys(["slots", "scores", "unvisited"], F.lit(b"")))
+        wanted = starts.select("query_id", F.concat("own", self._entries()).alias("wanted"))
+        self._beams.replace(self._hop(empty, wanted, starts.count()))
+
+    def widen(self) -> None:
+        """Double the beams and the entry nodes."""
+        self.beam *= 2
+        beams = self._beams.read()
+        wanted = beams.select("query_id", self._entries().alias("wanted"))
+        self._beams.replace(self._hop(beams, wanted, beams.count()))
+
+    def finish(self) -> DataFrame:
+        """Hop until every beam is visited, and give the best rows."""
+        while True:
+            beams = self._beams.read()
+            searching = beams.where(F.size("due") > 0)
+            n_queries, n_visits = searching.agg(F.count("*"), F.sum(F.size("due"))).first()
+            if not n_queries:
+                break
+            visits = searching.select("query_id", F.explode("due").alias("slot"))
+            wanted = visits.join(self._nodes, "slot").selectExpr("query_id", "circle AS wanted")
+            moved = self._hop(searching, wanted, n_queries, n_visits)
+            self._beams.replace(moved.union(beams.where(F.size("due") == 0)))
+        met = F.arrays_zip(F.col("best").alias("slot"), F.col("best_scores").alias("score"))
+        names = self._graph.nodes.select("slot", "node")
+        found = beams.select("query_id", F.inline(met)).join(names, "slot")
+        return _ranked_rows(found, self._graph, self._k)
+
+    def _entries(self) -> Column:
+        drawn = self._graph.nodes.select("slot", "node").orderBy(F.xxhash64("node")).take(self.beam)
+        return F.lit(np.array([row.slot for row in drawn], np.int64).tobytes())
+
+    def _hop(
+        self, beams: DataFrame, wanted: DataFrame, n_queries: int, n_visits: int = 0
+    ) -> DataFrame:
+        """The `beams` after meeting the slots in the rows `(query_id, wanted)`."""
+        query_bytes = 32 * self.beam + 2 * self._vector_bytes * self._shards
+        load = n_visits * self._circle_bytes + n_queries * query_bytes
+        blocks = block_count(beams.sparkSession, load, _BLOCK_BYTES)
+        return self._merge(beams, self._score(self._route(beams, wanted, blocks), blocks), blocks)
+
+    def _route(self, beams: DataFrame, wanted: DataFrame, blocks: int) -> DataFrame:
+        """For each query and shard, the distinct positions wanted that are not in the beam yet."""
+        width = 2 * self.beam
+
+        def route(block: pa.Table) -> pa.Table:
+            wishes = []
+            for beam, circles in _by_query(block):
+                slots, scores = np.sort(_joined(circles, "wanted")), np.frombuffer(beam["scores"])
+                slots, held = slots[run_starts(slots)], _joined([beam], "slots")
+                places = slots.searchsorted(held).clip(max=len(slots) - 1)
+                slots = np.delete(slots, places[slots[places] == held])
+                floor = scores[-1] if len(scores) == width else -math.inf
+                starts = run_starts(slots >> POSITION_BITS).tolist()
+                for start, end in zip(starts, [*starts[1:], len(slots)]):
+                    shard, positions = slots[start] >> POSITION_BITS, slots[start:end].astype("u4")
+                    wishes.append(
+                        (shard, beam["query_id"], beam["query"], floor, positions.tobytes())
+                    )
+            return _table(wishes, _WISHES)
+
+        rows = beams.select(*_BEAMS.names[:4]).unionByName(wanted, allowMissingColumns=True)
+        dealt = rows.select("*", block_of("query_id", blocks)).groupBy("block")
+        return dealt.applyInArrow(route, from_arrow_schema(_WISHES))
+
+    def _score(self, wishes: DataFrame, blocks: int) -> DataFrame:
+        """Meet each shard with the wishes for it, in blocks, and offer what may enter a beam."""
+        width, kept, per_shard = 2 * self.beam, self._k + 2, math.ceil(blocks / self._shards)
+        kind = numpy_type(self._graph.nodes.schema["vector"].dataType)
+
+        def score(some_wishes: pa.Table, shard: pa.Table) -> pa.Table:
+            vectors, offers = byte_matrix(shard.sort_by("slot")["vector"], kind), []
+            largest = float(np.abs(vectors).max())
+            for wish in _rows(some_wishes):
+                positions, query = _joined([wish], "positions", "u4"), np.frombuffer(wish["query"])
+                rows = vectors.take(positions, axis=0)
+                close = may_reach(rows, query, wish["floor"], largest)
+                if len(close):
+                    scores = leading_products(rows[close], query, kept)
+                    best = np.argsort(-scores)[:width]
+                    slots = positions[close[best]].astype(np.int64) | wish["shard"] << POSITION_BITS
+                    offers.append((wish["query_id"], slots.tobytes(), scores[best].tobytes()))
+            return _table(offers, _OFFERS)
+
+        copies = self._nodes.select(
+            F.shiftright("slot", POSITION_BITS).alias("shard"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(per_shard - 1))).alias("block"),
+            "slot",
+            "vector",
+        )
+        dealt = wishes.select("*", block_of("query_id", per_shard)).groupBy("shard", "block")
+        tiles = dealt.cogroup(copies.groupBy("shard", "block"))
+        return tiles.applyInArrow(score, from_arrow_schema(_OFFERS))
+
+    def _merge(self, beams: DataFrame, offers: DataFrame, blocks: int) -> DataFrame:
+        """Keep the best of each beam and its offers, and pick the slots to visit next."""
+        width, stride, kept = 2 * self.beam, self._stride, self._k + 2
+
+        def merge(block: pa.Table) -> pa.Table:
+            merged = []
+            for beam, offered in _by_query(block):
+                slots = _joined([beam, *offered], "slots")
+                scores = _joined([beam, *offered], "scores", "f8")
+                unvisited = np.frombuffer(beam["unvisited"].ljust(len(slots), b"\1"), bool)
+                best = np.lexsort((slots, -scores))[:width]
+                slots, scores, unvisited = slots[best], scores[best], unvisited[best]
+                due = np.flatnonzero(unvisited[: width // 2])[:stride]
+                unvisited[due] = False
+                state = (beam["query"], slots.tobytes(), scores.tobytes(), unvisited.tobytes())
+                merged.append((beam["query_id"], *state, slots[due], slots[:kept], scores[:kept]))
+            return _table(merged, _BEAMS)
+
+        rows = beams.select(*_BEAMS.names[:5]).unionByName(offers, allowMissingColumns=True)
+        dealt = rows.select("*", block_of("query_id", blocks)).groupBy("block")
+        return dealt.applyInArrow(merge, from_arrow_schema(_BEAMS))
+
+
+def _by_query(block: pa.Table) -> Iterator[tuple[dict, list[dict]]]:
+    """Each query's beam, which is the row that has its vector, and its other rows."""
+    ordered = block.sort_by([("query_id", "ascending"), ("query", "ascending")])
+    for _, (beam, *others) in groupby(_rows(ordered), itemgetter("query_id")):
+        yield beam, others
+
+
+def _rows(table: pa.Table) -> Iterator[dict]:
+    """The rows of a table of numbers and bytes, converted a few thousand at a time."""
+    names = table.schema.names
+    for batch in table.to_batches(4_096):
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        yield from (dict(zip(names, values)) for values in zip(*columns))
+
+
+def _joined(rows: list[dict], name: str, kind: str = "i8") -> np.ndarray:
+    return np.frombuffer(b"".join([row[name] for row in rows]), kind)
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table(list(map(list, zip(*rows))), schema=schema) if rows else schema.empty_table()
 
 
 def _ranked_rows(scored: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:

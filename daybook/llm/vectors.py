@@ -1,4 +1,4 @@
-"""Bring vectors to the rows that ask for them, in blocks that fit a task."""
+"""Bring vectors and the rows that ask for them together, in blocks that fit a task."""
 
 from __future__ import annotations
 
@@ -12,10 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, LongType
 
-from daybook.llm.batches import chunk_bounds, pack_by_bucket, packed_schema, unpack
+from daybook.llm.batches import (
+    binary_array,
+    byte_view,
+    chunk_bounds,
+    offsets_of,
+    pack_by_bucket,
+    packed_schema,
+    unpack,
+)
+from daybook.scratch import materialize
 
 Nodes = dict[str, np.ndarray]
 
+# The bits in which `monotonically_increasing_id` counts the rows of a partition.
+POSITION_BITS = 33
+
+_SHARD_COMPONENTS = 4 << 20
 _NUMPY_TYPES = {LongType(): np.int64, FloatType(): np.float32, DoubleType(): np.float64}
 
 
@@ -31,6 +44,18 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), -1 if len(vectors) else 0)
 
 
+def as_bytes(lists: pa.Array) -> pa.Array:
+    """Each list of numbers as bytes, which Spark moves far faster than element by element."""
+    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
+    return binary_array(pc.list_flatten(lists).to_numpy(), offsets)
+
+
+def byte_matrix(vectors: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """Vectors that went through `as_bytes` as the rows of a matrix."""
+    data, _ = byte_view(vectors.combine_chunks())
+    return data.view(kind).reshape(len(vectors), -1)
+
+
 def inner_products(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
     """In doubles and from left to right, so that a score does not depend on the rows beside it."""
     return np.cumsum(rows * vector.astype(np.float64), axis=1)[:, -1]
@@ -52,6 +77,42 @@ def best_products(rows: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndar
     return close[best], scores[best]
 
 
+def leading_products(rows: np.ndarray, vector: np.ndarray, k: int) -> np.ndarray:
+    """A score for each row: exact for the `k` best, and a fast sum behind those for the others."""
+    if len(rows) <= k:
+        return inner_products(rows, vector)
+    rows = rows.astype(np.float64)
+    best, exact = best_products(rows, vector, k)
+    scores = np.minimum(rows @ vector, np.nextafter(exact[-1], -np.inf))
+    scores[best] = exact
+    return scores
+
+
+def may_reach(rows: np.ndarray, vector: np.ndarray, floor: float, largest: float) -> np.ndarray:
+    """The positions of all rows whose inner product reaches `floor`, and of a few just below it.
+
+    The sums are taken in the rows' own precision. No component of theirs exceeds `largest` in size.
+    """
+    limits = np.finfo(rows.dtype)
+    with np.errstate(all="ignore"):
+        rough = (rows @ vector.astype(rows.dtype)).astype(np.float64)
+    rounding = float(limits.eps) * largest * np.abs(vector).sum(dtype=np.float64)
+    error = 4 * len(vector) * (rounding + float(limits.tiny) * (1 + largest))
+    return np.flatnonzero((rough >= floor - error) | ~np.isfinite(rough))
+
+
+def with_slots(nodes: DataFrame, n_nodes: int, dimension: int) -> DataFrame:
+    """Store `nodes` with a `slot`: a shard that fits a task, and a position in it in the low bits.
+
+    Slots rise with `node`, so they break ties in the same way.
+    """
+    shards = n_nodes * dimension // _SHARD_COMPONENTS + 1
+    ordered = nodes.repartitionByRange(shards, "node").sortWithinPartitions("node")
+    slotted = ordered.withColumn("slot", F.monotonically_increasing_id())
+    files = max(shards, nodes.sparkSession.sparkContext.defaultParallelism)
+    return materialize(slotted.repartition(files, "slot"))
+
+
 def block_count(spark: SparkSession, rows: int, rows_per_block: int) -> int:
     return max(math.ceil(rows / max(rows_per_block, 1)), spark.sparkContext.defaultParallelism)
 
@@ -72,7 +133,7 @@ def with_nodes(
     mask of the blocks that want it, and travels once to each of them, packed with others. So even
     a hub that everyone wants costs only a row for every 64 blocks.
     """
-    fields = {field.name: _numpy_type(field.dataType) for field in nodes.schema}
+    fields = {field.name: numpy_type(field.dataType) for field in nodes.schema}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,5 +161,5 @@ def with_nodes(
     return requests.groupBy("block").cogroup(sent.groupBy("bucket")).applyInArrow(receive, schema)
 
 
-def _numpy_type(column_type: DataType) -> type:
+def numpy_type(column_type: DataType) -> type:
     return _NUMPY_TYPES[getattr(column_type, "elementType", column_type)]

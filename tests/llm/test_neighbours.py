@@ -7,11 +7,18 @@ import math
 import numpy as np
 import pytest
 
+from daybook.llm import neighbour_graph
 from daybook.llm.neighbour_graph import build_graph
-from daybook.llm.neighbour_search import measure_recall, search_graph
+from daybook.llm.neighbour_search import measure_recall, search_graph, search_with_recall
 from daybook.llm.queries import nearest_embeddings
 from daybook.llm.tables import EMBEDDINGS
-from daybook.llm.vectors import best_products, inner_products
+from daybook.llm.vectors import (
+    POSITION_BITS,
+    best_products,
+    inner_products,
+    leading_products,
+    may_reach,
+)
 from tests.llm.support import frame, with_clashes
 from tests.support.compare import as_tuples
 
@@ -60,6 +67,37 @@ def test_best_products_equal_a_full_sort_among_ties_and_rounding(n_rows):
     assert (positions.tolist(), values.tolist()) == (expected.tolist(), scores[expected].tolist())
 
 
+def test_few_passes_and_a_widening_search_over_several_shards(spark, monkeypatch, caplog):
+    passes, local_join = [], neighbour_graph._local_join
+    monkeypatch.setattr(
+        neighbour_graph, "_local_join", lambda *args: passes.append(1) or local_join(*args)
+    )
+    monkeypatch.setattr("daybook.llm.vectors._SHARD_COMPONENTS", 50_000)
+    vectors = np.random.default_rng(3).normal(size=(3_000, 48)).astype(np.float32).astype(float)
+    rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS.schema)
+    graph = build_graph(rows, degree=12)
+    assert len(passes) <= 2
+    assert len({row.slot >> POSITION_BITS for row in graph.nodes.select("slot").collect()}) == 3
+
+    queries = rows.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    with caplog.at_level("INFO", "daybook.llm.neighbour_search"):
+        found = search_with_recall(queries, graph, beam=21)
+    assert "A beam of 42" in caplog.text
+    assert recall(found, vectors) >= 0.93
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1.0, 1e25])
+def test_fast_sums_lose_no_leading_row(scale):
+    rng = np.random.default_rng(4)
+    rows = rng.permuted(np.tile(scale * rng.normal(size=24), (500, 1)), axis=1).astype(np.float32)
+    query = np.full(24, scale / 3)
+    best, exact = best_products(rows, query, 20)
+    assert set(best) <= set(may_reach(rows, query, exact[-1], float(np.abs(rows).max())))
+    scores = leading_products(rows, query, 20)
+    leading = np.argsort(-scores, kind="stable")[:20]
+    assert (leading.tolist(), scores[leading].tolist()) == (best.tolist(), exact.tolist())
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [1.0, 0.0]), (4, [1.0, -1.0])]
