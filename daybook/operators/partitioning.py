@@ -15,18 +15,22 @@ from daybook.operators.sketches import heavy_values
 _MIN_HOT_SHARE = 0.002
 # A key with fewer rows than this is not worth splitting.
 _MIN_ROWS_PER_PART = 1_000
+# A split may hold this many times a core's share of a selection before that is dealt out anew.
+_MAX_SHARES_PER_SPLIT = 1.25
 
 
 def spread(rows: DataFrame, key: str | Column, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 
     JSON compresses so well that a small file can hold minutes of parsing. A large scan has enough
-    splits and is returned as it is, without a shuffle. `key` must differ from row to row. If `rows`
-    are only a selection, pass the `scan` that they were selected from.
+    splits and is returned as it is, without a shuffle. `key` must differ from row to row.
+
+    If `rows` are only a selection, pass the filtered `scan` that they were selected from. Its rows
+    are then counted by split, because one day of a large table may lie in very few of them.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, key) if splits < cores else rows
+    is_uneven = rows.rdd.getNumPartitions() < cores if scan is None else _is_lopsided(scan, cores)
+    return rows.repartition(cores, key) if is_uneven else rows
 
 
 def within_range_of(keys: DataFrame, column: str) -> Column:
@@ -80,6 +84,13 @@ def row_identity(rows: DataFrame) -> Column:
     return F.struct(position["file_path"], position["row_index"])
 
 
+def _is_lopsided(scan: DataFrame, cores: int) -> bool:
+    """Whether one split holds clearly more than a core's share of the rows."""
+    by_split = scan.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    sizes = [size for _, size in by_split.collect()]
+    return max(sizes, default=0) * cores > _MAX_SHARES_PER_SPLIT * sum(sizes)
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` pass the planner's own size check."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from daybook.operators.partitioning import spread
 from daybook.operators.validation import validate_records
 from daybook.plans.ingest.extract import checked_pages
 from daybook.plans.marts.people import accounts
@@ -75,3 +77,12 @@ def test_fetching_one_run_moves_no_bodies_of_others(spark, sample_dir, plan_of):
     _, below_shuffle = plan.split("Exchange hashpartitioning")
     assert "BroadcastHashJoin" in below_shuffle
     assert f"GreaterThanOrEqual(run_id,{run_id}), LessThanOrEqual(run_id,{run_id})" in below_shuffle
+
+
+def test_a_selection_that_lies_in_one_of_many_splits_reaches_every_core(spark, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(0, 800 * cores, numPartitions=2 * cores)
+    one_day = table.where("id < 400")
+    tasks = spread(one_day, "id", scan=one_day).select(F.spark_partition_id())
+    assert tasks.distinct().count() == cores
+    assert "Exchange" not in plan_of(spread(table, "id", scan=table))
