@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.scratch import scratch_folder, scratch_scope
+from daybook.session import settings_applied
 
 BROADCAST_BYTES = 32 << 20
 # What a row of a few numbers takes in a broadcast hash table.
@@ -32,7 +32,7 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
         spark = rows.sparkSession
         path = scratch_folder(spark, "rows")
-        with _settings(spark, _STEP_SETTINGS), scratch_scope():
+        with settings_applied(spark, _STEP_SETTINGS), scratch_scope():
             result = operator(rows, *args, **options)
             result.write.mode("append").parquet(path)
         return spark.read.schema(result.schema).parquet(path)
@@ -40,18 +40,6 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def document_key() -> Column:
     """The id together with a hash of the text.
 

@@ -15,7 +15,7 @@ from daybook.operators.staging import Copy, IsPresent, JsonKey, StagingModel
 from daybook.plans.snapshots import LATEST_LOAD
 from daybook.records import DAY, EVENT, ISSUE, LOADED_AT, STATES, Record
 from daybook.scratch import scratch_database, scratch_folder
-from daybook.stores.daily import DailyFolder, landing_layer
+from daybook.stores.daily import MAX_OPEN_DAYS, DailyFolder, days_of, landing_layer
 from daybook.stores.database import DatabaseTable
 from daybook.stores.jdbc import Database
 from daybook.stores.warehouse import Warehouse
@@ -79,6 +79,8 @@ class Layers:
         """New layers that last until the application ends, with a copy of `history` if given."""
         layers = cls.under(spark, feed, scratch_folder(spark, "layers"), scratch_database(spark))
         if history is not None:
+            if len(days_of(history)) > MAX_OPEN_DAYS:
+                history = history.hint("rebalance", DAY)
             layers.warehouse.replace_days(history)
         return layers
 

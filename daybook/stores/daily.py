@@ -16,7 +16,7 @@ from daybook.folders import Folder
 from daybook.functions.sql_text import name_sql
 from daybook.operators.forms import require_columns
 from daybook.records import DAY, Record
-from daybook.session import no_rows
+from daybook.session import no_rows, settings_applied
 from daybook.stores.batch_log import BATCH
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,11 @@ _DAY_PREFIX = f"{DAY}="
 # The leading dot hides the journal from readers of the folder.
 _JOURNAL = ".rewrites"
 _APPLIED = "_APPLIED"
+# A task keeps a file open for each of so many days, and sorts only the rows of any further ones.
+MAX_OPEN_DAYS = 16
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_DAYS + 1)}
+# Each open file holds one row group in memory.
+_ROW_GROUP_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -64,8 +69,8 @@ class DailyFolder:
         """Replace every day that occurs in `rows` and leave all other days alone.
 
         Columns are matched by name. New files stay hidden until all tasks have succeeded, so a
-        write that fails changes nothing. There is no shuffle: a large day is written by as many
-        tasks as hold its rows.
+        write that fails changes nothing. There is no shuffle and no sort: a large day is written
+        by as many tasks as hold its rows, each of which streams up to `MAX_OPEN_DAYS` days.
         """
         self.finish_rewrites()
         self._write(rows)
@@ -88,7 +93,7 @@ class DailyFolder:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to their days. A stop may leave only some of them added."""
         self.finish_rewrites()
-        self._conform(rows).write.mode("append").partitionBy(DAY).parquet(self.path)
+        self._save(self._conform(rows), "append", DAY)
 
     def rewrite_days(self, rows: DataFrame) -> None:
         """Replace days with `rows` that were derived from those same days.
@@ -125,8 +130,14 @@ class DailyFolder:
         self._overwrite(self._conform(rows), DAY)
 
     def _overwrite(self, rows: DataFrame, *folders: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*folders).parquet(self.path)
+        self._save(rows, "overwrite", *folders)
+
+    def _save(self, rows: DataFrame, mode: str, *folders: str) -> None:
+        """By default a task would sort its rows by folder, holding all of them uncompressed."""
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with settings_applied(rows.sparkSession, _OPEN_FILES):
+            writer.partitionBy(*folders).parquet(self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.schema.names)
