@@ -33,7 +33,7 @@ def peak_task_memory(spark, job, group: str) -> int:
 def test_mixed_days_are_written_without_holding_their_rows(spark, tmp_path, write):
     some_day = F.date_add(F.lit(day(1)), (F.col("id") % MAX_OPEN_DAYS).cast("int"))
     rows = spark.range(0, 100, numPartitions=1).withColumn(DAY, some_day)
-    folder = DailyFolder(spark, str(tmp_path / "days"), rows.schema)
+    folder = DailyFolder(spark, str(tmp_path / "days"), rows.schema.toNullable())
     assert peak_task_memory(spark, lambda: getattr(folder, write)(rows), write) == 0
     assert as_tuples(folder.read()) == as_tuples(rows)
 
