@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -42,11 +44,22 @@ def chunked_udf(
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunks_of(arguments[0], limit):
                 yield compute(*(argument[rows] for argument in arguments))
+        release_memory()
 
     # Otherwise the optimiser may copy the call into a filter, and so run it twice.
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers, whose allocators would keep the peak of every earlier task.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between the texts. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
