@@ -104,13 +104,25 @@ def may_reach(rows: np.ndarray, vector: np.ndarray, floor: float, largest: float
 def with_slots(nodes: DataFrame, n_nodes: int, dimension: int) -> DataFrame:
     """Store `nodes` with a `slot`: a shard that fits a task, and a position in it in the low bits.
 
-    Slots rise with `node`, so they break ties in the same way.
+    Slots rise with `node`, so they break ties in the same way. A query travels to every shard that
+    it looks into, so shards are cut by rank and are as few as fit, however many tasks do the sort.
     """
     shards = n_nodes * dimension // _SHARD_COMPONENTS + 1
-    ordered = nodes.repartitionByRange(shards, "node").sortWithinPartitions("node")
-    slotted = ordered.withColumn("slot", F.monotonically_increasing_id())
-    files = max(shards, nodes.sparkSession.sparkContext.defaultParallelism)
-    return materialize(slotted.repartition(files, "slot"))
+    shard_rows = max(math.ceil(n_nodes / shards), 1)
+    ranked = _with_rank(nodes, block_count(nodes.sparkSession, n_nodes, shard_rows))
+    slot = F.expr(f"shiftleft(rank div {shard_rows}, {POSITION_BITS}) + rank % {shard_rows}")
+    return ranked.withColumn("slot", slot).drop("rank")
+
+
+def _with_rank(nodes: DataFrame, tasks: int) -> DataFrame:
+    """Store `nodes` and add their `rank` by `node`, from 0. It collects one count per task."""
+    ordered = nodes.repartitionByRange(tasks, "node").sortWithinPartitions("node")
+    stored = materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
+    task = F.shiftright("place", POSITION_BITS).cast("int")
+    sizes = dict(stored.groupBy(task).count().collect())
+    before = offsets_of(np.array([sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)]))
+    rank = F.get(F.lit(before), task) + F.col("place") % (1 << POSITION_BITS)
+    return stored.withColumn("rank", rank).drop("place")
 
 
 def block_count(spark: SparkSession, rows: int, rows_per_block: int) -> int:

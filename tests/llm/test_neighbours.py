@@ -18,6 +18,7 @@ from daybook.llm.vectors import (
     inner_products,
     leading_products,
     may_reach,
+    with_slots,
 )
 from tests.llm.support import frame, with_clashes
 from tests.support.compare import as_tuples
@@ -86,6 +87,19 @@ def test_few_passes_and_a_widening_search_over_several_shards(spark, monkeypatch
     assert recall(found, vectors) >= 0.93
 
 
+@pytest.mark.parametrize("n_ranges", [1, 40])
+def test_shards_are_full_however_the_nodes_are_partitioned(spark, monkeypatch, n_ranges):
+    nodes = spark.range(30).selectExpr("id * id - 50 AS node", "array(float(id)) AS vector")
+    by_range = type(nodes).repartitionByRange
+    monkeypatch.setattr(
+        type(nodes), "repartitionByRange", lambda rows, _, key: by_range(rows, n_ranges, key)
+    )
+    monkeypatch.setattr("daybook.llm.vectors._SHARD_COMPONENTS", 11)
+    assert as_tuples(with_slots(nodes, 30, 1), "node", "slot") == [
+        (n * n - 50, n // 10 << POSITION_BITS | n % 10) for n in range(30)
+    ]
+
+
 @pytest.mark.parametrize("scale", [1e-25, 1.0, 1e25])
 def test_fast_sums_lose_no_leading_row(scale):
     rng = np.random.default_rng(4)
