@@ -17,6 +17,8 @@ _MIN_HOT_SHARE = 0.002
 _MIN_ROWS_PER_PART = 1_000
 # A split may hold this many times a core's share of a selection before that is dealt out anew.
 _MAX_SHARES_PER_SPLIT = 1.25
+# The stored bytes of a lookup that one task may unpack into a hash table.
+_MAX_HASHED_BYTES = 16 << 20
 
 
 def spread(rows: DataFrame, key: str | Column, scan: DataFrame | None = None) -> DataFrame:
@@ -45,6 +47,7 @@ def lookup_join(
     how: str = "inner",
     *,
     split_by: str | Column,
+    wide: bool = False,
 ) -> DataFrame:
     """Join many `rows` to few `lookup` rows per key, splitting the hot keys over many tasks.
 
@@ -56,10 +59,13 @@ def lookup_join(
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         split_by: a deterministic value that varies among the rows of one key.
+        wide: whether `rows` are whole records, too large to be worth sorting; see `hashed`.
     """
     key_hash = F.xxhash64(*on)
     keys = list(on)
     parts_by_hash = {} if _will_be_broadcast(lookup) else _hot_key_parts(rows, key_hash)
+    if wide:
+        lookup = hashed(lookup)
     if parts_by_hash:
         entries = ", ".join(f"{key}L, {parts}" for key, parts in parts_by_hash.items())
         parts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
@@ -72,6 +78,18 @@ def lookup_join(
     return joined.drop("_salt", *renamed.values())
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Mark the narrow, stored side of a join, so that the wide rows of the other stream past it.
+
+    Beyond the broadcast limit each task would otherwise sort its wide rows, uncompressed. A hash
+    table cannot spill, so a lookup whose share per task is large is still left to that sort.
+    """
+    tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if _will_be_broadcast(lookup) or _planned_bytes(lookup) > tasks * _MAX_HASHED_BYTES:
+        return lookup
+    return lookup.hint("shuffle_hash")
+
+
 def row_identity(rows: DataFrame) -> Column:
     """A `split_by` value for rows without a key.
 
@@ -93,9 +111,11 @@ def _is_lopsided(scan: DataFrame, cores: int) -> bool:
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` pass the planner's own size check."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return _planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _hot_key_parts(rows: DataFrame, key_hash: Column) -> dict[int, int]:

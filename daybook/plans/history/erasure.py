@@ -64,7 +64,7 @@ def _erase_from(layer: DailyFolder, accounts: DataFrame) -> None:
     if days:
         stored = layer.read(days)
         keyed = stored.withColumns({"_ids": sighted, "_row": row_identity(stored)})
-        marked = lookup_join(keyed, hits, [DAY, "_ids"], "left", split_by="_row")
+        marked = lookup_join(keyed, hits, [DAY, "_ids"], "left", split_by="_row", wide=True)
         erased = {f.name: F.expr(_erased_column(f, layer.schema)) for f in _holding_users(ISSUE)}
         layer.rewrite_days(marked.withColumns(erased))
 

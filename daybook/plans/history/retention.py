@@ -41,9 +41,10 @@ def expire_snapshots(warehouse: Warehouse, model: StagingModel, keep_days: int)
     thinned = days_of(kept_places)
     if thinned:
         old_rows = warehouse.read(thinned)
-        warehouse.rewrite_days(
-            lookup_join(old_rows, kept_places, place, "left_semi", split_by=row_identity(old_rows))
+        kept = lookup_join(
+            old_rows, kept_places, place, "left_semi", split_by=row_identity(old_rows), wide=True
         )
+        warehouse.rewrite_days(kept)
     emptied = [day for day in expired if day not in thinned]
     warehouse.delete_days(emptied)
     log.info("Thinned %d and emptied %d days of %s", len(thinned), len(emptied), warehouse.table)
