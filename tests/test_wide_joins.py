@@ -7,8 +7,10 @@ import pytest
 from daybook.operators.partitioning import lookup_join
 from daybook.plans.feeds import ISSUES
 from daybook.plans.history.retention import expire_snapshots
-from daybook.records import DAY
+from daybook.plans.ingest.load import load_slices
+from daybook.records import DAY, ISSUE
 from daybook.stores.daily import DailyFolder
+from tests.support import frames
 from tests.support.compare import as_tuples
 from tests.support.frames import day, history, snapshot
 
@@ -41,3 +43,12 @@ def test_retention_sorts_no_snapshots(spark, layers, write_plans):
     expire_snapshots(layers.warehouse, ISSUES.model, keep_days=3)
     assert streams(write_plans())
     assert as_tuples(layers.warehouse.read(), DAY, "id") == [(day(1), 2), (day(1), 2), (day(9), 1)]
+
+
+def test_a_slice_load_sorts_no_snapshots(spark, layers, write_plans):
+    old = [snapshot(n, repository_url=url) for n, url in enumerate(["a", "b", None])]
+    layers.warehouse.replace_days(history(spark, *old))
+    rerun = frames.landed(spark, frames.landed_row(10, repository_url="a"))
+    load_slices(rerun, "repository_url", layers.warehouse, ISSUE, frames.at(9))
+    assert streams(write_plans())
+    assert as_tuples(layers.warehouse.read(), "id") == [(1,), (2,), (10,)]
