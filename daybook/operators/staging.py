@@ -62,32 +62,36 @@ class StagingModel:
         current = latest_per_key(
             history.selectExpr(*map(name_sql, sources)), [self.key], self.ranking
         )
-        return current.selectExpr("*", *self._parsed()).selectExpr(*self._outputs())
+        return current.selectExpr("*", *self._extracts()).selectExpr(*self._outputs())
 
     def view_sql(self, table: str) -> str:
         """The model as the query of a view over a Parquet table.
 
         Full ties go to the row stored last. Unlike a row's content, its position costs nothing to
-        read, so a query on a few columns of the view scans only those.
+        read, so a query on a few columns of the view scans only those. JSON columns are cut down to
+        what the view shows of them before the ranking, whose sorts hold every row uncompressed.
         """
         stored_last = ["_metadata.file_name DESC", "_metadata.row_index DESC"]
         rank = row_number_sql([self.key], self.ranking, stored_last)
-        sources = ", ".join(map(name_sql, self._sources()))
-        ranked = f"SELECT {sources}, {rank} AS _rank FROM {table_sql(table)}"
-        current = f"SELECT {', '.join(['*', *self._parsed()])} FROM ({ranked}) WHERE _rank = 1"
-        return f"SELECT {', '.join(self._outputs())} FROM ({current})"
+        inputs = ", ".join([*map(name_sql, self._sources()), *self._extracts()])
+        ranked = f"SELECT {inputs}, {rank} AS _rank FROM {table_sql(table)}"
+        return f"SELECT {', '.join(self._outputs())} FROM ({ranked}) WHERE _rank = 1"
 
     def _sources(self) -> list[str]:
         ranked_by = [step.column for step in self.ranking]
         shown = [column.source for column in self.columns.values()]
         return list(dict.fromkeys([self.key, *ranked_by, *shown]))
 
-    def _parsed(self) -> list[str]:
-        keys = defaultdict(list)
+    def _extracts(self) -> list[str]:
+        """What the outputs need of the columns that they do not copy. Keys are not typed yet."""
+        keys, flags = defaultdict(list), []
         for column in dict.fromkeys(self.columns.values()):
             if isinstance(column, JsonKey):
                 keys[column.source].append(column.key)
-        return [f"{raw_keys_sql(source, keys[source])} AS {_parsed(source)}" for source in keys]
+            elif isinstance(column, IsPresent):
+                flags.append(f"{name_sql(column.source)} IS NOT NULL AS {_present(column.source)}")
+        parsed = [f"{raw_keys_sql(source, keys[source])} AS {_parsed(source)}" for source in keys]
+        return [*parsed, *flags]
 
     def _outputs(self) -> list[str]:
         return [f"{self._value(spec)} AS {name_sql(name)}" for name, spec in self.columns.items()]
@@ -96,7 +100,7 @@ class StagingModel:
         if isinstance(column, Copy):
             return name_sql(column.source)
         if isinstance(column, IsPresent):
-            return f"{name_sql(column.source)} IS NOT NULL"
+            return _present(column.source)
         kind = self.record[column.source].record[column.key].kind
         raw = f"{_parsed(column.source)}.{name_sql(column.key)}"
         if kind is Kind.TEXT:
@@ -110,3 +114,7 @@ class StagingModel:
 
 def _parsed(source: str) -> str:
     return name_sql(f"_parsed_{source}")
+
+
+def _present(source: str) -> str:
+    return name_sql(f"_present_{source}")

@@ -86,3 +86,14 @@ def test_a_selection_that_lies_in_one_of_many_splits_reaches_every_core(spark, p
     tasks = spread(one_day, "id", scan=one_day).select(F.spark_partition_id())
     assert tasks.distinct().count() == cores
     assert "Exchange" not in plan_of(spread(table, "id", scan=table))
+
+
+def test_the_view_sorts_the_keys_that_it_shows_and_not_their_json(spark, layers, plan_of):
+    old = snapshot(1, user={"id": "no number", "login": "old"})
+    new = snapshot(1, 2, user={"id": 7, "login": "new"}, pull_request={})
+    layers.warehouse.replace_days(history(spark, old, new))
+    layers.publish()
+    shown = layers.staged().select("author_id", "author_login", "is_pull_request")
+    after, before = plan_of(shown).split("Exchange")
+    assert "from_json" in before and not re.search(r"\b(user|pull_request)#", after)
+    assert shown.collect() == [(7, "new", True)]
