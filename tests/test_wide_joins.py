@@ -7,8 +7,11 @@ import pytest
 from daybook.operators.partitioning import lookup_join
 from daybook.plans.feeds import ISSUES
 from daybook.plans.history.retention import expire_snapshots
+from daybook.plans.ingest.extract import checked_pages, extract
 from daybook.plans.ingest.load import load_slices
 from daybook.records import DAY, ISSUE
+from daybook.sources.protocol import plan_requests
+from daybook.sources.recorded import walk_runs
 from daybook.stores.daily import DailyFolder
 from tests.support import frames
 from tests.support.compare import as_tuples
@@ -52,3 +55,13 @@ def test_a_slice_load_sorts_no_snapshots(spark, layers, write_plans):
     load_slices(rerun, "repository_url", layers.warehouse, ISSUE, frames.at(9))
     assert streams(write_plans())
     assert as_tuples(layers.warehouse.read(), "id") == [(1,), (2,), (10,)]
+
+
+def test_fetching_and_landing_sort_no_pages(spark, layers, write_plans):
+    runs = frames.runs(spark, frames.run())
+    responses = frames.responses(spark, frames.response(ids=[1, 2, 2]))
+    checked_pages(walk_runs(plan_requests(runs), responses), responses, ISSUE).explain()
+    assert streams(write_plans())
+    extract(runs, responses, ISSUE).land(layers.landing, [day(1)])
+    assert streams(write_plans())
+    assert as_tuples(layers.landing.read(), "id") == [(1,), (2,), (2,)]
